@@ -77,7 +77,7 @@ def split_date(c: Column | str) -> Column:
 
 def added_on(c: Column | str) -> Column:
     """The trimmed added-date text read as an English ``Month d, yyyy`` date, else null."""
-    return F.try_to_date(trim_ws(c), F.lit(ADDED_DATE_FORMAT))
+    return F.try_to_date(trim_ws(c), ADDED_DATE_FORMAT)
 
 
 def collapse_singletons(arr: Column | str) -> Column:

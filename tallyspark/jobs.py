@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes
+from tallyspark.plans import athletes, catalog
 
 # name -> (job function taking (spark, source), DuckDB SQL restating its result or None)
 JOBS = {
@@ -21,4 +21,26 @@ JOBS = {
         athletes.FEMALE_PARTICIPATION_RUNNING_LEADERS_SQL,
     ),
     "medal_indicator_flags": (athletes.medal_indicator_flags, athletes.MEDAL_INDICATOR_FLAGS_SQL),
+    "normalize_catalog": (catalog.normalize_catalog, catalog.NORMALIZE_CATALOG_SQL),
+    "titles_added_in_year": (catalog.titles_added_in_year, catalog.TITLES_ADDED_IN_YEAR_SQL),
+    "tv_shows_per_country": (catalog.tv_shows_per_country, catalog.TV_SHOWS_PER_COUNTRY_SQL),
+    "titles_per_genre": (catalog.titles_per_genre, catalog.TITLES_PER_GENRE_SQL),
+    "top_actors": (catalog.top_actors, catalog.TOP_ACTORS_SQL),
+    "top_genre_per_actor": (catalog.top_genre_per_actor, catalog.TOP_GENRE_PER_ACTOR_SQL),
+    "titles_added_per_year_by_type": (catalog.titles_added_per_year_by_type, catalog.TITLES_ADDED_PER_YEAR_BY_TYPE_SQL),
+    "catalog_growth_monthly": (catalog.catalog_growth_monthly, catalog.CATALOG_GROWTH_MONTHLY_SQL),
+    "titles_per_decade_and_genre": (catalog.titles_per_decade_and_genre, catalog.TITLES_PER_DECADE_AND_GENRE_SQL),
+    "top_directors": (catalog.top_directors, catalog.TOP_DIRECTORS_SQL),
+    "country_genre_counts": (catalog.country_genre_counts, catalog.COUNTRY_GENRE_COUNTS_SQL),
+    "genre_cooccurrence": (catalog.genre_cooccurrence, catalog.GENRE_COOCCURRENCE_SQL),
+    "release_to_added_lag": (catalog.release_to_added_lag, catalog.RELEASE_TO_ADDED_LAG_SQL),
+    "duration_stats_per_genre": (catalog.duration_stats_per_genre, catalog.DURATION_STATS_PER_GENRE_SQL),
+    "rating_distribution_per_type": (catalog.rating_distribution_per_type, catalog.RATING_DISTRIBUTION_PER_TYPE_SQL),
+    "catalog_missing_fields_report": (catalog.catalog_missing_fields_report, catalog.CATALOG_MISSING_FIELDS_REPORT_SQL),
+    "actor_filmography": (catalog.actor_filmography, catalog.ACTOR_FILMOGRAPHY_SQL),
+    "costar_pairs_top": (catalog.costar_pairs_top, catalog.COSTAR_PAIRS_TOP_SQL),
+    "director_actor_collaborations": (catalog.director_actor_collaborations, catalog.DIRECTOR_ACTOR_COLLABORATIONS_SQL),
+    "actor_country_reach": (catalog.actor_country_reach, catalog.ACTOR_COUNTRY_REACH_SQL),
+    "title_keyword_search": (catalog.title_keyword_search, catalog.TITLE_KEYWORD_SEARCH_SQL),
+    "title_change_log": (catalog.title_change_log, catalog.TITLE_CHANGE_LOG_SQL),
 }

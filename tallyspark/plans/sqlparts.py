@@ -29,7 +29,7 @@ def trim_ws_sql(x: str) -> str:
 
 def split_list_sql(x: str) -> str:
     """Comma-joined text to a trimmed array without empty pieces; null stays null."""
-    return f"list_filter(list_transform(string_split({x}, ','), p -> {trim_ws_sql('p')}), p -> p <> '')"
+    return f"list_filter(list_transform(string_split({x}, ','), lambda p: {trim_ws_sql('p')}), lambda p: p <> '')"
 
 
 def added_on_sql(x: str) -> str:
@@ -48,5 +48,16 @@ def medal_counts_sql(medal: str = MEDAL) -> str:
     )
 
 
+def split_date_sql(x: str) -> str:
+    """Added-date text to [month and day, year], split at the last comma; '' gives [], null stays null."""
+    t = trim_ws_sql(x)
+    before = trim_ws_sql(f"regexp_extract({t}, '(?s)^(.*),', 1)")
+    after = trim_ws_sql(f"regexp_extract({t}, '(?s),([^,]*)$', 1)")
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL WHEN {t} = '' THEN []::VARCHAR[] "
+        f"WHEN contains({t}, ',') THEN [{before}, {after}] ELSE [{t}] END)"
+    )
+
+
 # Current catalog: the latest version of each title.
 CURRENT_TITLES = "(SELECT * FROM titles QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC) = 1)"
