@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, catalog
+from tallyspark.plans import athletes, catalog, entries, medals
 
 # name -> (job function taking (spark, source), DuckDB SQL restating its result or None)
 JOBS = {
@@ -43,4 +43,23 @@ JOBS = {
     "actor_country_reach": (catalog.actor_country_reach, catalog.ACTOR_COUNTRY_REACH_SQL),
     "title_keyword_search": (catalog.title_keyword_search, catalog.TITLE_KEYWORD_SEARCH_SQL),
     "title_change_log": (catalog.title_change_log, catalog.TITLE_CHANGE_LOG_SQL),
+    "medal_table_per_games": (medals.medal_table_per_games, medals.MEDAL_TABLE_PER_GAMES_SQL),
+    "medal_table_all_time": (medals.medal_table_all_time, medals.MEDAL_TABLE_ALL_TIME_SQL),
+    "medal_table_team_events_once": (medals.medal_table_team_events_once, medals.MEDAL_TABLE_TEAM_EVENTS_ONCE_SQL),
+    "athlete_career_summary": (medals.athlete_career_summary, medals.ATHLETE_CAREER_SUMMARY_SQL),
+    "multi_sport_athletes": (medals.multi_sport_athletes, medals.MULTI_SPORT_ATHLETES_SQL),
+    "medalist_age_extremes": (medals.medalist_age_extremes, medals.MEDALIST_AGE_EXTREMES_SQL),
+    "top_athletes_all_time": (medals.top_athletes_all_time, medals.TOP_ATHLETES_ALL_TIME_SQL),
+    "medal_streaks": (medals.medal_streaks, medals.MEDAL_STREAKS_SQL),
+    "committee_first_gold": (medals.committee_first_gold, medals.COMMITTEE_FIRST_GOLD_SQL),
+    "event_podiums": (medals.event_podiums, medals.EVENT_PODIUMS_SQL),
+    "committee_switchers": (medals.committee_switchers, medals.COMMITTEE_SWITCHERS_SQL),
+    "female_share_per_games": (entries.female_share_per_games, entries.FEMALE_SHARE_PER_GAMES_SQL),
+    "sport_participation_trend": (entries.sport_participation_trend, entries.SPORT_PARTICIPATION_TREND_SQL),
+    "games_host_cities": (entries.games_host_cities, entries.GAMES_HOST_CITIES_SQL),
+    "age_quantiles_per_sport": (entries.age_quantiles_per_sport, entries.AGE_QUANTILES_PER_SPORT_SQL),
+    "body_stats_per_sport": (entries.body_stats_per_sport, entries.BODY_STATS_PER_SPORT_SQL),
+    "entries_quality_profile": (entries.entries_quality_profile, entries.ENTRIES_QUALITY_PROFILE_SQL),
+    "repeated_entries": (entries.repeated_entries, entries.REPEATED_ENTRIES_SQL),
+    "athlete_name_variants": (entries.athlete_name_variants, entries.ATHLETE_NAME_VARIANTS_SQL),
 }
