@@ -5,7 +5,9 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, catalog, entries, medals
+from tallyspark.plans import athletes, catalog, entries, loading, medals
+from tallyspark.streaming import catalog as stream_catalog
+from tallyspark.streaming import entries as stream_entries
 
 # name -> (job function taking (spark, source), DuckDB SQL restating its result or None)
 JOBS = {
@@ -62,4 +64,19 @@ JOBS = {
     "entries_quality_profile": (entries.entries_quality_profile, entries.ENTRIES_QUALITY_PROFILE_SQL),
     "repeated_entries": (entries.repeated_entries, entries.REPEATED_ENTRIES_SQL),
     "athlete_name_variants": (entries.athlete_name_variants, entries.ATHLETE_NAME_VARIANTS_SQL),
+    "load_athlete_event_files": (loading.load_athlete_event_files, loading.LOAD_ATHLETE_EVENT_FILES_SQL),
+    "entry_files_quarantine": (loading.entry_files_quarantine, loading.ENTRY_FILES_QUARANTINE_SQL),
+    "load_catalog_documents": (loading.load_catalog_documents, loading.LOAD_CATALOG_DOCUMENTS_SQL),
+    "export_catalog_documents": (loading.export_catalog_documents, loading.EXPORT_CATALOG_DOCUMENTS_SQL),
+    "read_keyed_result_files": (loading.read_keyed_result_files, loading.READ_KEYED_RESULT_FILES_SQL),
+    "upsert_titles": (loading.upsert_titles, loading.UPSERT_TITLES_SQL),
+    "catalog_document_reconciliation": (loading.catalog_document_reconciliation, loading.CATALOG_DOCUMENT_RECONCILIATION_SQL),
+    "stream_load_entry_files": (stream_entries.stream_load_entry_files, stream_entries.STREAM_LOAD_ENTRY_FILES_SQL),
+    "stream_medal_tally_per_committee": (stream_entries.stream_medal_tally_per_committee, stream_entries.STREAM_MEDAL_TALLY_PER_COMMITTEE_SQL),
+    "stream_medal_tally_per_games": (stream_entries.stream_medal_tally_per_games, stream_entries.STREAM_MEDAL_TALLY_PER_GAMES_SQL),
+    "stream_distinct_entries": (stream_entries.stream_distinct_entries, stream_entries.STREAM_DISTINCT_ENTRIES_SQL),
+    "stream_daily_arrivals": (stream_entries.stream_daily_arrivals, stream_entries.STREAM_DAILY_ARRIVALS_SQL),
+    "stream_late_entries_watermarked": (stream_entries.stream_late_entries_watermarked, None),
+    "stream_load_catalog_documents": (stream_catalog.stream_load_catalog_documents, stream_catalog.STREAM_LOAD_CATALOG_DOCUMENTS_SQL),
+    "stream_title_upserts": (stream_catalog.stream_title_upserts, stream_catalog.STREAM_TITLE_UPSERTS_SQL),
 }

@@ -11,26 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, columns=None) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+def latest_per_key(df: DataFrame, key: str | list[str], order: str, columns=None) -> DataFrame:
+    """One row per ``key`` (a column or a list of columns): the row with the greatest ``order``.
 
     ``max_by`` aggregates partially on the map side, so a key with many versions is reduced to one row per
     input partition before the shuffle. Pass ``columns`` to read only what the caller needs.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = list(columns) if columns is not None else list(df.columns)
-    for needed in (key, order):
+    for needed in (*keys, order):
         if needed not in cols:
             cols.append(needed)
-    rest = [c for c in cols if c != key]
+    rest = [c for c in cols if c not in keys]
     return (
         df.select(*cols)
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_latest"))
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in rest])
+        .select(*keys, *[F.col(f"_latest.`{c}`").alias(c) for c in rest])
     )
 
 
-def merge_latest(existing: DataFrame | None, batch: DataFrame, key: str, order: str) -> DataFrame:
+def merge_latest(existing: DataFrame | None, batch: DataFrame, key: str | list[str], order: str) -> DataFrame:
     """Merge a batch of versions into a keyed table: per key the greatest ``order`` wins.
 
     Older versions arriving late never replace newer ones, and merging the same batch twice changes nothing.
