@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, catalog, entries, loading, medals
+from tallyspark.plans import athletes, catalog, entries, estimates, loading, medals, networks
 from tallyspark.streaming import catalog as stream_catalog
 from tallyspark.streaming import entries as stream_entries
 
@@ -79,4 +79,13 @@ JOBS = {
     "stream_late_entries_watermarked": (stream_entries.stream_late_entries_watermarked, None),
     "stream_load_catalog_documents": (stream_catalog.stream_load_catalog_documents, stream_catalog.STREAM_LOAD_CATALOG_DOCUMENTS_SQL),
     "stream_title_upserts": (stream_catalog.stream_title_upserts, stream_catalog.STREAM_TITLE_UPSERTS_SQL),
+    "approx_distinct_athletes_per_games": (estimates.approx_distinct_athletes_per_games, None),
+    "approx_distinct_cast_per_country": (estimates.approx_distinct_cast_per_country, None),
+    "approx_age_quantiles_per_sport": (estimates.approx_age_quantiles_per_sport, None),
+    "approx_top_actors": (estimates.approx_top_actors, None),
+    "sample_entries_per_sport": (estimates.sample_entries_per_sport, None),
+    "costar_components": (networks.costar_components, None),
+    "actor_degrees_of_separation": (networks.actor_degrees_of_separation, None),
+    "actor_pagerank": (networks.actor_pagerank, None),
+    "teammate_components": (networks.teammate_components, None),
 }
