@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, catalog, entries, estimates, loading, medals, networks
+from tallyspark.plans import athletes, catalog, entries, estimates, loading, medals, models, networks
 from tallyspark.streaming import catalog as stream_catalog
 from tallyspark.streaming import entries as stream_entries
 
@@ -88,4 +88,7 @@ JOBS = {
     "actor_degrees_of_separation": (networks.actor_degrees_of_separation, None),
     "actor_pagerank": (networks.actor_pagerank, None),
     "teammate_components": (networks.teammate_components, None),
+    "medal_probability_model": (models.medal_probability_model, None),
+    "genre_from_description": (models.genre_from_description, None),
+    "body_type_clusters": (models.body_type_clusters, None),
 }
