@@ -68,3 +68,16 @@ def document_fragment(arr: Column) -> Column:
         .otherwise(F.to_json(arr))
     )
     return F.parse_json(text)
+
+
+def read_catalog(spark, path: str, multi_line: bool = False) -> DataFrame:
+    """Catalog documents from JSON files: JSON Lines by default (one document per line, split across
+    tasks), or one pretty-printed document per file with ``multi_line`` (each file read by one task).
+
+    Returns the typed documents with ``file_name``; invalid documents are left out (see
+    ``parse_documents`` and ``invalid_documents`` to keep them).
+    """
+    docs = spark.read.text(path, wholetext=multi_line).select(F.input_file_name().alias("file_name"), F.col("value").alias("doc"))
+    if not multi_line:
+        docs = docs.filter(F.trim(F.col("doc")) != "")
+    return typed_documents(parse_documents(docs), keep=("file_name",))

@@ -89,3 +89,32 @@ def typed_entries(parsed: DataFrame) -> DataFrame:
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Rejected lines with their file, line number, reason and raw text."""
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
+def read_participations(spark, path: str) -> DataFrame:
+    """Landed CSV entry files read directly from storage: one row per line with its file and line number,
+    then parsed, typed and validated as above (quarantined lines are dropped here; use
+    ``parse_entry_lines`` on ``read_lines`` to keep them).
+
+    Reading lines rather than using the CSV reader keeps the field count of every line visible, so short
+    and long rows are rejected instead of being padded or cut.
+    """
+    return typed_entries(parse_entry_lines(read_lines(spark, path)))
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """(file_name, line_no, line) for text files under ``path``; line numbers start at 1 in every file.
+
+    Numbering needs the lines of one file in order, so each file is read whole by one task
+    (``wholetext``); landed files are bounded in size (a few thousand lines each).
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.split(F.col("value"), "\n").alias("pieces")
+    )
+    # A final newline leaves an empty piece after it, which is not a line of the file.
+    last = F.size("pieces") - 1
+    return (
+        files.select("file_name", last.alias("_last"), F.posexplode("pieces").alias("pos", "line"))
+        .filter(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
+        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    )
