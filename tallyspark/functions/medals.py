@@ -21,6 +21,20 @@ def medal_of(c: Column | str = "medal") -> Column:
     return unquote(c)
 
 
+def raw_value_is(column: str, *values: str) -> Column:
+    """True when the raw text decodes to one of ``values``: the value itself or the value in CSV quotes.
+
+    Equivalent to ``unquote(column).isin(values)``, but written on the stored column so that Spark can
+    push it into the Parquet scan.
+    """
+    return F.col(column).isin(*[x for v in values for x in (v, f'"{v}"')])
+
+
+def is_medal(column: str = "medal") -> Column:
+    """True for rows holding any medal."""
+    return raw_value_is(column, *MEDALS)
+
+
 def medal_flag(decoded: Column, kind: str) -> Column:
     """1 when the decoded medal equals ``kind`` exactly, else 0 (null included)."""
     return F.when(decoded == kind, F.lit(1)).otherwise(F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.medals import MEDALS, medal_counts, medal_flag, medal_of
+from tallyspark.functions.medals import MEDALS, medal_counts, medal_flag, medal_of, raw_value_is
 from tallyspark.functions.text import digits_to_int, unquote
 from tallyspark.operators.aggregates import argmax_by, keep_last
 from tallyspark.operators.ranking import ranked_top_k, running_leaders, top_n_per_group
@@ -211,7 +211,7 @@ def female_entry_counts(spark: SparkSession, source: str) -> DataFrame:
     """Female entries per (games, team, noc, sport); entries, not distinct people, repeats included."""
     rows = entries(spark, source).select("games", "team", "noc", "sport", "sex")
     return (
-        rows.filter(unquote("sex") == "F")
+        rows.filter(raw_value_is("sex", "F"))
         .groupBy("games", "team", "noc", "sport")
         .agg(F.count(F.lit(1)).alias("participations"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.medals import MEDALS, medal_counts, medal_of
+from tallyspark.functions.medals import MEDALS, is_medal, medal_counts, medal_of, raw_value_is
 from tallyspark.operators.ranking import competition_rank, ranked_top_k
 from tallyspark.plans.sqlparts import MEDAL, medal_counts_sql
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
@@ -27,7 +27,7 @@ def _with_total(df: DataFrame) -> DataFrame:
 
 
 def _is_medal():
-    return medal_of("medal").isin(*MEDALS)
+    return is_medal("medal")
 
 
 # --- medal tables ---------------------------------------------------------------------------------------
@@ -80,7 +80,7 @@ FROM a GROUP BY games, noc
 
 def medal_table_team_events_once(spark: SparkSession, source: str) -> DataFrame:
     """Medal awards per (games, committee): a team event's medal counts once, not once per member."""
-    rows = entries(spark, source).select("games", "event", "noc", medal_of("medal").alias("medal")).filter(_is_medal())
+    rows = entries(spark, source).filter(_is_medal()).select("games", "event", "noc", medal_of("medal").alias("medal"))
     awards = rows.distinct()
     return _with_total(awards.groupBy("games", "noc").agg(*medal_counts(F.col("medal"))))
 
@@ -216,7 +216,7 @@ QUALIFY row_number() OVER (PARTITION BY noc ORDER BY year) = 1
 
 def committee_first_gold(spark: SparkSession, source: str) -> DataFrame:
     """Each committee's first gold year and its gold rows in that year (both seasons)."""
-    rows = entries(spark, source).select("noc", "year", "medal").filter(medal_of("medal") == "Gold")
+    rows = entries(spark, source).select("noc", "year", "medal").filter(raw_value_is("medal", "Gold"))
     per_year = rows.groupBy("noc", "year").agg(F.count(F.lit(1)).alias("n"))
     first = per_year.groupBy("noc").agg(F.min_by(F.struct("year", "n"), F.col("year")).alias("f"))
     return first.select("noc", F.col("f.year").alias("first_gold_year"), F.col("f.n").alias("golds_that_year"))
@@ -232,8 +232,8 @@ GROUP BY ALL
 
 def event_podiums(spark: SparkSession, source: str) -> DataFrame:
     """For every event at every Games and medal, the sorted committees and the number of athletes."""
-    rows = entries(spark, source).select("games", "event", "noc", "athlete_id", medal_of("medal").alias("medal"))
-    medal_rows = rows.filter(F.col("medal").isin(*MEDALS))
+    rows = entries(spark, source).filter(_is_medal())
+    medal_rows = rows.select("games", "event", "noc", "athlete_id", medal_of("medal").alias("medal"))
     return medal_rows.groupBy("games", "event", "medal").agg(
         F.array_sort(F.collect_set("noc")).alias("committees"), F.countDistinct("athlete_id").alias("athletes")
     )
