@@ -91,4 +91,6 @@ JOBS = {
     "medal_probability_model": (models.medal_probability_model, None),
     "genre_from_description": (models.genre_from_description, None),
     "body_type_clusters": (models.body_type_clusters, None),
+    "entry_load_report": (loading.entry_load_report, loading.ENTRY_LOAD_REPORT_SQL),
+    "athlete_identity_resolution": (loading.athlete_identity_resolution, None),
 }

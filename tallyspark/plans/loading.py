@@ -249,3 +249,88 @@ def catalog_document_reconciliation(spark: SparkSession, source: str) -> DataFra
         .otherwise(F.lit("same"))
     )
     return per_id.select("show_id", status.alias("status"), "documents")
+
+
+# --- load report -----------------------------------------------------------------------------------------
+
+ENTRY_LOAD_REPORT_SQL = f"""
+WITH p AS ({_PARSED_LINES_SQL}), h AS (SELECT file_name, count(*) AS lines FROM entry_files GROUP BY file_name)
+SELECT h.file_name, CAST(h.lines AS BIGINT) AS lines,
+       CAST(count(p.file_name) FILTER (WHERE p.reason IS NULL) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE p.reason = 'blank') AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE p.reason = 'field_count') AS BIGINT) AS field_count,
+       CAST(count(*) FILTER (WHERE p.reason = 'bad_id') AS BIGINT) AS bad_id,
+       CAST(count(*) FILTER (WHERE p.reason = 'missing_medal') AS BIGINT) AS missing_medal
+FROM h LEFT JOIN p USING (file_name) GROUP BY h.file_name, h.lines
+"""
+
+
+def entry_load_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per landed file: its lines, the lines loaded and the lines set aside by reason.
+
+    lines = 1 header + loaded + blank + field_count + bad_id + missing_medal for every file, so the report
+    shows at a glance which files need repair.
+    """
+    lines = entry_lines(spark, source)
+    parsed = parse_entry_lines(lines)
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    r = F.col("reason")
+    outcomes = parsed.groupBy("file_name").agg(
+        F.count_if(r.isNull()).alias("loaded"),
+        *[F.count_if(r == reason).alias(reason) for reason in ("blank", "field_count", "bad_id", "missing_medal")],
+    )
+    return per_file.join(outcomes, "file_name", "left").select(
+        "file_name", "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("loaded", "blank", "field_count", "bad_id", "missing_medal")]
+    )
+
+
+# --- identity resolution ---------------------------------------------------------------------------------
+
+
+def athlete_profiles(entries: DataFrame, id_column: str = "athlete_id") -> DataFrame:
+    """Per athlete: folded name (trimmed, inner spaces collapsed, upper case), decoded sex, birth years
+    (Games year minus age) and committees."""
+    from tallyspark.functions.text import integer_or_null, trim_ws, unquote
+
+    age = integer_or_null(F.col("age").cast("string"), "int")
+    return (
+        entries.select(
+            F.col(id_column).alias("id"),
+            F.upper(F.regexp_replace(trim_ws("name"), r"\s+", " ")).alias("name_key"),
+            F.col("name"),
+            unquote(F.col("sex")).alias("sex"),
+            (F.col("year") - age).alias("birth_year"),
+            F.col("noc"),
+        )
+        .groupBy("id", "name_key", "sex")
+        .agg(
+            F.min("name").alias("name"),
+            F.array_sort(F.collect_set("birth_year")).alias("birth_years"),
+            F.array_sort(F.collect_set("noc")).alias("committees"),
+        )
+    )
+
+
+def athlete_identity_resolution(spark: SparkSession, source: str, tolerance: int = 1) -> DataFrame:
+    """Link athletes of the landed entry files to athletes of the entry table who are the same person
+    under another id.
+
+    Candidates must agree on folded name and sex and have birth years (Games year minus age) within
+    ``tolerance``; blocking on all three keeps every candidate group small. Each link reports whether
+    the two also share a committee. Returns (file_athlete_id, athlete_id, name, sex, birth_year_gap,
+    shared_committee).
+    """
+    landed = typed_entries(parse_entry_lines(entry_lines(spark, source)))
+    table = read_table(spark, source, "athlete_events")
+    left = athlete_profiles(landed).select(
+        F.col("id").alias("file_athlete_id"), "name_key", "sex", "name", F.explode("birth_years").alias("by"), F.col("committees").alias("c_file")
+    )
+    right = athlete_profiles(table).select(
+        F.col("id").alias("athlete_id"), "name_key", "sex", F.explode("birth_years").alias("by_t"), F.col("committees").alias("c_table")
+    )
+    shifted = left.select("*", F.explode(F.sequence(F.col("by") - tolerance, F.col("by") + tolerance)).alias("by_t"))
+    pairs = shifted.join(right, ["name_key", "sex", "by_t"])
+    return pairs.groupBy("file_athlete_id", "athlete_id", "name", "sex").agg(
+        F.min(F.abs(F.col("by") - F.col("by_t"))).alias("birth_year_gap"),
+        F.max(F.arrays_overlap("c_file", "c_table")).alias("shared_committee"),
+    )
