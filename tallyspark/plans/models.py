@@ -154,12 +154,13 @@ def athlete_bodies(rows: DataFrame) -> DataFrame:
     return body.groupBy("sport", "athlete_id").agg(F.avg("h").alias("height"), F.avg("w").alias("weight"))
 
 
-def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int = 20, tol: float = 1e-6) -> DataFrame:
+def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int = 30, tol: float = 1e-3) -> DataFrame:
     """Lloyd's k-means run separately inside every group, on standardised height and weight.
 
     All groups iterate together: each round joins the points with the small table of centres (groups x k
     rows), assigns the nearest centre, and averages per (group, cluster). Centres start at the 1/6, 1/2 and
-    5/6 quantiles (for k=3) of both measures. Returns the points with ``cluster`` and centre coordinates.
+    5/6 quantiles (for k=3) of both measures. Stops when no centre moves by more than ``tol`` standard
+    deviations, or after ``max_iter`` rounds. Returns the points with ``cluster`` and centre coordinates.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
