@@ -75,8 +75,8 @@ def gold_medals_per_athlete_age(spark: SparkSession, source: str) -> DataFrame:
 def athlete_latest_age_gold(spark: SparkSession, source: str) -> DataFrame:
     """One age group per athlete: the highest age (null lowest), then greatest name and sex.
 
-    The gold value is that group's own count, not a career total; this keeps the one-row-per-athlete
-    shape of the original chain's last stage.
+    The gold value is that group's own count, not a career total: one row per athlete, chosen rather than
+    summed, for reports that show each athlete at their latest recorded age.
     """
     per_age = gold_medals_per_athlete_age(spark, source)
     return keep_last(per_age, ["athlete_id"], ["age", "name", "sex"]).select("athlete_id", "name", "sex", "age", "gold")
@@ -157,8 +157,7 @@ def top_performances(spark: SparkSession, source: str, k: int = 10, output: str
 def medal_tallies_without_games(spark: SparkSession, source: str) -> DataFrame:
     """Medal tallies summed across Games per (athlete_id, name, sex, age, team, sport).
 
-    ``games`` carries the greatest Games text of the group, as the original second stage did when it
-    dropped the Games from its key.
+    The Games are not part of the key; ``games`` carries the greatest Games text of the group.
     """
     medal = medal_of("medal")
     keys = [
@@ -244,8 +243,8 @@ def female_participation_leaders(spark: SparkSession, source: str, n: int = 3, o
 def female_participation_running_leaders(spark: SparkSession, source: str, levels: int = 3) -> DataFrame:
     """Best-sport rows matching one of three running thresholds over a single order of all Games.
 
-    This is the original last stage's behaviour: the thresholds never reset between Games, so later
-    Games only keep rows that reach the thresholds set by earlier ones.
+    The thresholds never reset between Games, so later Games only keep rows that reach the thresholds set
+    by earlier ones.
     """
     best = best_sport_per_team(female_entry_counts(spark, source))
     within = [F.col("participations").desc(), F.col("team").asc(), F.col("noc").asc()]

@@ -583,16 +583,16 @@ FROM w WHERE previous_at IS NOT NULL
 def title_change_log(spark: SparkSession, source: str) -> DataFrame:
     """For every new version of a title, the sorted names of the fields that changed from the previous one.
 
-    Exact repeats of a version sit next to each other in the per-title order and are recognised by an
-    equal previous timestamp, so no separate de-duplication shuffle is needed.
+    Exact copies are removed first with a de-duplicating aggregate, which collapses copies on the map side,
+    so a large group of repeated rows never reaches one task; the per-title window then sees each version
+    once.
     """
-    rows = titles(spark, source)
+    rows = titles(spark, source).dropDuplicates(["show_id", "updated_at"])
     w = Window.partitionBy("show_id").orderBy("updated_at")
     prev_at = F.lag("updated_at").over(w)
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in _COMPARED]), lambda x: x.isNotNull()
     )
-    return (
-        rows.select("show_id", "updated_at", prev_at.alias("previous_at"), changed.alias("changed"))
-        .filter(F.col("previous_at").isNotNull() & (F.col("previous_at") < F.col("updated_at")))
+    return rows.select("show_id", "updated_at", prev_at.alias("previous_at"), changed.alias("changed")).filter(
+        F.col("previous_at").isNotNull()
     )

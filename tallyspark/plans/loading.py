@@ -171,7 +171,7 @@ KEYED_GOLD_VALUE = [("gold", "bigint")]
 def read_keyed_result_files(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Write the per-athlete-and-age gold counts as keyed text, then load those files back as typed rows.
 
-    The files use the chains' layout: ``id,name,sex,age<TAB>gold`` with ``NA`` for a missing age and CSV
+    The files use the keyed text layout: ``id,name,sex,age<TAB>gold`` with ``NA`` for a missing age and CSV
     quoting for names holding commas or quotes. ``folder`` defaults to a fresh folder under the session's
     checkpoint directory.
     """

@@ -161,9 +161,13 @@ def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None =
     rows = stream_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
     run_to_end(start(daily_arrivals_stream(rows, lateness), f"{output}/_checkpoint", sink_path=f"{output}/days"))
     closed = spark.read.schema("day date, entries bigint, athletes bigint").parquet(f"{output}/days")
-    everything = read_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
-    still_open = daily_arrivals_batch(everything).join(closed.select("day"), "day", "left_anti")
-    return closed.unionByName(still_open)
+    # Rows of days already emitted are dropped before counting; the day list is one row per calendar day.
+    rest = (
+        read_table(spark, source, ENTRY_TABLE)
+        .select("athlete_id", "loaded_at", F.to_date("loaded_at").alias("day"))
+        .join(closed.select("day"), "day", "left_anti")
+    )
+    return closed.unionByName(daily_arrivals_batch(rest))
 
 
 def stream_late_entries_watermarked(
