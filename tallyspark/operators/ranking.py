@@ -65,14 +65,18 @@ def running_leaders(df: DataFrame, measure: str, segment: str, within_order, lev
 
     Instead of one unpartitioned window, each threshold is the greater of a running maximum within the
     row's segment and a carry-in from all earlier segments. The carry-in comes from a table with one row
-    per segment, so only that small table is ordered globally.
+    per segment, so only that small table is ordered globally. Each level is checkpointed, because the
+    next level reads it twice (for its carry-in and for its rows); meant for aggregated input.
     """
+    from tallyspark.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     x = F.col(measure)
     within = Window.partitionBy(segment).orderBy(*_cols(within_order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     earlier = Window.orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
-    out = df
+    out = df.checkpoint()
     names = []
     eligible = F.lit(True)
     for level in range(1, levels + 1):
@@ -88,6 +92,7 @@ def running_leaders(df: DataFrame, measure: str, segment: str, within_order, lev
             out.join(carry, segment)
             .withColumn(name, F.greatest(F.col("_carry"), F.max("_v").over(within)))
             .drop("_carry", "_v")
+            .checkpoint()
         )
         eligible = eligible & (x < F.col(name))
         names.append(name)

@@ -308,29 +308,37 @@ def ordered_pairs(arr):
 def genre_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
     """Titles sharing each pair of different genres, with lift = titles * N / (titles_a * titles_b).
 
-    Pairs come from each title's own distinct genres (sorted, so genre_a < genre_b). N, the number of
-    current titles, is a single number computed first.
+    One pass over the current catalog: every title emits one item per distinct genre, one per pair of its
+    own genres (sorted, so genre_a < genre_b) and one title marker, and a single aggregation counts them
+    all. The counts are bounded by the genre pool, so they are checkpointed once and joined with
+    themselves for the per-genre totals.
     """
+    from tallyspark.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     cur = current_titles(spark, source, ["listed_in"])
-    genres = cur.select(F.array_sort(F.array_distinct(split_list("listed_in"))).alias("g"))
-    n_titles = cur.count()
-    pair_counts = (
-        genres.select(F.explode(ordered_pairs(F.col("g"))).alias("p"))
-        .groupBy(F.col("p.a").alias("genre_a"), F.col("p.b").alias("genre_b"))
-        .agg(F.count(F.lit(1)).alias("titles"))
+    g = F.array_sort(F.array_distinct(split_list("listed_in")))
+    items = F.concat(
+        F.array(F.named_struct(F.lit("a"), F.lit(None).cast("string"), F.lit("b"), F.lit(None).cast("string"))),
+        F.transform(g, lambda x: F.named_struct(F.lit("a"), x, F.lit("b"), F.lit(None).cast("string"))),
+        ordered_pairs(g),
+    )
+    counts = (
+        cur.select(F.explode(items).alias("i"))
+        .groupBy(F.col("i.a").alias("a"), F.col("i.b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
-    per_genre = genres.select(F.explode("g").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
-    a = per_genre.select(F.col("genre").alias("genre_a"), F.col("n").alias("n_a"))
-    b = per_genre.select(F.col("genre").alias("genre_b"), F.col("n").alias("n_b"))
-    return (
-        pair_counts.join(a, "genre_a")
-        .join(b, "genre_b")
-        .select(
-            "genre_a",
-            "genre_b",
-            "titles",
-            (F.col("titles").cast("double") * F.lit(float(n_titles)) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
-        )
+    n_titles = counts.filter(F.col("a").isNull()).first()["n"]
+    singles = counts.filter(F.col("a").isNotNull() & F.col("b").isNull())
+    pairs = counts.filter(F.col("b").isNotNull()).select(F.col("a").alias("genre_a"), F.col("b").alias("genre_b"), F.col("n").alias("titles"))
+    a = singles.select(F.col("a").alias("genre_a"), F.col("n").alias("n_a"))
+    b = singles.select(F.col("a").alias("genre_b"), F.col("n").alias("n_b"))
+    return pairs.join(a, "genre_a").join(b, "genre_b").select(
+        "genre_a",
+        "genre_b",
+        "titles",
+        (F.col("titles").cast("double") * F.lit(float(n_titles)) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
 
 

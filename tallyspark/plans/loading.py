@@ -220,35 +220,28 @@ def catalog_document_reconciliation(spark: SparkSession, source: str) -> DataFra
     """Per show_id in either the valid documents or the current catalog: only_docs, only_catalog,
     differs (some document's title or type differs from the current title's) or same.
 
-    Documents are first reduced to distinct (show_id, title, type) with counts, so repeated documents
-    cost one row each before the single join with the current catalog.
+    Documents are reduced per show_id to their count and their distinct (title, type) pairs, which the
+    partial aggregate collapses for repeated documents; both sides are then keyed by show_id, so the full
+    outer join needs no further shuffle and each show_id is one row on each side.
     """
     docs = typed_documents(parse_documents(title_documents(spark, source)), keep=()).select("show_id", "title", "type")
-    doc_groups = (
+    per_doc_id = (
         docs.filter(F.col("show_id").isNotNull())
-        .groupBy("show_id", "title", "type")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("show_id", F.col("title").alias("d_title"), F.col("type").alias("d_type"), "n")
+        .groupBy("show_id")
+        .agg(F.count(F.lit(1)).alias("documents"), F.collect_set(F.struct("title", "type")).alias("versions"))
     )
     cur = current_titles(spark, source, ["title", "type"]).select(
-        "show_id", F.col("title").alias("c_title"), F.col("type").alias("c_type"), F.lit(True).alias("in_catalog")
-    )
-    joined = doc_groups.join(cur, "show_id", "full_outer")
-    differs = F.col("n").isNotNull() & F.col("in_catalog").isNotNull() & (
-        ~F.col("d_title").eqNullSafe(F.col("c_title")) | ~F.col("d_type").eqNullSafe(F.col("c_type"))
-    )
-    per_id = joined.groupBy("show_id").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("documents"),
-        F.max(F.col("in_catalog").isNotNull()).alias("in_catalog"),
-        F.max(differs).alias("differs"),
+        "show_id", F.col("title").alias("c_title"), F.col("type").alias("c_type")
     )
+    joined = per_doc_id.join(cur.withColumn("in_catalog", F.lit(True)), "show_id", "full_outer")
+    differs = F.exists("versions", lambda v: ~v["title"].eqNullSafe(F.col("c_title")) | ~v["type"].eqNullSafe(F.col("c_type")))
     status = (
-        F.when(F.col("documents") == 0, F.lit("only_catalog"))
-        .when(~F.col("in_catalog"), F.lit("only_docs"))
-        .when(F.col("differs"), F.lit("differs"))
+        F.when(F.col("documents").isNull(), F.lit("only_catalog"))
+        .when(F.col("in_catalog").isNull(), F.lit("only_docs"))
+        .when(differs, F.lit("differs"))
         .otherwise(F.lit("same"))
     )
-    return per_id.select("show_id", status.alias("status"), "documents")
+    return joined.select("show_id", status.alias("status"), F.coalesce(F.col("documents"), F.lit(0)).cast("bigint").alias("documents"))
 
 
 # --- load report -----------------------------------------------------------------------------------------
@@ -269,18 +262,23 @@ def entry_load_report(spark: SparkSession, source: str) -> DataFrame:
     """Per landed file: its lines, the lines loaded and the lines set aside by reason.
 
     lines = 1 header + loaded + blank + field_count + bad_id + missing_medal for every file, so the report
-    shows at a glance which files need repair.
+    shows at a glance which files need repair. One scan and one aggregation.
     """
-    lines = entry_lines(spark, source)
-    parsed = parse_entry_lines(lines)
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    r = F.col("reason")
-    outcomes = parsed.groupBy("file_name").agg(
-        F.count_if(r.isNull()).alias("loaded"),
-        *[F.count_if(r == reason).alias(reason) for reason in ("blank", "field_count", "bad_id", "missing_medal")],
+    from tallyspark.sources.entry_files import csv_fields, line_text, reject_reason
+
+    text = line_text(F.col("line"))
+    outcome = F.when(F.col("line_no") == 1, F.lit("header")).otherwise(
+        F.coalesce(reject_reason(text, csv_fields(text)), F.lit("loaded"))
     )
-    return per_file.join(outcomes, "file_name", "left").select(
-        "file_name", "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("loaded", "blank", "field_count", "bad_id", "missing_medal")]
+    r = F.col("outcome")
+    return (
+        entry_lines(spark, source)
+        .select("file_name", outcome.alias("outcome"))
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            *[F.count_if(r == kind).alias(kind) for kind in ("loaded", "blank", "field_count", "bad_id", "missing_medal")],
+        )
     )
 
 
