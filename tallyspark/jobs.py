@@ -93,4 +93,6 @@ JOBS = {
     "body_type_clusters": (models.body_type_clusters, None),
     "entry_load_report": (loading.entry_load_report, loading.ENTRY_LOAD_REPORT_SQL),
     "athlete_identity_resolution": (loading.athlete_identity_resolution, None),
+    "committee_medal_trend": (medals.committee_medal_trend, medals.COMMITTEE_MEDAL_TREND_SQL),
+    "catalog_version_stats": (catalog.catalog_version_stats, catalog.CATALOG_VERSION_STATS_SQL),
 }

@@ -604,3 +604,24 @@ def title_change_log(spark: SparkSession, source: str) -> DataFrame:
     return rows.select("show_id", "updated_at", prev_at.alias("previous_at"), changed.alias("changed")).filter(
         F.col("previous_at").isNotNull()
     )
+
+
+CATALOG_VERSION_STATS_SQL = """
+SELECT show_id, CAST(count(DISTINCT updated_at) AS BIGINT) AS versions,
+       CAST(count(*) - count(DISTINCT updated_at) AS BIGINT) AS repeats,
+       min(updated_at) AS first_at, max(updated_at) AS last_at
+FROM titles GROUP BY show_id
+"""
+
+
+def catalog_version_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Per title: exported versions, exact repeat rows (rows with the same show_id and updated_at are
+    copies), and the first and last export time."""
+    rows = titles(spark, source).select("show_id", "updated_at")
+    per_version = rows.groupBy("show_id", "updated_at").agg(F.count(F.lit(1)).alias("n"))
+    return per_version.groupBy("show_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeats"),
+        F.min("updated_at").alias("first_at"),
+        F.max("updated_at").alias("last_at"),
+    )

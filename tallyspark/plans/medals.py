@@ -260,3 +260,25 @@ def committee_switchers(spark: SparkSession, source: str) -> DataFrame:
     return per_athlete.filter(F.size("s") >= 2).select(
         "athlete_id", F.transform("s", lambda x: x["noc"]).alias("committees"), "first_year", "last_year"
     )
+
+
+COMMITTEE_MEDAL_TREND_SQL = f"""
+WITH d AS (SELECT noc, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, {medal_counts_sql()} FROM athlete_events GROUP BY ALL)
+SELECT noc, decade, gold, silver, bronze, gold + silver + bronze AS total,
+       gold + silver + bronze - lag(gold + silver + bronze) OVER (PARTITION BY noc ORDER BY decade) AS total_change
+FROM d
+"""
+
+
+def committee_medal_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Medals per committee and decade, with the change in total from the committee's previous decade
+    with entries (null for its first decade).
+
+    The lag runs over one row per (committee, decade), partitioned by committee.
+    """
+    rows = entries(spark, source).select("noc", "year", "medal")
+    per_decade = _with_total(
+        rows.groupBy("noc", (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(*medal_counts(medal_of("medal")))
+    )
+    w = Window.partitionBy("noc").orderBy("decade")
+    return per_decade.withColumn("total_change", F.col("total") - F.lag("total").over(w))
