@@ -4,7 +4,7 @@ Group links ("everyone in this title is linked") are turned into star edges, eac
 smallest member, instead of all pairs within the group: the components are the same and the edge count
 grows linearly with group size.
 
-Iterations cut their lineage with ``DataFrame.checkpoint()``, which writes to the shared folder named by
+Iterations cut their lineage with ``DataFrame.transform(cut_lineage)``, which writes to the shared folder named by
 ``spark.checkpoint.dir``, so a lost executor costs one round, not the whole history.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import cut_lineage, ensure_checkpoint_dir
 
 
 def star_edges(membership: DataFrame, member: str, group) -> DataFrame:
@@ -71,10 +71,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .filter(F.col("u") != F.col("v"))
         .distinct()
-        .checkpoint()
+        .transform(cut_lineage)
     )
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e)).transform(cut_lineage)
         if _is_star_forest(e):
             break
     else:
@@ -103,23 +103,23 @@ def hops_from(membership: DataFrame, member: str, group: str, source, max_hops:
     """
     spark = membership.sparkSession
     ensure_checkpoint_dir(spark)
-    links = membership.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint()
+    links = membership.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().transform(cut_lineage)
     frontier = links.filter(F.col("m") == F.lit(source)).select("m").distinct().withColumn("hops", F.lit(0))
-    visited = frontier.checkpoint()
+    visited = frontier.transform(cut_lineage)
     if visited.isEmpty():
         return visited.select(F.col("m").alias(member), F.col("hops").cast("int").alias("hops"))
     expanded = links.filter(F.lit(False)).select("g")
     for hop in range(1, max_hops + 1):
         groups = links.join(frontier.select("m"), "m", "left_semi").select("g").distinct()
-        groups = groups.join(expanded, "g", "left_anti").checkpoint()
+        groups = groups.join(expanded, "g", "left_anti").transform(cut_lineage)
         if groups.isEmpty():
             break
         reached = links.join(groups, "g", "left_semi").select("m").distinct()
-        frontier = reached.join(visited.select("m"), "m", "left_anti").withColumn("hops", F.lit(hop)).checkpoint()
+        frontier = reached.join(visited.select("m"), "m", "left_anti").withColumn("hops", F.lit(hop)).transform(cut_lineage)
         if frontier.isEmpty():
             break
-        visited = visited.unionByName(frontier).checkpoint()
-        expanded = expanded.unionByName(groups).checkpoint()
+        visited = visited.unionByName(frontier).transform(cut_lineage)
+        expanded = expanded.unionByName(groups).transform(cut_lineage)
     return visited.select(F.col("m").alias(member), F.col("hops").cast("int").alias("hops"))
 
 
@@ -140,16 +140,16 @@ def pagerank(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     ).distinct()
     degree = adj.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = adj.join(degree, "a").select("a", "b", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
+    weighted = adj.join(degree, "a").select("a", "b", (F.lit(1.0) / F.col("deg")).alias("w")).transform(cut_lineage)
     flagged = (
         nodes.select("node")
         .distinct()
         .join(degree.select(F.col("a").alias("node"), F.lit(True).alias("linked")), "node", "left")
         .select("node", F.coalesce(F.col("linked"), F.lit(False)).alias("linked"))
-        .checkpoint()
+        .transform(cut_lineage)
     )
     n = flagged.count()
-    ranks = flagged.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    ranks = flagged.withColumn("score", F.lit(1.0 / n)).transform(cut_lineage)
     dangling = ranks.filter(~F.col("linked")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_iter):
         contrib = (
@@ -164,7 +164,7 @@ def pagerank(
             .join(contrib, "node", "left")
             .select("node", "linked", "prev", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score"))
         )
-        new = new.checkpoint()
+        new = new.transform(cut_lineage)
         stats = new.agg(
             F.max(F.abs(F.col("score") - F.col("prev")) / F.col("prev")).alias("change"),
             F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0)).alias("dangling"),

@@ -68,7 +68,7 @@ def running_leaders(df: DataFrame, measure: str, segment: str, within_order, lev
     per segment, so only that small table is ordered globally. Each level is checkpointed, because the
     next level reads it twice (for its carry-in and for its rows); meant for aggregated input.
     """
-    from tallyspark.session import ensure_checkpoint_dir
+    from tallyspark.session import cut_lineage, ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
     x = F.col(measure)
@@ -76,7 +76,7 @@ def running_leaders(df: DataFrame, measure: str, segment: str, within_order, lev
         Window.unboundedPreceding, Window.currentRow
     )
     earlier = Window.orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
-    out = df.checkpoint()
+    out = df.transform(cut_lineage)
     names = []
     eligible = F.lit(True)
     for level in range(1, levels + 1):
@@ -92,7 +92,7 @@ def running_leaders(df: DataFrame, measure: str, segment: str, within_order, lev
             out.join(carry, segment)
             .withColumn(name, F.greatest(F.col("_carry"), F.max("_v").over(within)))
             .drop("_carry", "_v")
-            .checkpoint()
+            .transform(cut_lineage)
         )
         eligible = eligible & (x < F.col(name))
         names.append(name)

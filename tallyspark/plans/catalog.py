@@ -313,7 +313,7 @@ def genre_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
     all. The counts are bounded by the genre pool, so they are checkpointed once and joined with
     themselves for the per-genre totals.
     """
-    from tallyspark.session import ensure_checkpoint_dir
+    from tallyspark.session import cut_lineage, ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     cur = current_titles(spark, source, ["listed_in"])
@@ -327,7 +327,7 @@ def genre_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
         cur.select(F.explode(items).alias("i"))
         .groupBy(F.col("i.a").alias("a"), F.col("i.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint()
+        .transform(cut_lineage)
     )
     n_titles = counts.filter(F.col("a").isNull()).first()["n"]
     singles = counts.filter(F.col("a").isNotNull() & F.col("b").isNull())

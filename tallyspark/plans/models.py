@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.medals import MEDALS, medal_of
 from tallyspark.functions.text import decimal_or_null, digits_to_int, split_list, unquote
 from tallyspark.plans.catalog import current_titles
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import cut_lineage
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
 
 # --- medal probability -----------------------------------------------------------------------------------
@@ -157,13 +157,15 @@ def athlete_bodies(rows: DataFrame) -> DataFrame:
 def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int = 30, tol: float = 1e-3) -> DataFrame:
     """Lloyd's k-means run separately inside every group, on standardised height and weight.
 
-    All groups iterate together: each round joins the points with the small table of centres (groups x k
-    rows), assigns the nearest centre, and averages per (group, cluster). Centres start at the 1/6, 1/2 and
-    5/6 quantiles (for k=3) of both measures. Stops when no centre moves by more than ``tol`` standard
-    deviations, or after ``max_iter`` rounds. Returns the points with ``cluster`` and centre coordinates.
+    All groups iterate together: each round joins the points with the table of centres (groups x k rows,
+    a fixed and small domain), assigns the nearest centre and averages per (group, cluster) in one job.
+    As in Spark ML's k-means, the centres are brought to the driver between rounds; the points stay
+    distributed. Centres start at the 1/6, 1/2 and 5/6 quantiles (for k=3) of both measures. Stops when
+    no centre moves by more than ``tol`` standard deviations, or after ``max_iter`` rounds.
     """
+    from pyspark.sql import types as T
+
     spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
     stats = points.groupBy(group).agg(
         F.avg("height").alias("mh"), F.stddev_pop("height").alias("sh"), F.avg("weight").alias("mw"), F.stddev_pop("weight").alias("sw")
     )
@@ -171,16 +173,23 @@ def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int =
         group, "athlete_id", "height", "weight",
         ((F.col("height") - F.col("mh")) / F.when(F.col("sh") > 0, F.col("sh")).otherwise(1.0)).alias("zh"),
         ((F.col("weight") - F.col("mw")) / F.when(F.col("sw") > 0, F.col("sw")).otherwise(1.0)).alias("zw"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     levels = [(2 * i + 1) / (2 * k) for i in range(k)]
     seeds = z.groupBy(group).agg(
         F.percentile_approx("zh", levels, 10000).alias("qh"), F.percentile_approx("zw", levels, 10000).alias("qw")
+    ).collect()
+    centres = {r[group]: [(h, w) for h, w in zip(r["qh"], r["qw"])] for r in seeds}
+    schema = T.StructType(
+        [
+            T.StructField(group, points.schema[group].dataType),
+            T.StructField("c", T.ArrayType(T.StructType([T.StructField("ch", T.DoubleType()), T.StructField("cw", T.DoubleType())]))),
+        ]
     )
-    centres = seeds.select(
-        group, F.arrays_zip(F.col("qh").alias("ch"), F.col("qw").alias("cw")).alias("c")
-    ).checkpoint()
 
-    def assign(centre_table: DataFrame) -> DataFrame:
+    def centre_table():
+        return spark.createDataFrame([(g, [list(c) for c in cs]) for g, cs in centres.items()], schema)
+
+    def assign(centre_df: DataFrame) -> DataFrame:
         nearest = F.array_min(
             F.transform(
                 "c",
@@ -190,24 +199,18 @@ def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int =
                 ),
             )
         )
-        return z.join(centre_table, group).withColumn("cluster", nearest["i"])
+        return z.join(F.broadcast(centre_df), group).withColumn("cluster", nearest["i"])
 
     for _ in range(max_iter):
-        assigned = assign(centres)
-        means = assigned.groupBy(group, "cluster").agg(F.avg("zh").alias("ch"), F.avg("zw").alias("cw"))
-        old = centres.select(group, F.posexplode("c").alias("cluster", "o"))
-        merged = old.join(means, [group, "cluster"], "left").select(
-            group, "cluster", F.coalesce("ch", F.col("o.ch")).alias("ch"), F.coalesce("cw", F.col("o.cw")).alias("cw"),
-            (F.abs(F.coalesce("ch", F.col("o.ch")) - F.col("o.ch")) + F.abs(F.coalesce("cw", F.col("o.cw")) - F.col("o.cw"))).alias("shift"),
-        )
-        new = merged.groupBy(group).agg(
-            F.array_sort(F.collect_list(F.struct("cluster", "ch", "cw"))).alias("s"), F.max("shift").alias("shift")
-        ).select(group, F.transform("s", lambda x: F.named_struct(F.lit("ch"), x["ch"], F.lit("cw"), x["cw"])).alias("c"), "shift").checkpoint()
-        shift = new.agg(F.max("shift")).first()[0]
-        centres = new.drop("shift")
-        if shift is None or shift < tol:
+        means = assign(centre_table()).groupBy(group, "cluster").agg(F.avg("zh").alias("ch"), F.avg("zw").alias("cw")).collect()
+        shift = 0.0
+        for r in means:
+            old = centres[r[group]][r["cluster"]]
+            shift = max(shift, abs(r["ch"] - old[0]) + abs(r["cw"] - old[1]))
+            centres[r[group]][r["cluster"]] = (r["ch"], r["cw"])
+        if shift < tol:
             break
-    assigned = assign(centres).join(stats, group)
+    assigned = assign(centre_table()).join(stats, group)
     centre = F.element_at(F.col("c"), F.col("cluster") + 1)
     out = assigned.select(
         group, "athlete_id", "height", "weight", "cluster",

@@ -12,13 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in the package: adaptive execution for coalescing and skew splitting,
-# UTC so that calendar days and dates do not depend on the machine.
+# UTC so that calendar days and dates do not depend on the machine, and the RocksDB state store, which
+# keeps streaming state (seen rows, running tallies) on local disk with incremental checkpoints instead
+# of in executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -33,8 +38,9 @@ def build_session(app_name: str = "tallyspark", master: str | None = None, conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the session has none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``); raises when
+    the session has none."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3) "
@@ -55,3 +61,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for a job's own intermediate output."""
     return f"{checkpoint_root(spark)}/tallyspark-work/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
+
+    The rows are persisted first, so the checkpoint write reads them from the cache instead of computing
+    the plan a second time; the cache is released once the checkpoint exists.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
