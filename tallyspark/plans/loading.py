@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.text import collapse_singletons, integer_or_null, trim_ws, unquote
 from tallyspark.operators.versions import latest_per_key
 from tallyspark.plans.athletes import GOLD_MEDALS_PER_ATHLETE_AGE_SQL, gold_medals_per_athlete_age
 from tallyspark.plans.catalog import current_titles, normalize
@@ -17,7 +18,14 @@ from tallyspark.sources.catalog_docs import (
     parse_documents,
     typed_documents,
 )
-from tallyspark.sources.entry_files import parse_entry_lines, quarantined_lines, typed_entries
+from tallyspark.sources.entry_files import (
+    csv_fields,
+    line_text,
+    parse_entry_lines,
+    quarantined_lines,
+    reject_reason,
+    typed_entries,
+)
 from tallyspark.sources.keyed_table import merge_into, read_snapshot
 from tallyspark.sources.keyed_text import read_keyed_text, write_keyed_text
 from tallyspark.sources.tables import ENTRY_FILES_TABLE, TITLE_DOCS_TABLE, TITLES_TABLE, read_table
@@ -143,8 +151,6 @@ def export_catalog_documents(spark: SparkSession, source: str, output: str | Non
     arrays, the added date as ``[month day, year]``), replacing earlier output. Reading them back with
     ``load_catalog_documents`` gives the normalised arrays again.
     """
-    from tallyspark.functions.text import collapse_singletons
-
     cur = normalize(current_titles(spark, source))
     list_fields = ["director", "cast", "country", "listed_in"]
     if output:
@@ -264,8 +270,6 @@ def entry_load_report(spark: SparkSession, source: str) -> DataFrame:
     lines = 1 header + loaded + blank + field_count + bad_id + missing_medal for every file, so the report
     shows at a glance which files need repair. One scan and one aggregation.
     """
-    from tallyspark.sources.entry_files import csv_fields, line_text, reject_reason
-
     text = line_text(F.col("line"))
     outcome = F.when(F.col("line_no") == 1, F.lit("header")).otherwise(
         F.coalesce(reject_reason(text, csv_fields(text)), F.lit("loaded"))
@@ -288,8 +292,6 @@ def entry_load_report(spark: SparkSession, source: str) -> DataFrame:
 def athlete_profiles(entries: DataFrame, id_column: str = "athlete_id") -> DataFrame:
     """Per athlete: folded name (trimmed, inner spaces collapsed, upper case), decoded sex, birth years
     (Games year minus age) and committees."""
-    from tallyspark.functions.text import integer_or_null, trim_ws, unquote
-
     age = integer_or_null(F.col("age").cast("string"), "int")
     return (
         entries.select(

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.medals import MEDALS, is_medal, medal_counts, medal_of, raw_value_is
+from tallyspark.functions.medals import is_medal, medal_counts, medal_of, raw_value_is
+from tallyspark.functions.text import digits_to_int
 from tallyspark.operators.ranking import competition_rank, ranked_top_k
 from tallyspark.plans.sqlparts import MEDAL, medal_counts_sql
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
@@ -138,8 +139,6 @@ FROM m WHERE age IS NOT NULL GROUP BY sport
 
 def medalist_age_extremes(spark: SparkSession, source: str) -> DataFrame:
     """Youngest and oldest medal-winning ages per sport, over medal rows with an all-digit age."""
-    from tallyspark.functions.text import digits_to_int
-
     rows = entries(spark, source).select("sport", "age", "medal")
     medal_rows = rows.filter(_is_medal()).select("sport", digits_to_int("age").alias("age")).filter(F.col("age").isNotNull())
     return medal_rows.groupBy("sport").agg(

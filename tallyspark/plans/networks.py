@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import split_list
-from tallyspark.operators.graph import connected_components, hops_from, pagerank, with_component_size
-from tallyspark.plans.catalog import actor_credits, current_titles, ordered_pairs
+from tallyspark.operators.graph import connected_components, hops_from, pagerank, star_edges, with_component_size
 from tallyspark.operators.ranking import top_k
+from tallyspark.plans.catalog import actor_credits, current_titles, ordered_pairs
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
 
 
@@ -62,8 +62,6 @@ def actor_pagerank(spark: SparkSession, source: str, damping: float = 0.85) -> D
 def teammate_components(spark: SparkSession, source: str) -> DataFrame:
     """Networks of athletes linked by entering the same event for the same team at the same Games:
     (athlete_id, component, size), component being the smallest athlete_id in it."""
-    from tallyspark.operators.graph import star_edges
-
     rows = read_table(spark, source, ENTRY_TABLE).select("athlete_id", "games", "team", "event")
     edges = star_edges(rows, "athlete_id", ["games", "team", "event"])
     nodes = rows.select(F.col("athlete_id").alias("node")).distinct()

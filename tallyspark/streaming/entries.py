@@ -17,7 +17,7 @@ from tallyspark.plans.sqlparts import MEDAL, medal_counts_sql
 from tallyspark.session import work_path
 from tallyspark.sources.entry_files import parse_entry_lines, quarantined_lines, typed_entries
 from tallyspark.sources.keyed_table import merge_into, read_snapshot
-from tallyspark.sources.tables import ENTRY_FILES_TABLE, ENTRY_TABLE, stream_table
+from tallyspark.sources.tables import ENTRY_FILES_TABLE, ENTRY_TABLE, read_table, stream_table
 from tallyspark.streaming.common import batch_folder, read_batches, run_to_end, start
 
 # --- loading landed entry files --------------------------------------------------------------------------
@@ -155,8 +155,6 @@ FROM athlete_events GROUP BY ALL
 def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None = None, lateness: str = "2 days") -> DataFrame:
     """Daily arrival counts: closed days as emitted by the stream, plus, once the input has been read to
     its end, the days whose windows are still open, computed from their rows."""
-    from tallyspark.sources.tables import read_table
-
     output = output or work_path(spark, "stream-daily-arrivals")
     rows = stream_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
     run_to_end(start(daily_arrivals_stream(rows, lateness), f"{output}/_checkpoint", sink_path=f"{output}/days"))
