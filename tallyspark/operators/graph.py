@@ -124,16 +124,22 @@ def hops_from(membership: DataFrame, member: str, group: str, source, max_hops:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 500
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 500, checkpoint_every: int = 1
 ) -> DataFrame:
     """PageRank on an undirected graph: (node, score), scores positive and summing to 1.
 
     ``edges`` (src, dst) lists each linked pair once; ``nodes`` (node) lists every node, linked or not.
     Nodes without links spread their score evenly over all nodes. Iterates until no score changes by more
-    than ``tol`` relative to its previous value. Each iteration is one join and one aggregation, written
-    as a checkpoint (the new scores refer to the old ones twice, so the plan would otherwise double every
-    round), then one small aggregate gives the change and the unlinked nodes' mass.
+    than ``tol`` relative to its previous value.
+
+    Each round joins the current scores with the weighted adjacency once and aggregates per node; the new
+    scores are cached, and one small aggregate compares them with the previous round (the change, and the
+    mass of unlinked nodes for the next round). The new scores refer to the previous ones only once, so the
+    plan grows by one step per round; it is cut with a checkpoint every ``checkpoint_every`` rounds (every
+    round by default, which measured faster than planning a longer lineage).
     """
+    from pyspark import StorageLevel
+
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     adj = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
@@ -151,7 +157,7 @@ def pagerank(
     n = flagged.count()
     ranks = flagged.withColumn("score", F.lit(1.0 / n)).transform(cut_lineage)
     dangling = ranks.filter(~F.col("linked")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("a"), "score"), "a")
             .groupBy("b")
@@ -159,17 +165,20 @@ def pagerank(
             .withColumnRenamed("b", "node")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.select("node", "linked", F.col("score").alias("prev"))
-            .join(contrib, "node", "left")
-            .select("node", "linked", "prev", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score"))
+        new = flagged.join(contrib, "node", "left").select(
+            "node", "linked", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score")
+        )
+        new = new.transform(cut_lineage) if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = (
+            new.join(ranks.select("node", F.col("score").alias("prev")), "node")
+            .agg(
+                F.max(F.abs(F.col("score") - F.col("prev")) / F.col("prev")).alias("change"),
+                F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0)).alias("dangling"),
+            )
+            .first()
         )
-        new = new.transform(cut_lineage)
-        stats = new.agg(
-            F.max(F.abs(F.col("score") - F.col("prev")) / F.col("prev")).alias("change"),
-            F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("prev")
+        ranks.unpersist()
+        ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tol:
             break
