@@ -106,3 +106,26 @@ def test_keyed_snapshot_merge_is_idempotent_and_order_free(spark, scratch):
     merge_into(spark, old, path, "k", "t", snapshot=1)
     assert snapshots(spark, path) == [0, 1]
     assert {(r.k, r.v) for r in read_snapshot(spark, path).collect()} == {("s1", "new"), ("s2", "x")}
+
+
+def test_read_catalog_pretty_printed_files(spark, scratch):
+    folder = os.path.join(scratch, "pretty")
+    os.makedirs(folder)
+    # Made-up documents for the test, one pretty-printed document per file.
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{\n    "show_id": "s1",\n    "cast": [\n        "A",\n        "B"\n    ],\n    "listed_in": "Dramas"\n}\n')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{\n    "show_id": "s2",\n    "cast": ""\n')
+    rows = read_catalog(spark, folder, multi_line=True).collect()
+    assert [(r.show_id, r.cast, r.listed_in) for r in rows] == [("s1", ["A", "B"], ["Dramas"])]
+
+
+def test_read_lines_numbers_lines_per_file(spark, scratch):
+    from tallyspark.sources.entry_files import read_lines
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("h\nx\n\ny")
+    got = sorted((r.line_no, r.line) for r in read_lines(spark, folder).collect())
+    assert got == [(1, "h"), (2, "x"), (3, ""), (4, "y")]
