@@ -3,6 +3,8 @@
     python -m tallyspark list
     python -m tallyspark run top_performances --source /data/games --show 20
     python -m tallyspark run titles_per_genre --source /data/catalog --output /data/results/genres
+    python -m tallyspark stream load_entry_files --source /data/landing --output /data/entries \
+        --checkpoint /shared/checkpoints/load_entry_files --every "1 minute"
 
 ``--output`` writes the result as Parquet (replacing earlier output); without it the first ``--show``
 rows are printed. Spark settings come from the usual places (spark-submit, spark-defaults.conf);
@@ -15,6 +17,32 @@ import argparse
 import sys
 
 
+def _load_entry_files(spark, source, output, checkpoint, every):
+    from tallyspark.streaming.entries import load_entry_files
+
+    load_entry_files(spark, source, output, checkpoint, available_now=False, processing_time=every)
+
+
+def _load_documents(spark, source, output, checkpoint, every):
+    from tallyspark.streaming.catalog import load_documents
+
+    load_documents(spark, source, output, checkpoint, available_now=False, processing_time=every)
+
+
+def _apply_title_versions(spark, source, output, checkpoint, every):
+    from tallyspark.streaming.catalog import apply_title_versions
+
+    apply_title_versions(spark, source, f"{output}/table", checkpoint, available_now=False, processing_time=every)
+
+
+# Streaming jobs that run until stopped: (spark, source, output, checkpoint, trigger interval).
+STREAMS = {
+    "load_entry_files": _load_entry_files,
+    "load_documents": _load_documents,
+    "apply_title_versions": _apply_title_versions,
+}
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="tallyspark")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -24,8 +52,21 @@ def main(argv=None) -> int:
     run.add_argument("--source", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    stream = sub.add_parser("stream", help="run a streaming job continuously")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True, help="folder whose <table>.parquet datasets receive new files")
+    stream.add_argument("--output", required=True, help="folder of the job's result tables")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    stream.add_argument("--every", default="1 minute", help="processing-time trigger interval")
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        from tallyspark.session import build_session
+
+        spark = build_session(f"tallyspark-{args.job}")
+        STREAMS[args.job](spark, args.source, args.output, args.checkpoint, args.every)
+        return 0
+
     from tallyspark.jobs import JOBS
 
     if args.command == "list":

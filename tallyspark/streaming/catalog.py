@@ -12,7 +12,9 @@ from tallyspark.sources.tables import TITLE_DOCS_TABLE, TITLES_TABLE, stream_tab
 from tallyspark.streaming.common import batch_folder, read_batches, run_to_end, start
 
 
-def load_documents(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True) -> None:
+def load_documents(
+    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> None:
     """Parse catalog documents as they arrive into ``<output>/documents``; invalid ones go to
     ``<output>/quarantine``. Each micro-batch writes its own folders, replaced on replay."""
     docs = stream_table(spark, source, TITLE_DOCS_TABLE)
@@ -23,7 +25,7 @@ def load_documents(spark: SparkSession, source: str, output: str, checkpoint: st
         invalid_documents(parsed).write.mode("overwrite").parquet(batch_folder(f"{output}/quarantine", batch_id))
         parsed.unpersist()
 
-    run_to_end(start(docs, checkpoint, foreach_batch=write, available_now=available_now))
+    run_to_end(start(docs, checkpoint, foreach_batch=write, available_now=available_now, processing_time=processing_time))
 
 
 # Check SQL: the streamed load equals the batch load of the whole table.
@@ -37,7 +39,9 @@ def stream_load_catalog_documents(spark: SparkSession, source: str, output: str
     return read_batches(spark, f"{output}/documents")
 
 
-def apply_title_versions(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True) -> None:
+def apply_title_versions(
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> None:
     """Merge arriving title versions into the keyed title table after each micro-batch.
 
     The greatest ``updated_at`` per show_id wins, so versions arriving out of order or twice change
@@ -48,7 +52,7 @@ def apply_title_versions(spark: SparkSession, source: str, table: str, checkpoin
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, batch, table, "show_id", "updated_at", snapshot=batch_id)
 
-    run_to_end(start(versions, checkpoint, foreach_batch=upsert, available_now=available_now))
+    run_to_end(start(versions, checkpoint, foreach_batch=upsert, available_now=available_now, processing_time=processing_time))
 
 
 # Check SQL: applying every version equals the batch upsert.

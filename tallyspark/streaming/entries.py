@@ -33,6 +33,7 @@ def load_entry_files(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> None:
     """Parse entry-file lines as they land into ``<output>/entries`` and ``<output>/quarantine``.
 
@@ -47,7 +48,7 @@ def load_entry_files(
         quarantined_lines(parsed).write.mode("overwrite").parquet(batch_folder(f"{output}/quarantine", batch_id))
         parsed.unpersist()
 
-    run_to_end(start(lines, checkpoint, foreach_batch=write, available_now=available_now))
+    run_to_end(start(lines, checkpoint, foreach_batch=write, available_now=available_now, processing_time=processing_time))
 
 
 def stream_load_entry_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -159,13 +160,14 @@ def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None =
     rows = stream_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
     run_to_end(start(daily_arrivals_stream(rows, lateness), f"{output}/_checkpoint", sink_path=f"{output}/days"))
     closed = spark.read.schema("day date, entries bigint, athletes bigint").parquet(f"{output}/days")
-    # Rows of days already emitted are dropped before counting; the day list is one row per calendar day.
-    rest = (
-        read_table(spark, source, ENTRY_TABLE)
-        .select("athlete_id", "loaded_at", F.to_date("loaded_at").alias("day"))
-        .join(closed.select("day"), "day", "left_anti")
-    )
-    return closed.unionByName(daily_arrivals_batch(rest))
+    # Days after the last emitted one are still open. Reading only their rows is a filter on loaded_at that
+    # reaches the Parquet scan; the anti-join against the emitted days (one row per day) guards the rest.
+    last_closed = closed.agg(F.max("day")).first()[0]
+    rows = read_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
+    if last_closed is not None:
+        rows = rows.filter(F.col("loaded_at") >= F.lit(last_closed).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
+    rest = rows.withColumn("day", F.to_date("loaded_at")).join(closed.select("day"), "day", "left_anti")
+    return closed.unionByName(daily_arrivals_batch(rest.drop("day")))
 
 
 def stream_late_entries_watermarked(
