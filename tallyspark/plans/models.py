@@ -48,7 +48,8 @@ def body_norms(train: DataFrame) -> DataFrame:
 
 
 def with_relative_body(df: DataFrame, norms: DataFrame) -> DataFrame:
-    """Height and weight as z-scores within the entry's sport, sex and season (0 when unknown).
+    """Height and weight as z-scores within the entry's sport, sex and season (0 when unknown or when the
+    group has no spread).
 
     This is how sport, sex and season enter the model: what counts is the body relative to the event's
     usual competitors, not the category itself.
@@ -56,8 +57,8 @@ def with_relative_body(df: DataFrame, norms: DataFrame) -> DataFrame:
     joined = df.join(norms, ["sport", "sex", "season"], "left")
     return joined.withColumns(
         {
-            "height_rel": F.coalesce((F.col("height") - F.col("mh")) / F.col("sh"), F.lit(0.0)),
-            "weight_rel": F.coalesce((F.col("weight") - F.col("mw")) / F.col("sw"), F.lit(0.0)),
+            "height_rel": F.coalesce(F.try_divide(F.col("height") - F.col("mh"), F.col("sh")), F.lit(0.0)),
+            "weight_rel": F.coalesce(F.try_divide(F.col("weight") - F.col("mw"), F.col("sw")), F.lit(0.0)),
         }
     ).drop("mh", "sh", "mw", "sw")
 

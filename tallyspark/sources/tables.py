@@ -30,14 +30,17 @@ def scan_table(spark: SparkSession, name: str, source: str | None = None) -> Dat
     return read_table(spark, source, name) if source else spark.table(name)
 
 
-def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None, schema=None
+) -> DataFrame:
     """Read a table as a stream of its Parquet files, in arrival order of the files.
 
     The path is given as a glob so that a single-file table and a folder of part files both work; files
-    added later are picked up by the next micro-batch.
+    added later are picked up by the next micro-batch. Without ``schema`` the schema is taken from the
+    files already there; pass it to start on an empty landing folder.
     """
     path = table_path(source, name)
-    schema = spark.read.parquet(path).schema
+    schema = schema if schema is not None else spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
