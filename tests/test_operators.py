@@ -126,3 +126,25 @@ def test_merge_latest_is_order_free_and_idempotent(spark):
     for df in (a, b, c):
         assert {(r.k, r.v) for r in df.collect()} == {("s1", "new"), ("s2", "only")}
     assert {(r.k, r.v) for r in latest_per_key(v1.unionByName(v2), "k", "t").collect()} == {("s1", "new"), ("s2", "only")}
+
+
+def test_projection_strip_cast_and_split(spark):
+    from tallyspark.operators.reshape import cast_columns, project, split_multivalue, strip_chars
+
+    df = spark.createDataFrame([('"7"', '"Ann"', "a, b,,c", "NA")], "id string, name string, tags string, age string")
+    out = cast_columns(strip_chars(df, ["id", "name"]), {"id": "bigint", "age": "int"})
+    out = split_multivalue(out, ["tags"])
+    row = project(out, {"athlete": "name", "key": "id", "tags": "tags", "age": "age"}).first()
+    assert (row.athlete, row.key, row.tags, row.age) == ("Ann", 7, ["a", "b", "c"], None)
+
+
+def test_counts_and_orders(spark):
+    from tallyspark.operators.aggregates import conditional_count, count_by
+    from tallyspark.operators.ranking import sort_by_count, sort_by_id
+
+    df = spark.createDataFrame([("10", "x", True), ("9", "x", False), ("100", "y", False)], "id string, k string, f boolean")
+    assert {(r.k, r["count"]) for r in count_by(df, ["k"]).collect()} == {("x", 2), ("y", 1)}
+    assert {(r.k, r.n) for r in conditional_count(df, ["k"], F.col("f"), "n").collect()} == {("x", 1), ("y", 0)}
+    assert [r.id for r in sort_by_id(df, "id").collect()] == ["9", "10", "100"]
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "k string, count bigint")
+    assert [r.k for r in sort_by_count(counts, "k").collect()] == ["c", "a", "b"]
