@@ -129,3 +129,13 @@ def test_read_lines_numbers_lines_per_file(spark, scratch):
         f.write("h\nx\n\ny")
     got = sorted((r.line_no, r.line) for r in read_lines(spark, folder).collect())
     assert got == [(1, "h"), (2, "x"), (3, ""), (4, "y")]
+
+
+def test_interrupted_snapshot_is_ignored(spark, scratch):
+    path = os.path.join(scratch, "table")
+    merge_into(spark, spark.createDataFrame([("s1", 1, "a")], "k string, t int, v string"), path, "k", "t", snapshot=0)
+    # A later snapshot folder whose write never finished (no _SUCCESS marker).
+    spark.createDataFrame([("s1", 9, "broken")], "k string, t int, v string").write.parquet(os.path.join(path, "snapshot=1"))
+    os.remove(os.path.join(path, "snapshot=1", "_SUCCESS"))
+    assert snapshots(spark, path) == [0]
+    assert [r.v for r in read_snapshot(spark, path).collect()] == ["a"]

@@ -23,6 +23,14 @@ def _land(df, landing, name):
     df.write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
 
 
+def _forget_commit(checkpoint, batch_id):
+    """Remove the commit record of a batch (and its checksum), as if the job stopped before recording it."""
+    for name in (str(batch_id), f".{batch_id}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
 @pytest.fixture()
 def landing(scratch):
     path = os.path.join(scratch, "landing")
@@ -94,3 +102,28 @@ def test_daily_arrivals_emit_closed_days_and_finish(spark, sf001, landing, scrat
     _land(rows.filter(~first), landing, "athlete_events")
     got = stream_entries.stream_daily_arrivals(spark, landing, os.path.join(scratch, "daily"))
     assert_same_rows(got, sf001, stream_entries.STREAM_DAILY_ARRIVALS_SQL)
+
+
+def test_replayed_batch_after_a_crash_is_not_duplicated(spark, sf001, landing, scratch):
+    lines = read_table(spark, sf001, "entry_files")
+    _land(lines, landing, "entry_files")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    stream_entries.load_entry_files(spark, landing, out, ck)
+    # A stop after the batch's output was written but before its commit was recorded: the next start
+    # runs the same batch again.
+    _forget_commit(ck, 0)
+    stream_entries.load_entry_files(spark, landing, out, ck)
+    loaded = read_batches(spark, f"{out}/entries")
+    assert loaded.count() == loaded.select("file_name", "line_no").distinct().count()
+    assert_same_rows(loaded, sf001, loading.LOAD_ATHLETE_EVENT_FILES_SQL)
+
+
+def test_replayed_tally_batch_is_not_counted_twice(spark, sf001, landing, scratch):
+    rows = read_table(spark, sf001, "athlete_events")
+    _land(rows, landing, "athlete_events")
+    out = os.path.join(scratch, "tally")
+    stream_entries._tally_stream(spark, landing, ["noc"], f"{out}/table", f"{out}/ck", True)
+    _forget_commit(os.path.join(out, "ck"), 0)
+    stream_entries._tally_stream(spark, landing, ["noc"], f"{out}/table", f"{out}/ck", True)
+    got = read_snapshot(spark, f"{out}/table").drop("_batch")
+    assert_same_rows(got, sf001, stream_entries.STREAM_MEDAL_TALLY_PER_COMMITTEE_SQL)
