@@ -105,20 +105,24 @@ def _held_out(show_id, percent: int):
     return F.pmod(F.xxhash64(show_id), F.lit(100)) < percent
 
 
-def genre_from_description(spark: SparkSession, source: str, top: int = 3, test_percent: int = 20) -> DataFrame:
+def genre_from_description(
+    spark: SparkSession, source: str, top: int = 3, test_percent: int = 20, num_features: int = 1 << 16
+) -> DataFrame:
     """Predict a title's genres from its description with multinomial naive Bayes over word counts.
 
     Current titles are split by a hash of show_id: about ``test_percent`` percent are held out from
     training. Each training title contributes one (words, genre) example per distinct genre. Returns, for
     every current title, the ``top`` most probable genres with their probabilities, the actual genres and
-    whether the title was held out.
+    whether the title was held out. The model holds genres x ``num_features`` numbers and is shipped to
+    every task that scores, so the hashed vocabulary is kept moderate (2^16 buckets: about 34 MB for 66
+    genres).
     """
     cur = current_titles(spark, source, ["description", "listed_in"])
     titles = cur.select(
         "show_id", "description", F.array_distinct(split_list("listed_in")).alias("actual"), _held_out(F.col("show_id"), test_percent).alias("held_out")
     )
     words = RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
     featured = tf.transform(words.transform(titles))
     examples = featured.filter(~F.col("held_out")).select("features", F.explode("actual").alias("genre"))
     indexer = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
