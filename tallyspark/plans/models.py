@@ -159,7 +159,7 @@ def athlete_bodies(rows: DataFrame) -> DataFrame:
     return body.groupBy("sport", "athlete_id").agg(F.avg("h").alias("height"), F.avg("w").alias("weight"))
 
 
-def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int = 30, tol: float = 1e-3) -> DataFrame:
+def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int = 100, tol: float = 1e-3) -> DataFrame:
     """Lloyd's k-means run separately inside every group, on standardised height and weight.
 
     All groups iterate together: each round joins the points with the table of centres (groups x k rows,
