@@ -35,6 +35,20 @@ def current_titles(spark: SparkSession, source: str, columns=None) -> DataFrame:
     return latest_per_key(titles(spark, source), "show_id", "updated_at", columns)
 
 
+def materialize_current_catalog(spark: SparkSession, source: str, output: str) -> str:
+    """Write the current catalog (latest version per title, all columns) as ``<output>/titles.parquet``
+    and return ``output``, so that many questions can run over it without resolving versions again.
+
+    Every catalog job accepts the returned folder as its source: on a table that already holds one row
+    per show_id, the latest-version step returns it unchanged.
+    """
+    versions = titles(spark, source)
+    latest_per_key(versions, "show_id", "updated_at").select(*versions.columns).write.mode("overwrite").parquet(
+        f"{output.rstrip('/')}/{TITLES_TABLE}.parquet"
+    )
+    return output
+
+
 # --- normalisation -------------------------------------------------------------------------------------
 
 NORMALIZE_CATALOG_SQL = f"""

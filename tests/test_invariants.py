@@ -64,3 +64,9 @@ def test_upserting_the_same_versions_twice_changes_nothing(spark, sf001, scratch
     first = normalise_rows(loading.upsert_titles(spark, sf001, table).collect())
     second = normalise_rows(loading.upsert_titles(spark, sf001, table).collect())
     assert first == second
+
+
+def test_questions_over_a_materialized_current_catalog_are_unchanged(spark, sf001, scratch):
+    folder = catalog.materialize_current_catalog(spark, sf001, f"{scratch}/current")
+    for job in (catalog.titles_per_genre, catalog.top_genre_per_actor, catalog.release_to_added_lag):
+        assert normalise_rows(job(spark, folder).collect()) == normalise_rows(job(spark, sf001).collect())
