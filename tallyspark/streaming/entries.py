@@ -108,12 +108,20 @@ def stream_medal_tally_per_games(spark: SparkSession, source: str, output: str |
 STREAM_DISTINCT_ENTRIES_SQL = "SELECT DISTINCT * FROM athlete_events"
 
 
-def stream_distinct_entries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_distinct_entries(spark: SparkSession, source: str, output: str | None = None, within: str | None = None) -> DataFrame:
     """Each distinct entry row once: repeats are dropped against every row seen before, across batches and
-    restarts (the seen rows live in the stream's state store, new rows go to an exactly-once file sink)."""
+    restarts (the seen rows live in the stream's state store, new rows go to an exactly-once file sink).
+
+    The state holds every distinct row seen. When copies are known to land within a bounded delay of
+    each other, ``within`` (for example ``"7 days"`` of ``loaded_at``) lets the watermark retire old rows
+    from the state; copies arriving later than that are then kept again.
+    """
     output = output or work_path(spark, "stream-distinct-entries")
     rows = stream_table(spark, source, ENTRY_TABLE)
-    distinct = rows.dropDuplicates()
+    if within:
+        distinct = rows.withWatermark("loaded_at", within).dropDuplicatesWithinWatermark()
+    else:
+        distinct = rows.dropDuplicates()
     run_to_end(start(distinct, f"{output}/_checkpoint", sink_path=f"{output}/rows"))
     return spark.read.schema(rows.schema).parquet(f"{output}/rows")
 
