@@ -38,3 +38,34 @@ def merge_latest(existing: DataFrame | None, batch: DataFrame, key: str | list[s
     """
     combined = batch if existing is None else existing.unionByName(batch)
     return latest_per_key(combined, key, order).select(*batch.columns)
+
+
+def with_previous_version(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_prev``: the whole previous row (by ``order``) of the same ``key``, null for the first.
+
+    ``df`` must hold one row per (key, order). A plain window would send every version of a key to one
+    task; here the rows are range-partitioned on (key, order), so a key with very many versions is spread
+    over several partitions. Each slice (partition, key) finds previous rows with a window of its own,
+    and the first row of a slice takes the last row of the same key from the nearest earlier slice, looked
+    up in a table with one row per slice.
+    """
+    from pyspark.sql import Window
+
+    from tallyspark.session import cut_lineage
+
+    cols = df.columns
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Materialised once, so that both uses below see the same partition of every row.
+    ranged = df.repartitionByRange(n, key, order).select(*cols, F.spark_partition_id().alias("_pid")).transform(cut_lineage)
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    in_slice = Window.partitionBy("_pid", key).orderBy(order)
+    local = ranged.withColumn("_prev", F.lag(row).over(in_slice))
+    slice_last = ranged.groupBy("_pid", key).agg(F.max_by(row, F.col(order)).alias("_last"))
+    carried = slice_last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_pid"))).select(
+        "_pid", key, "_carry"
+    )
+    return (
+        local.join(carried, ["_pid", key], "left")
+        .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry")))
+        .drop("_carry", "_pid")
+    )

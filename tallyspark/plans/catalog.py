@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import added_on, split_date, split_list, trim_ws, whole_word_match
 from tallyspark.operators.aggregates import argmax_by, count_by
 from tallyspark.operators.ranking import top_k
-from tallyspark.operators.versions import latest_per_key
+from tallyspark.operators.versions import latest_per_key, with_previous_version
 from tallyspark.plans.sqlparts import CURRENT_TITLES, added_on_sql, split_date_sql, split_list_sql, trim_ws_sql
 from tallyspark.session import cut_lineage, ensure_checkpoint_dir
 from tallyspark.sources.sinks import export_csv, replace_table
@@ -604,21 +604,20 @@ FROM w WHERE previous_at IS NOT NULL
 def title_change_log(spark: SparkSession, source: str) -> DataFrame:
     """For every new version of a title, the sorted names of the fields that changed from the previous one.
 
-    Exact copies are removed first with a de-duplicating aggregate, which collapses copies on the map side,
-    so a large group of repeated rows never reaches one task; the per-title window then sees each version
-    once.
+    Exact copies are removed first with a de-duplicating aggregate, which collapses copies on the map side.
+    The previous version of each row is then found by ``with_previous_version``, which spreads a title with
+    very many versions over several tasks instead of one window partition.
     """
-    rows = titles(spark, source).dropDuplicates(["show_id", "updated_at"])
-    w = Window.partitionBy("show_id").orderBy("updated_at")
-    prev_at = F.lag("updated_at").over(w)
+    versions = titles(spark, source).dropDuplicates(["show_id", "updated_at"])
+    paired = with_previous_version(versions, "show_id", "updated_at")
+    prev = F.col("_prev")
     changed = F.filter(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in _COMPARED]), lambda x: x.isNotNull()
+        F.array(*[F.when(~F.col(f"`{c}`").eqNullSafe(prev[c]), F.lit(c)) for c in _COMPARED]), lambda x: x.isNotNull()
     )
-    return rows.select("show_id", "updated_at", prev_at.alias("previous_at"), changed.alias("changed")).filter(
-        F.col("previous_at").isNotNull()
+    return paired.filter(prev.isNotNull()).select(
+        "show_id", "updated_at", prev["updated_at"].alias("previous_at"), changed.alias("changed")
     )
 
-
 CATALOG_VERSION_STATS_SQL = """
 SELECT show_id, CAST(count(DISTINCT updated_at) AS BIGINT) AS versions,
        CAST(count(*) - count(DISTINCT updated_at) AS BIGINT) AS repeats,

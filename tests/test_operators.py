@@ -148,3 +148,20 @@ def test_counts_and_orders(spark):
     assert [r.id for r in sort_by_id(df, "id").collect()] == ["9", "10", "100"]
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "k string, count bigint")
     assert [r.k for r in sort_by_count(counts, "k").collect()] == ["c", "a", "b"]
+
+
+def test_previous_version_across_range_partitions(spark):
+    from pyspark.sql import Window
+
+    from tallyspark.operators.versions import with_previous_version
+
+    # One hot key with many versions and a few small keys, split over several range partitions.
+    rows = [("hot", t, f"v{t % 7}") for t in range(400)] + [(f"k{i}", t, "x") for i in range(5) for t in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = {(r.k, r.t): (r._prev.t if r._prev else None, r._prev.v if r._prev else None) for r in with_previous_version(df, "k", "t", 6).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    want = {
+        (r.k, r.t): (r.pt, r.pv)
+        for r in df.select("k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv")).collect()
+    }
+    assert got == want
