@@ -51,12 +51,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """Every node has at most one parent and no parent has a parent of its own."""
-    several_parents = e.groupBy("u").count().filter(F.col("count") > 1).limit(1).count()
-    if several_parents:
-        return False
-    parents = e.select(F.col("v").alias("u")).distinct()
-    return e.select("u").join(parents, "u", "left_semi").limit(1).count() == 0
+    """Every node has at most one parent and no parent has a parent of its own (one small action)."""
+    parents = e.select(F.col("v").alias("u")).distinct().withColumn("is_parent", F.lit(True))
+    per_child = e.groupBy("u").agg(F.count(F.lit(1)).alias("parents")).join(parents, "u", "left")
+    return per_child.filter((F.col("parents") > 1) | F.col("is_parent").isNotNull()).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
