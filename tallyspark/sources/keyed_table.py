@@ -48,7 +48,11 @@ def read_snapshot(spark: SparkSession, path: str, before: int | None = None) ->
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, key, order: str, snapshot: int | None = None) -> int:
     """Merge ``batch`` into the keyed table at ``path`` (greatest ``order`` per ``key`` wins) as snapshot
-    ``snapshot`` (default: one above the newest). Returns the snapshot number written."""
+    ``snapshot`` (default: one above the newest). Returns the snapshot number written; an empty batch
+    writes nothing and returns the newest existing snapshot (or -1 for an empty table)."""
+    if batch.isEmpty():
+        existing_nums = snapshots(spark, path)
+        return existing_nums[-1] if existing_nums else -1
     if snapshot is None:
         existing_nums = snapshots(spark, path)
         snapshot = (existing_nums[-1] + 1) if existing_nums else 0

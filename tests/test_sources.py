@@ -139,3 +139,12 @@ def test_interrupted_snapshot_is_ignored(spark, scratch):
     os.remove(os.path.join(path, "snapshot=1", "_SUCCESS"))
     assert snapshots(spark, path) == [0]
     assert [r.v for r in read_snapshot(spark, path).collect()] == ["a"]
+
+
+def test_empty_batches_write_no_snapshot(spark, scratch):
+    path = os.path.join(scratch, "table")
+    schema = "k string, t int, v string"
+    assert merge_into(spark, spark.createDataFrame([], schema), path, "k", "t", snapshot=0) == -1
+    merge_into(spark, spark.createDataFrame([("s1", 1, "a")], schema), path, "k", "t", snapshot=1)
+    assert merge_into(spark, spark.createDataFrame([], schema), path, "k", "t", snapshot=2) == 1
+    assert snapshots(spark, path) == [1]
