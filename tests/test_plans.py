@@ -50,3 +50,11 @@ def test_current_catalog_aggregates_before_the_shuffle(spark, sf001):
 
     plan = _plan(catalog.titles_per_genre(spark, sf001))
     assert "partial_max_by" in plan
+
+
+@pytest.mark.parametrize(
+    "name, column", [("female_entry_counts", "sex"), ("committee_first_gold", "medal"), ("event_podiums", "medal")]
+)
+def test_decoded_predicates_reach_the_parquet_scan(spark, sf001, name, column):
+    plan = _plan(JOBS[name][0](spark, sf001))
+    assert f"PushedFilters: [In({column}," in plan
