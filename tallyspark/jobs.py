@@ -84,10 +84,10 @@ JOBS = {
     "approx_age_quantiles_per_sport": (estimates.approx_age_quantiles_per_sport, None),
     "approx_top_actors": (estimates.approx_top_actors, None),
     "sample_entries_per_sport": (estimates.sample_entries_per_sport, None),
-    "costar_components": (networks.costar_components, None),
-    "actor_degrees_of_separation": (networks.actor_degrees_of_separation, None),
+    "costar_components": (networks.costar_components, networks.COSTAR_COMPONENTS_SQL),
+    "actor_degrees_of_separation": (networks.actor_degrees_of_separation, networks.ACTOR_DEGREES_OF_SEPARATION_SQL),
     "actor_pagerank": (networks.actor_pagerank, None),
-    "teammate_components": (networks.teammate_components, None),
+    "teammate_components": (networks.teammate_components, networks.TEAMMATE_COMPONENTS_SQL),
     "medal_probability_model": (models.medal_probability_model, None),
     "genre_from_description": (models.genre_from_description, None),
     "body_type_clusters": (models.body_type_clusters, None),

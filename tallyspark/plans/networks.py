@@ -9,9 +9,64 @@ from tallyspark.functions.text import split_list
 from tallyspark.operators.graph import connected_components, hops_from, pagerank, star_edges, with_component_size
 from tallyspark.operators.ranking import top_k
 from tallyspark.plans.catalog import actor_credits, current_titles, ordered_pairs
+from tallyspark.plans.sqlparts import CURRENT_TITLES, split_list_sql
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
 
 
+# Check SQL: components by smallest-label propagation over star edges (each member to its group's
+# smallest member), with a recursive CTE that keeps one row per node.
+_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT src, dst FROM star UNION SELECT dst, src FROM star),
+cc(node, comp) USING KEY (node) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst AS node, min(cc.comp) AS comp
+  FROM cc JOIN e ON cc.node = e.src JOIN recurring.cc AS cur ON cur.node = e.dst
+  GROUP BY e.dst, cur.comp HAVING min(cc.comp) < cur.comp
+)
+SELECT node, comp, count(*) OVER (PARTITION BY comp) AS size FROM cc
+"""
+
+_CAST_SETS = f"SELECT show_id, list_distinct({split_list_sql('\"cast\"')}) AS c FROM {CURRENT_TITLES}"
+
+COSTAR_COMPONENTS_SQL = (
+    f"WITH RECURSIVE casts AS ({_CAST_SETS}), "
+    "star AS (SELECT unnest(c) AS src, list_min(c) AS dst FROM casts), "
+    "nodes AS (SELECT DISTINCT unnest(c) AS node FROM casts), "
+    + _COMPONENTS_SQL.replace("WITH RECURSIVE ", "").replace(
+        "SELECT node, comp, count(*) OVER (PARTITION BY comp) AS size FROM cc",
+        "SELECT node AS actor, comp AS component, CAST(count(*) OVER (PARTITION BY comp) AS BIGINT) AS size FROM cc",
+    )
+)
+
+TEAMMATE_COMPONENTS_SQL = (
+    "WITH RECURSIVE g AS (SELECT games, team, event, min(athlete_id) AS root FROM athlete_events GROUP BY ALL), "
+    "star AS (SELECT a.athlete_id AS src, g.root AS dst FROM athlete_events a JOIN g USING (games, team, event)), "
+    "nodes AS (SELECT DISTINCT athlete_id AS node FROM athlete_events), "
+    + _COMPONENTS_SQL.replace("WITH RECURSIVE ", "").replace(
+        "SELECT node, comp, count(*) OVER (PARTITION BY comp) AS size FROM cc",
+        "SELECT node AS athlete_id, comp AS component, CAST(count(*) OVER (PARTITION BY comp) AS BIGINT) AS size FROM cc",
+    )
+)
+
+ACTOR_DEGREES_OF_SEPARATION_SQL = f"""
+WITH RECURSIVE credits AS (SELECT DISTINCT show_id, unnest(c) AS actor FROM ({_CAST_SETS})),
+source AS (
+  SELECT a FROM (SELECT unnest({split_list_sql('"cast"')}) AS a FROM {CURRENT_TITLES})
+  GROUP BY a ORDER BY count(*) DESC, a LIMIT 1
+),
+bfs(actor, hops) USING KEY (actor) AS (
+  SELECT a, 0 FROM source
+  UNION
+  SELECT c2.actor, min(bfs.hops + 1)
+  FROM bfs JOIN credits c1 ON c1.actor = bfs.actor JOIN credits c2 ON c2.show_id = c1.show_id
+  LEFT JOIN recurring.bfs AS cur ON cur.actor = c2.actor
+  GROUP BY c2.actor, cur.hops HAVING cur.hops IS NULL OR min(bfs.hops + 1) < cur.hops
+)
+SELECT actor, CAST(hops AS INTEGER) AS hops FROM bfs
+"""
+
+
 def cast_lists(spark: SparkSession, source: str) -> DataFrame:
     """(show_id, c): the distinct cast names of each current title."""
     cur = current_titles(spark, source, ["cast"])
