@@ -86,7 +86,7 @@ JOBS = {
     "sample_entries_per_sport": (estimates.sample_entries_per_sport, None),
     "costar_components": (networks.costar_components, networks.COSTAR_COMPONENTS_SQL),
     "actor_degrees_of_separation": (networks.actor_degrees_of_separation, networks.ACTOR_DEGREES_OF_SEPARATION_SQL),
-    "actor_pagerank": (networks.actor_pagerank, None),
+    "actor_pagerank": (networks.actor_pagerank, networks.ACTOR_PAGERANK_SQL),
     "teammate_components": (networks.teammate_components, networks.TEAMMATE_COMPONENTS_SQL),
     "medal_probability_model": (models.medal_probability_model, None),
     "genre_from_description": (models.genre_from_description, None),

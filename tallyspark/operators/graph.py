@@ -122,7 +122,7 @@ def hops_from(membership: DataFrame, member: str, group: str, source, max_hops:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 500, checkpoint_every: int = 1
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 500, checkpoint_every: int = 1
 ) -> DataFrame:
     """PageRank on an undirected graph: (node, score), scores positive and summing to 1.
 

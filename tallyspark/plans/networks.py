@@ -67,6 +67,29 @@ SELECT actor, CAST(hops AS INTEGER) AS hops FROM bfs
 """
 
 
+# Check SQL: 200 rounds of the PageRank update from uniform scores (far past convergence), each round
+# using the previous round's scores of neighbours and of nodes without links.
+ACTOR_PAGERANK_SQL = f"""
+WITH RECURSIVE credits AS (SELECT DISTINCT show_id, unnest(c) AS actor FROM ({_CAST_SETS})),
+nodes AS (SELECT DISTINCT actor AS node FROM credits),
+adj AS (SELECT DISTINCT a.actor AS src, b.actor AS dst FROM credits a JOIN credits b ON a.show_id = b.show_id AND a.actor <> b.actor),
+deg AS (SELECT src, count(*) AS d FROM adj GROUP BY src),
+nn AS (SELECT count(*) AS n FROM nodes),
+w AS (SELECT adj.src, adj.dst, 1.0 / deg.d AS w FROM adj JOIN deg USING (src)),
+pr(node, score, linked, it) USING KEY (node) AS (
+  SELECT node, 1.0 / (SELECT n FROM nn), node IN (SELECT src FROM deg), 0 FROM nodes
+  UNION
+  SELECT p.node,
+         (1 - 0.85) / (SELECT n FROM nn)
+         + 0.85 * coalesce((SELECT sum(q.score * w.w) FROM w JOIN pr AS q ON q.node = w.src WHERE w.dst = p.node), 0)
+         + 0.85 * (SELECT sum(q.score) FROM pr AS q WHERE NOT q.linked) / (SELECT n FROM nn),
+         p.linked, p.it + 1
+  FROM pr AS p WHERE p.it < 200
+)
+SELECT node AS actor, CAST(score AS DOUBLE) AS score FROM pr
+"""
+
+
 def cast_lists(spark: SparkSession, source: str) -> DataFrame:
     """(show_id, c): the distinct cast names of each current title."""
     cur = current_titles(spark, source, ["cast"])

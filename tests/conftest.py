@@ -105,6 +105,24 @@ def duckdb_rows(source: str, sql: str):
     return names, cur.fetchall()
 
 
+def assert_close_rows(df, source: str, sql: str, rel_tol: float):
+    """Like assert_same_rows, but float columns may differ by ``rel_tol`` relative (iterative results)."""
+    names, expected = duckdb_rows(source, sql)
+    assert df.columns == names, (df.columns, names)
+    got = [tuple(r) for r in df.collect()]
+    assert len(got) == len(expected)
+    is_float = [isinstance(v, float) for v in (expected[0] if expected else ())]
+
+    def key(row):
+        return tuple(_norm(v) for v, f in zip(row, is_float) if not f)
+
+    for g, e in zip(sorted(got, key=key), sorted(expected, key=key)):
+        assert key(g) == key(e), (g, e)
+        for gv, ev, f in zip(g, e, is_float):
+            if f:
+                assert abs(gv - ev) <= rel_tol * abs(ev), (g, e)
+
+
 def assert_same_rows(df, source: str, sql: str, columns=None):
     """The Spark result equals the DuckDB query as a multiset of rows, column names included."""
     names, expected = duckdb_rows(source, sql)
