@@ -76,7 +76,10 @@ JOBS = {
     "stream_medal_tally_per_games": (stream_entries.stream_medal_tally_per_games, stream_entries.STREAM_MEDAL_TALLY_PER_GAMES_SQL),
     "stream_distinct_entries": (stream_entries.stream_distinct_entries, stream_entries.STREAM_DISTINCT_ENTRIES_SQL),
     "stream_daily_arrivals": (stream_entries.stream_daily_arrivals, stream_entries.STREAM_DAILY_ARRIVALS_SQL),
-    "stream_late_entries_watermarked": (stream_entries.stream_late_entries_watermarked, None),
+    "stream_late_entries_watermarked": (
+        stream_entries.stream_late_entries_watermarked,
+        stream_entries.STREAM_LATE_ENTRIES_WATERMARKED_SQL,
+    ),
     "stream_load_catalog_documents": (stream_catalog.stream_load_catalog_documents, stream_catalog.STREAM_LOAD_CATALOG_DOCUMENTS_SQL),
     "stream_title_upserts": (stream_catalog.stream_title_upserts, stream_catalog.STREAM_TITLE_UPSERTS_SQL),
     "approx_distinct_athletes_per_games": (estimates.approx_distinct_athletes_per_games, None),

@@ -178,6 +178,11 @@ def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None =
     return closed.unionByName(daily_arrivals_batch(rest.drop("day")))
 
 
+# Check SQL for input that arrives in one micro-batch, where no row can be later than the watermark:
+# the result is then the number of entries per Games.
+STREAM_LATE_ENTRIES_WATERMARKED_SQL = "SELECT games, CAST(count(*) AS BIGINT) AS entries FROM athlete_events GROUP BY games"
+
+
 def stream_late_entries_watermarked(
     spark: SparkSession, source: str, output: str | None = None, lateness: str = "30 days"
 ) -> DataFrame:

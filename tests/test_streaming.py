@@ -127,3 +127,16 @@ def test_replayed_tally_batch_is_not_counted_twice(spark, sf001, landing, scratc
     stream_entries._tally_stream(spark, landing, ["noc"], f"{out}/table", f"{out}/ck", True)
     got = read_snapshot(spark, f"{out}/table").drop("_batch")
     assert_same_rows(got, sf001, stream_entries.STREAM_MEDAL_TALLY_PER_COMMITTEE_SQL)
+
+
+def test_rows_later_than_the_threshold_are_dropped(spark, sf001, landing, scratch):
+    rows = read_table(spark, sf001, "athlete_events")
+    recent = F.col("loaded_at") >= F.lit("2024-07-01").cast("timestamp")
+    old = F.col("loaded_at") < F.lit("2024-05-01").cast("timestamp")
+    out = os.path.join(scratch, "late")
+    _land(rows.filter(recent), landing, "athlete_events")
+    stream_entries.stream_late_entries_watermarked(spark, landing, out, lateness="30 days")
+    _land(rows.filter(old), landing, "athlete_events")
+    got = stream_entries.stream_late_entries_watermarked(spark, landing, out, lateness="30 days")
+    want = {r.games: r["count"] for r in rows.filter(recent).groupBy("games").count().collect()}
+    assert {r.games: r.entries for r in got.collect()} == want
