@@ -34,15 +34,13 @@ def test_best_per_group_is_limited_before_the_shuffle(spark, sf001, name):
     assert "WindowGroupLimit" in plan
 
 
-def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
-    from tallyspark.plans import catalog, athletes
+def test_scans_read_only_needed_columns(spark, sf001):
+    from tallyspark.plans import athletes, catalog
 
     plan = _plan(catalog.tv_shows_per_country(spark, sf001))
-    assert "ReadSchema: struct<show_id:string,type:string,country:string,updated_at:timestamp>" in plan.replace("\n", " ") or (
-        "description" not in plan
-    )
+    assert "ReadSchema: struct<show_id:string,type:string,country:string,updated_at:timestamp>" in plan
     plan = _plan(athletes.female_entry_counts(spark, sf001))
-    assert "medal" not in plan.split("ReadSchema")[-1].split(">")[0]
+    assert "ReadSchema: struct<sex:string,team:string,noc:string,games:string,sport:string>" in plan
 
 
 def test_current_catalog_aggregates_before_the_shuffle(spark, sf001):
