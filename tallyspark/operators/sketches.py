@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import cut_lineage
+
 
 def _misra_gries(column: str, counters: int):
     """Per-partition summary: at most ``counters`` (item, count) pairs plus one row with the partition size.
@@ -49,7 +51,9 @@ def frequent_items(df: DataFrame, column: str, epsilon: float) -> DataFrame:
     """
     counters = math.ceil(1.0 / epsilon)
     values = df.select(F.col(column).cast("string").alias(column))
-    summaries = values.mapInPandas(_misra_gries(column, counters), "item string, count bigint, size bigint").persist()
+    # The summaries are small (at most ``counters`` rows per partition); writing them once means the data
+    # is read once however often the summaries are used below.
+    summaries = values.mapInPandas(_misra_gries(column, counters), "item string, count bigint, size bigint").transform(cut_lineage)
     total = summaries.agg(F.sum("size")).first()[0] or 0
     estimates = (
         summaries.filter(F.col("item").isNotNull())
