@@ -27,7 +27,8 @@ cc(node, comp) USING KEY (node) AS (
 SELECT node, comp, count(*) OVER (PARTITION BY comp) AS size FROM cc
 """
 
-_CAST_SETS = f"SELECT show_id, list_distinct({split_list_sql('\"cast\"')}) AS c FROM {CURRENT_TITLES}"
+_CAST_LIST_SQL = split_list_sql('"cast"')
+_CAST_SETS = f"SELECT show_id, list_distinct({_CAST_LIST_SQL}) AS c FROM {CURRENT_TITLES}"
 
 COSTAR_COMPONENTS_SQL = (
     f"WITH RECURSIVE casts AS ({_CAST_SETS}), "

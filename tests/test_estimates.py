@@ -61,7 +61,8 @@ def test_age_quantiles_rank_error(spark, source):
 
 
 def test_top_actors_heavy_hitter_guarantees(spark, source):
-    sql = f"SELECT unnest({split_list_sql('\"cast\"')}) AS actor FROM {CURRENT_TITLES}"
+    cast_list = split_list_sql('"cast"')
+    sql = f"SELECT unnest({cast_list}) AS actor FROM {CURRENT_TITLES}"
     _, rows = duckdb_rows(source, sql)
     exact = Counter(r[0] for r in rows)
     m = sum(exact.values())

@@ -12,7 +12,8 @@ from tallyspark.operators.graph import connected_components, hops_from, pagerank
 from tallyspark.plans import networks
 from tallyspark.plans.sqlparts import CURRENT_TITLES, split_list_sql
 
-CASTS_SQL = f"SELECT show_id, list_distinct({split_list_sql('\"cast\"')}) FROM {CURRENT_TITLES}"
+CAST_LIST = split_list_sql('"cast"')
+CASTS_SQL = f"SELECT show_id, list_distinct({CAST_LIST}) FROM {CURRENT_TITLES}"
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -69,7 +70,7 @@ def test_degrees_of_separation_match_bfs(spark, source):
             neighbours[m].update(members)
     _, top = duckdb_rows(
         source,
-        f"SELECT a, count(*) c FROM (SELECT unnest({split_list_sql('\"cast\"')}) a FROM {CURRENT_TITLES}) GROUP BY a ORDER BY c DESC, a LIMIT 1",
+        f"SELECT a, count(*) c FROM (SELECT unnest({CAST_LIST}) a FROM {CURRENT_TITLES}) GROUP BY a ORDER BY c DESC, a LIMIT 1",
     )
     start = top[0][0]
     dist = {start: 0}
