@@ -129,6 +129,11 @@ def stream_distinct_entries(spark: SparkSession, source: str, output: str | None
 # --- arrival windows -------------------------------------------------------------------------------------
 
 
+def utc_day(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def daily_arrivals_stream(rows: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Entries and distinct athletes per UTC day of ``loaded_at``, as tumbling one-day windows.
 
@@ -144,13 +149,13 @@ def daily_arrivals_stream(rows: DataFrame, lateness: str = "2 days") -> DataFram
     return (
         per_athlete.groupBy(F.window(F.window_time("w"), "1 day").alias("w"))
         .agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "entries", "athletes")
+        .select(utc_day(F.col("w.start")).alias("day"), "entries", "athletes")
     )
 
 
 def daily_arrivals_batch(rows: DataFrame) -> DataFrame:
     """The same counts for days whose windows are still open when the input ends."""
-    per_athlete = rows.groupBy(F.to_date("loaded_at").alias("day"), "athlete_id").agg(F.count(F.lit(1)).alias("n"))
+    per_athlete = rows.groupBy(utc_day(F.col("loaded_at")).alias("day"), "athlete_id").agg(F.count(F.lit(1)).alias("n"))
     return per_athlete.groupBy("day").agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
 
 
@@ -173,8 +178,9 @@ def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None =
     last_closed = closed.agg(F.max("day")).first()[0]
     rows = read_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
     if last_closed is not None:
-        rows = rows.filter(F.col("loaded_at") >= F.lit(last_closed).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
-    rest = rows.withColumn("day", F.to_date("loaded_at")).join(closed.select("day"), "day", "left_anti")
+        next_midnight = F.timestamp_seconds((F.unix_date(F.lit(last_closed)) + 1) * 86400)
+        rows = rows.filter(F.col("loaded_at") >= next_midnight)
+    rest = rows.withColumn("day", utc_day(F.col("loaded_at"))).join(closed.select("day"), "day", "left_anti")
     return closed.unionByName(daily_arrivals_batch(rest.drop("day")))
 
 
