@@ -32,11 +32,22 @@ def star_edges(membership: DataFrame, member: str, group) -> DataFrame:
     )
 
 
+def _with_smallest(e: DataFrame) -> DataFrame:
+    """Edges (u, v) with m, the smallest v of their u.
+
+    The join also asks for a second key computed from u. Without it Spark would join the aggregate where it
+    lies, and adaptive execution cannot split a hot u there (the root of a giant component has an edge to
+    every member); with it both sides get an exchange of their own, which it can split.
+    """
+    spread = F.pmod(F.xxhash64("u"), F.lit(1 << 20))
+    smallest = e.groupBy("u").agg(F.min("v").alias("m")).withColumn("spread", spread)
+    return e.withColumn("spread", spread).join(smallest, ["u", "spread"]).select("u", "v", "m")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = sym.groupBy("u").agg(F.min("v").alias("m"))
     return (
-        sym.join(m, "u")
+        _with_smallest(sym)
         .filter(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least(F.col("m"), F.col("u")).alias("v"))
         .distinct()
@@ -44,20 +55,19 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("u").agg(F.min("v").alias("m"))
-    to_parent = e.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return to_parent.unionByName(own).filter(F.col("u") != F.col("v")).distinct()
+    to_smallest = lambda c: F.struct(F.col(c).alias("u"), F.col("m").alias("v"))
+    moved = _with_smallest(e).select(F.explode(F.array(to_smallest("u"), to_smallest("v"))).alias("e"))
+    return moved.select("e.*").filter(F.col("u") != F.col("v")).distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
     """Every node has at most one parent and no parent has a parent of its own (one small action)."""
     parents = e.select(F.col("v").alias("u")).distinct().withColumn("is_parent", F.lit(True))
     per_child = e.groupBy("u").agg(F.count(F.lit(1)).alias("parents")).join(parents, "u", "left")
-    return per_child.filter((F.col("parents") > 1) | F.col("is_parent").isNotNull()).limit(1).count() == 0
+    return per_child.filter((F.col("parents") > 1) | F.col("is_parent").isNotNull()).isEmpty()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) where component is the smallest node of the node's connected component.
 
     ``edges`` has columns src and dst of one orderable type; ``nodes`` (column ``node``) adds nodes that
@@ -71,15 +81,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         .distinct()
         .transform(cut_lineage)
     )
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).transform(cut_lineage)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = e.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
-    found = labels.unionByName(roots).distinct()
+    found = labels.unionByName(roots)
     if nodes is None:
         return found
     return nodes.select("node").distinct().join(found, "node", "left").select(
@@ -88,9 +94,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
-    """Add the number of nodes in each node's component."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "component").select("node", "component", "size")
+    """Add the number of nodes in each node's component.
+
+    As in ``_with_smallest``, a second key lets adaptive execution split a giant component.
+    """
+    spread = F.pmod(F.xxhash64("component"), F.lit(1 << 20))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size")).withColumn("spread", spread)
+    return components.withColumn("spread", spread).join(sizes, ["component", "spread"]).select("node", "component", "size")
 
 
 def hops_from(membership: DataFrame, member: str, group: str, source, max_hops: int = 10_000) -> DataFrame:
