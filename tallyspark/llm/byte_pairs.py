@@ -31,7 +31,7 @@ from tallyspark.llm.pieces import PieceMemo, split_pieces
 
 # Contractions, letters, numbers and other signs with at most one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 16 << 20  # a block is closed when its texts hold so many characters; a longer text has its own
+BLOCK_CHARS = 32 << 20  # a block is closed when its texts hold so many characters; a longer text has its own
 SLICES = 64  # hash slices that a block's distinct pieces are dealt into
 
 _BLOCK = pa.schema(
@@ -39,11 +39,11 @@ _BLOCK = pa.schema(
         ("block", pa.string()),
         ("doc_ids", pa.list_(pa.int64())),
         ("ends", pa.list_(pa.int64())),
-        ("sequence", pa.binary()),
+        ("sequence", pa.list_(pa.binary())),
         ("words", pa.list_(pa.binary())),
     ]
 )
-_BLOCK_SQL = "block string, doc_ids array<long>, ends array<long>, sequence binary, words array<binary>"
+_BLOCK_SQL = "block string, doc_ids array<long>, ends array<long>, sequence array<binary>, words array<binary>"
 
 
 @functools.lru_cache(2)
@@ -68,6 +68,28 @@ def _token_bytes(ranks: str) -> dict[int, bytes]:
     return {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as all their lowest bytes, then all the next ones, and so on, which compresses better."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def pack_sequence(numbers: np.ndarray) -> list[bytes]:
+    """Piece numbers, of which small ones are frequent: a byte for each, and the rest of those from 255 on."""
+    heads = np.minimum(numbers, 255).astype(np.uint8)
+    return [zstandard.compress(heads.tobytes(), 3), _planes(numbers[numbers >= 255] - 255)]
+
+
+def unpack_sequence(packed: list[bytes]) -> np.ndarray:
+    numbers = np.frombuffer(zstandard.decompress(packed[0]), np.uint8).astype(np.uint32)
+    numbers[numbers == 255] += _from_planes(packed[1])
+    return numbers
+
+
 def _pack(parts: list[bytes]) -> bytes:
     """Byte strings as their lengths and then themselves, compressed."""
     lengths = np.array([len(parts), *map(len, parts)], "<u4").tobytes()
@@ -86,20 +108,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
 
     def closed(number, doc_ids, ends, codes, words):
-        # Pieces are renumbered by slice, in the order in which the slices list them.
+        # Frequent pieces come first in their slice, and the i-th piece of slice s gets the number i * SLICES + s:
+        # frequent pieces have small numbers without a table that says which number is whose.
+        sequence = np.concatenate([*codes, np.zeros(0, np.uint32)])
+        listed = list(words)
         slices: list[list[bytes]] = [[] for _ in range(SLICES)]
-        places = []
-        for word in words:
-            data = word.encode()
-            of = zlib.crc32(data) % SLICES
-            places.append((of, len(slices[of])))
-            slices[of].append(data)
-        starts = np.cumsum([0, *map(len, slices)])
-        place = np.array(places or np.zeros((0, 2)), np.int64)
-        new = (starts[place[:, 0]] + place[:, 1]).astype("<u4")
-        numbers = new[np.concatenate(codes)] if codes else new
-        planes = numbers.view(np.uint8).reshape(-1, 4).T.tobytes()  # equal-order bytes together compress better
-        return f"{part}-{number}", doc_ids, ends, zstandard.compress(planes, 3), [_pack(s) for s in slices]
+        numbers = np.zeros(len(listed), np.uint32)
+        for i in np.argsort(-np.bincount(sequence, minlength=len(listed)), kind="stable").tolist():
+            word = listed[i].encode()
+            of = zlib.crc32(word) % SLICES
+            numbers[i] = len(slices[of]) * SLICES + of
+            slices[of].append(word)
+        return f"{part}-{number}", doc_ids, ends, pack_sequence(numbers[sequence]), [_pack(s) for s in slices]
 
     def rows():
         number, chars, total, doc_ids, ends, codes = 0, 0, 0, [], [], []
@@ -131,9 +151,11 @@ def _encode_slices(ranks: str) -> Callable:
             for batch in batches:
                 for i in range(batch.num_rows):
                     block, of, words = (c[i].as_py() for c in batch.columns)
-                    yield block, of, _pack([ids[w.decode()] for w in _unpack(words)])
+                    found = [ids[w.decode()] for w in _unpack(words)]
+                    sizes = np.fromiter(map(len, found), np.uint32, len(found)) // 4
+                    yield block, of, [_planes(sizes), _planes(np.frombuffer(b"".join(found), "<u4"))]
 
-        yield from rows_to_batches(rows(), pa.schema([("block", pa.string()), ("slice", pa.int32()), ("ids", pa.binary())]), 256)
+        yield from rows_to_batches(rows(), pa.schema([("block", pa.string()), ("slice", pa.int32()), ("ids", pa.list_(pa.binary()))]), 256)
 
     return encoded
 
@@ -147,16 +169,19 @@ def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
     """
     blocks = written(map_batches(keyed_texts(docs), _blocks, _BLOCK_SQL), "text-blocks")
     asked = blocks.select("block", F.posexplode("words").alias("slice", "words"))
-    answered = map_batches(asked.repartition("slice"), _encode_slices(ranks), "block string, slice int, ids binary")
+    answered = map_batches(asked.repartition("slice"), _encode_slices(ranks), "block string, slice int, ids array<binary>")
     of_block = answered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slice", "ids"))).alias("ids"))
     return blocks.drop("words").join(of_block.withColumn("ids", F.col("ids.ids")), "block").drop("block")
 
 
-def token_ids(ends: list[int], sequence: bytes, ids: list[bytes]) -> Iterator[np.ndarray]:
+def token_ids(ends: list[int], sequence: list[bytes], ids: list[list[bytes]]) -> Iterator[np.ndarray]:
     """The token ids of each document of an encoded block, in order."""
-    word_ids = [w for packed in ids for w in _unpack(packed)]
-    planes = np.frombuffer(zstandard.decompress(sequence), np.uint8).reshape(4, -1)
-    numbers, at = np.ascontiguousarray(planes.T).view("<u4").ravel(), 0
+    word_ids: dict[int, bytes] = {}
+    for of, (sizes, packed) in enumerate(ids):
+        data, stops = _from_planes(packed).tobytes(), (4 * np.cumsum(_from_planes(sizes), dtype=np.int64)).tolist()
+        for i, (start, stop) in enumerate(zip([0, *stops], stops)):
+            word_ids[i * SLICES + of] = data[start:stop]
+    numbers, at = unpack_sequence(sequence), 0
     for end in ends:
         yield np.frombuffer(b"".join(map(word_ids.__getitem__, numbers[at:end].tolist())), "<u4")
         at = end
