@@ -8,8 +8,10 @@
 4. The others are confirmed on their full sets, and links become connected components.
 
 Buckets are never expanded into all pairs. First every member is compared with one representative per bucket, and
-again with a second one if it stayed outside; only members that are still outside their bucket's main component
-are compared with all others there. The last step is exact, so no candidate of a bucket is lost.
+again with others if it stayed outside its bucket's main component. What is still outside then is compared with the
+rest by an exact prefix filter: two sets can only be similar enough if they share one of their rarest shingles, those
+that make up a fifth of each set. A text that differs from a large group in many words of its own shares none of them
+and is compared with nobody, and no candidate of a bucket is lost.
 
 At similarity 0.8 two texts share no bucket with probability (1 - 0.8^5)^36 = 6e-7, and true pairs fail the
 estimate about as rarely.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import id_texts, keyed_texts, map_batches, rows_to_batches, table, written
@@ -173,18 +175,58 @@ def link_classes(sketches: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     links = written(links.unionByName(_confirm(_similar_pairs(pairs, sketches), texts, width)), "text-links")
 
     outside, main = _outside_main(members, links)
-    signed = lambda rows, name: rows.join(sketches, "doc_id").select(
-        "key", F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}"), F.col("signature").alias(f"sig_{name}")
+    pairs = _prefix_pairs(outside, main, texts, sketches, width)
+    return connected_components(links.unionByName(_confirm(pairs, texts, width)))
+
+
+def _prefix_pairs(outside: DataFrame, main: DataFrame, texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+    """The pairs (a, b) of different components, one of them outside, that may be similar enough.
+
+    All sets are put in one order, rarest shingles first. If two sets have a similarity of at least 0.8, their
+    first n - ceil(0.8 n) + 1 shingles have one in common, and after the first common one both still hold as many
+    shingles as the similarity needs.
+    """
+
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((doc_id, shingle_set(text, width).view(np.int64)) for doc_id, text in id_texts(batches))
+        yield from rows_to_batches(rows, pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))]), 1000)
+
+    open_ = outside.withColumn("outside", F.lit(True)).unionByName(main.withColumn("outside", F.lit(False)))
+    open_ = open_.groupBy("doc_id").agg(F.max("outside").alias("outside"), F.first("component").alias("component"))
+    sets = map_batches(texts.select("doc_id", "text").join(open_, "doc_id", "left_semi"), exploded, "doc_id long, shingles array<long>")
+    spread = F.pmod(F.xxhash64("shingle"), F.lit(1 << 20))
+    held = written(sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "open-shingles")
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").withColumn("spread", spread)
+    order = Window.partitionBy("doc_id").orderBy("texts", "shingle")
+    least = F.ceil(F.col("n") * SIMILAR_PERCENT / 100)
+    prefixes = (
+        held.withColumn("spread", spread)
+        .join(shared, ["shingle", "spread"], "left")
+        .withColumn("texts", F.coalesce("texts", F.lit(1)))
+        .withColumn("place", F.row_number().over(order))
+        .filter((F.col("place") <= F.col("n") - least + 1) & (F.col("texts") > 1))
+        .select("doc_id", "shingle", "n", "place")
+        .join(open_, "doc_id")
+        .join(sketches, "doc_id")
+    )
+    prefixes = written(prefixes, "open-prefixes")
+    of = lambda rows, name: rows.select(
+        "shingle",
+        F.col("doc_id").alias(name),
+        F.col("n").alias(f"n_{name}"),
+        (F.col("n") - F.col("place") + 1).alias(f"rest_{name}"),
+        F.col("component").alias(f"of_{name}"),
+        F.col("signature").alias(f"sig_{name}"),
     )
-    every = outside.unionByName(main)
-    pairs = (
-        signed(outside, "a")
-        .join(signed(every, "b"), "key")
-        .filter((F.col("of_a") != F.col("of_b")) & (_differing("sig_a", "sig_b") <= MAX_DIFFERING))
+    # If this is the first shingle in common, no more than the rest of either set can be.
+    enough = (100 + SIMILAR_PERCENT) * F.least("rest_a", "rest_b") >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b"))
+    return (
+        of(prefixes.filter("outside"), "a")
+        .join(of(prefixes, "b"), "shingle")
+        .filter(enough & (F.col("of_a") != F.col("of_b")) & (_differing("sig_a", "sig_b") <= MAX_DIFFERING))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    return connected_components(links.unionByName(_confirm(pairs, texts, width)))
 
 
 def _outside_main(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
