@@ -39,7 +39,7 @@ def _patterns() -> tuple[re.Pattern, re.Pattern, re.Pattern, re.Pattern]:
     equal the Unicode classes except for numbers that are not decimal digits and four control characters;
     texts with those, or with anything beyond the basic plane, take the full split.
     """
-    common = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+    common = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
     limits = re.compile(f"[\\x1c-\\x1f{_ranges('Nl', 0xFFFF)}{_ranges('No', 0xFFFF)}{_ranges('Cn', 0xFFFF)}\\U00010000-\\U0010ffff]")
     letter, number = _ranges("L"), _ranges("N")
     full = re.compile(
@@ -99,11 +99,16 @@ class ByteLevelTokenizer:
             raise ValueError("this needs a byte-level tokenizer without a normalizer or an added leading space")
         self._library = Tokenizer.from_str(definition)
         self._model = self._library.model
+        self._space = _byte_letters()[0x20]
         self._added = [t["content"] for t in parts.get("added_tokens") or []]
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece."""
-        return [t.id for t in self._model.tokenize(piece.encode().decode("latin-1").translate(_byte_letters()))]
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", self._space)
+        else:
+            letters = piece.encode().decode("latin-1").translate(_byte_letters())
+        return [t.id for t in self._model.tokenize(letters)]
 
     def pieces(self, text: str) -> list[str] | None:
         """The pieces of a text; None if only the library itself should encode it (see ``split_pieces``; or

@@ -58,10 +58,13 @@ def pack_ids(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
     rest = ids.astype(np.uint32)
     while not chunks or len(rest):
         goes_on = rest > 0xFF
-        chunks.append((rest & 0xFF).astype(np.uint8).tobytes())
-        more.append(np.packbits(goes_on, bitorder="little").tobytes())
-        set_bits = np.concatenate([[0], np.cumsum(goes_on)])
-        ranks.append(set_bits[: len(rest) : RANK_EVERY].astype("<u4").tobytes())
+        chunks.append(rest.astype(np.uint8).tobytes())
+        bits = np.packbits(goes_on, bitorder="little")
+        more.append(bits.tobytes())
+        blocks = np.zeros((-(-len(rest) // RANK_EVERY), RANK_EVERY // 8), np.uint8)
+        blocks.ravel()[: len(bits)] = bits
+        in_block = np.bitwise_count(blocks).sum(axis=1, dtype=np.uint32)
+        ranks.append((np.cumsum(in_block, dtype=np.uint32) - in_block).astype("<u4").tobytes())
         rest = rest[goes_on] >> 8
     return chunks, more, ranks
 
@@ -95,7 +98,7 @@ def id_at(chunks: list[bytes], more: list[bytes], ranks: list[bytes], index: int
 def _piece_ids(definition: str) -> PieceMemo:
     """Each piece's ids as little-endian 32-bit integers."""
     tokenizer = load_tokenizer(definition)
-    return PieceMemo(lambda piece: np.array(tokenizer.merge(piece), "<u4").tobytes())
+    return PieceMemo(lambda piece: b"".join(n.to_bytes(4, "little") for n in tokenizer.merge(piece)), limit=1_500_000)
 
 
 def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int = 0) -> None:
