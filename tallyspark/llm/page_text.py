@@ -27,6 +27,7 @@ from tallyspark.llm.common import map_batches, rows_to_batches, table, written
 
 MIN_PAGES = 8  # distinct pages that must share a branch before it is judged
 MIN_IMPORTANCE = 0.3
+MAX_BROADCAST = 500_000  # branches of eight bytes that are sent to all tasks; with more, pages are shuffled by host
 CONTENT_WEIGHT = 0.9  # of the texts in a branch, against its layouts
 
 # Elements without content, elements whose content is not text of the page, and furniture by meaning.
@@ -234,7 +235,11 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     """
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     read = written(map_batches(source, _read_pages, _PAGE_SQL), "page-blocks")
-    joined = read.select("page_id", "url", "host", "texts", "branches").join(unimportant_branches(read), "host", "left")
+    noise = written(unimportant_branches(read), "site-noise")
+    listed = noise.agg(F.sum(F.size("noise"))).first()[0] or 0
+    if listed <= MAX_BROADCAST:  # spares shuffling all texts by host
+        noise = F.broadcast(noise)
+    joined = read.select("page_id", "url", "host", "texts", "branches").join(noise, "host", "left")
     important = lambda _, i: ~F.arrays_overlap(F.get("branches", i), F.coalesce("noise", F.array().cast("array<long>")))
     left = F.filter("texts", important)
     text = F.array_join(F.when(F.size(left) > 0, left).otherwise(F.col("texts")), "\n")
