@@ -10,6 +10,8 @@ Iterations cut their lineage with ``DataFrame.transform(cut_lineage)``, which wr
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def with_component_size(components: DataFrame) -> DataFrame:
     return components.withColumn("spread", spread).join(sizes, ["component", "spread"]).select("node", "component", "size")
 
 
-def hops_from(membership: DataFrame, member: str, group: str, source, max_hops: int = 10_000) -> DataFrame:
+def hops_from(membership: DataFrame, member: str, group: str, source) -> DataFrame:
     """Breadth-first search over a membership graph: (member, hops) for every member reachable from
     ``source``, where one hop links two members of a common group.
 
@@ -117,7 +119,7 @@ def hops_from(membership: DataFrame, member: str, group: str, source, max_hops:
     if visited.isEmpty():
         return visited.select(F.col("m").alias(member), F.col("hops").cast("int").alias("hops"))
     expanded = links.filter(F.lit(False)).select("g")
-    for hop in range(1, max_hops + 1):
+    for hop in itertools.count(1):
         groups = links.join(frontier.select("m"), "m", "left_semi").select("g").distinct()
         groups = groups.join(expanded, "g", "left_anti").transform(cut_lineage)
         if groups.isEmpty():
@@ -132,7 +134,7 @@ def hops_from(membership: DataFrame, member: str, group: str, source, max_hops:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 500, checkpoint_every: int = 1
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, checkpoint_every: int = 1
 ) -> DataFrame:
     """PageRank on an undirected graph: (node, score), scores positive and summing to 1.
 
@@ -165,7 +167,7 @@ def pagerank(
     n = flagged.count()
     ranks = flagged.withColumn("score", F.lit(1.0 / n)).transform(cut_lineage)
     dangling = ranks.filter(~F.col("linked")).agg(F.sum("score")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("a"), "score"), "a")
             .groupBy("b")

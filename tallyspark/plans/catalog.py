@@ -330,7 +330,7 @@ def genre_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     cur = current_titles(spark, source, ["listed_in"])
-    g = F.array_sort(F.array_distinct(split_list("listed_in")))
+    g = F.coalesce(F.array_sort(F.array_distinct(split_list("listed_in"))), F.array().cast("array<string>"))
     items = F.concat(
         F.array(F.named_struct(F.lit("a"), F.lit(None).cast("string"), F.lit("b"), F.lit(None).cast("string"))),
         F.transform(g, lambda x: F.named_struct(F.lit("a"), x, F.lit("b"), F.lit(None).cast("string"))),

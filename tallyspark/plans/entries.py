@@ -229,13 +229,9 @@ def column_profile(df: DataFrame, required=()) -> DataFrame:
         F.count_if(v.isNotNull()).alias("distinct_values"),
     )
     if required:
-        failing = F.col("column").isin(*required) & (F.col("nulls") > 0)
-        report = report.withColumn(
-            "nulls",
-            F.when(failing, F.raise_error(F.concat(F.lit("required column holds nulls: "), F.col("column")))).otherwise(
-                F.col("nulls")
-            ),
-        )
+        failing = report.filter(F.col("column").isin(*required) & (F.col("nulls") > 0)).select("column").collect()
+        if failing:
+            raise ValueError("required column holds nulls: " + ", ".join(sorted(r["column"] for r in failing)))
     return report.select(
         "column", *[F.col(c).cast("bigint").alias(c) for c in ("rows", "nulls", "na", "empty", "quoted", "distinct_values")]
     )

@@ -26,11 +26,11 @@ def approx_distinct_cast_per_country(spark: SparkSession, source: str, rsd: floa
     """Estimated distinct cast members per production country of the current catalog.
 
     (country, cast member) pairs are formed inside each title row; a country present on a large share of
-    titles only feeds its own fixed-size sketch.
+    titles only feeds its own fixed-size sketch. A country whose titles credit nobody has an estimate of 0.
     """
     cur = current_titles(spark, source, ["cast", "country"])
     pairs = cur.select(F.explode(split_list("country")).alias("country"), split_list("cast").alias("c")).select(
-        "country", F.explode("c").alias("actor")
+        "country", F.explode_outer("c").alias("actor")
     )
     return pairs.groupBy("country").agg(approx_distinct("actor", rsd).alias("cast_estimate"))
 

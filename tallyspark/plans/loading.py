@@ -329,7 +329,7 @@ def athlete_identity_resolution(spark: SparkSession, source: str, tolerance: int
         F.col("id").alias("athlete_id"), "name_key", "sex", F.explode("birth_years").alias("by_t"), F.col("committees").alias("c_table")
     )
     shifted = left.select("*", F.explode(F.sequence(F.col("by") - tolerance, F.col("by") + tolerance)).alias("by_t"))
-    pairs = shifted.join(right, ["name_key", "sex", "by_t"])
+    pairs = shifted.join(right, ["name_key", "sex", "by_t"]).filter(F.col("file_athlete_id") != F.col("athlete_id"))
     return pairs.groupBy("file_athlete_id", "athlete_id", "name", "sex").agg(
         F.min(F.abs(F.col("by") - F.col("by_t"))).alias("birth_year_gap"),
         F.max(F.arrays_overlap("c_file", "c_table")).alias("shared_committee"),

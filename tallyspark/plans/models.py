@@ -159,14 +159,14 @@ def athlete_bodies(rows: DataFrame) -> DataFrame:
     return body.groupBy("sport", "athlete_id").agg(F.avg("h").alias("height"), F.avg("w").alias("weight"))
 
 
-def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int = 100, tol: float = 1e-3) -> DataFrame:
+def kmeans_per_group(points: DataFrame, group: str, k: int = 3, tol: float = 1e-3) -> DataFrame:
     """Lloyd's k-means run separately inside every group, on standardised height and weight.
 
     All groups iterate together: each round joins the points with the table of centres (groups x k rows,
     a fixed and small domain), assigns the nearest centre and averages per (group, cluster) in one job.
     As in Spark ML's k-means, the centres are brought to the driver between rounds; the points stay
     distributed. Centres start at the 1/6, 1/2 and 5/6 quantiles (for k=3) of both measures. Stops when
-    no centre moves by more than ``tol`` standard deviations, or after ``max_iter`` rounds.
+    no centre moves by more than ``tol`` standard deviations.
     """
     from pyspark.sql import types as T
 
@@ -206,15 +206,14 @@ def kmeans_per_group(points: DataFrame, group: str, k: int = 3, max_iter: int =
         )
         return z.join(F.broadcast(centre_df), group).withColumn("cluster", nearest["i"])
 
-    for _ in range(max_iter):
+    shift = tol
+    while shift >= tol:
         means = assign(centre_table()).groupBy(group, "cluster").agg(F.avg("zh").alias("ch"), F.avg("zw").alias("cw")).collect()
         shift = 0.0
         for r in means:
             old = centres[r[group]][r["cluster"]]
             shift = max(shift, abs(r["ch"] - old[0]) + abs(r["cw"] - old[1]))
             centres[r[group]][r["cluster"]] = (r["ch"], r["cw"])
-        if shift < tol:
-            break
     assigned = assign(centre_table()).join(stats, group)
     centre = F.element_at(F.col("c"), F.col("cluster") + 1)
     out = assigned.select(

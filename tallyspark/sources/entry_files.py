@@ -23,9 +23,9 @@ ENTRY_FIELDS = [
     ("season", "string"), ("city", "string"), ("sport", "string"), ("event", "string"), ("medal", "string"),
 ]
 
-# One CSV field per match: a quoted field (doubled quotes inside) or a run of non-commas, after the line
-# start or a comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match, after a comma (one is put before the line): a quoted field with doubled quotes inside
+# that ends at the next comma, or else a run of non-commas. Possessive repeats keep long fields off the stack.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 # Reasons for setting a line aside, in the order they are tested.
 REASONS = ("blank", "field_count", "bad_id", "missing_medal")
@@ -33,7 +33,7 @@ REASONS = ("blank", "field_count", "bad_id", "missing_medal")
 
 def line_text(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote_field(f: Column) -> Column:
@@ -44,7 +44,7 @@ def unquote_field(f: Column) -> Column:
 
 def csv_fields(text: Column) -> Column:
     """The decoded fields of one CSV line as an array of strings."""
-    return F.transform(F.regexp_extract_all(text, F.lit(CSV_FIELD), 1), unquote_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), 1), unquote_field)
 
 
 def reject_reason(text: Column, fields: Column) -> Column:

@@ -108,21 +108,12 @@ def stream_medal_tally_per_games(spark: SparkSession, source: str, output: str |
 STREAM_DISTINCT_ENTRIES_SQL = "SELECT DISTINCT * FROM athlete_events"
 
 
-def stream_distinct_entries(spark: SparkSession, source: str, output: str | None = None, within: str | None = None) -> DataFrame:
+def stream_distinct_entries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each distinct entry row once: repeats are dropped against every row seen before, across batches and
-    restarts (the seen rows live in the stream's state store, new rows go to an exactly-once file sink).
-
-    The state holds every distinct row seen. When copies are known to land within a bounded delay of
-    each other, ``within`` (for example ``"7 days"`` of ``loaded_at``) lets the watermark retire old rows
-    from the state; copies arriving later than that are then kept again.
-    """
+    restarts (the seen rows live in the stream's state store, new rows go to an exactly-once file sink)."""
     output = output or work_path(spark, "stream-distinct-entries")
     rows = stream_table(spark, source, ENTRY_TABLE)
-    if within:
-        distinct = rows.withWatermark("loaded_at", within).dropDuplicatesWithinWatermark()
-    else:
-        distinct = rows.dropDuplicates()
-    run_to_end(start(distinct, f"{output}/_checkpoint", sink_path=f"{output}/rows"))
+    run_to_end(start(rows.dropDuplicates(), f"{output}/_checkpoint", sink_path=f"{output}/rows"))
     return spark.read.schema(rows.schema).parquet(f"{output}/rows")
 
 
@@ -134,31 +125,6 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def daily_arrivals_stream(rows: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Entries and distinct athletes per UTC day of ``loaded_at``, as tumbling one-day windows.
-
-    Two chained aggregations: per (day, athlete) and then per day. With the watermark, a day's row is
-    emitted once, when the watermark passes the end of its window; rows later than ``lateness`` behind
-    the newest arrival are dropped by the watermark.
-    """
-    per_athlete = (
-        rows.withWatermark("loaded_at", lateness)
-        .groupBy(F.window("loaded_at", "1 day").alias("w"), "athlete_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        per_athlete.groupBy(F.window(F.window_time("w"), "1 day").alias("w"))
-        .agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
-        .select(utc_day(F.col("w.start")).alias("day"), "entries", "athletes")
-    )
-
-
-def daily_arrivals_batch(rows: DataFrame) -> DataFrame:
-    """The same counts for days whose windows are still open when the input ends."""
-    per_athlete = rows.groupBy(utc_day(F.col("loaded_at")).alias("day"), "athlete_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_athlete.groupBy("day").agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
-
-
 STREAM_DAILY_ARRIVALS_SQL = """
 SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS entries,
        CAST(count(DISTINCT athlete_id) AS BIGINT) AS athletes
@@ -166,22 +132,23 @@ FROM athlete_events GROUP BY ALL
 """
 
 
-def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None = None, lateness: str = "2 days") -> DataFrame:
-    """Daily arrival counts: closed days as emitted by the stream, plus, once the input has been read to
-    its end, the days whose windows are still open, computed from their rows."""
+def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Entries and distinct athletes per UTC day of ``loaded_at``, as the rows arrive.
+
+    Every micro-batch adds its counts per day and athlete in a folder of its own, which a replay of the batch
+    writes again. The result sums all of them, so rows that arrive late, however late, still count for their day.
+    """
     output = output or work_path(spark, "stream-daily-arrivals")
-    rows = stream_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
-    run_to_end(start(daily_arrivals_stream(rows, lateness), f"{output}/_checkpoint", sink_path=f"{output}/days"))
-    closed = spark.read.schema("day date, entries bigint, athletes bigint").parquet(f"{output}/days")
-    # Days after the last emitted one are still open. Reading only their rows is a filter on loaded_at that
-    # reaches the Parquet scan; the anti-join against the emitted days (one row per day) guards the rest.
-    last_closed = closed.agg(F.max("day")).first()[0]
-    rows = read_table(spark, source, ENTRY_TABLE).select("athlete_id", "loaded_at")
-    if last_closed is not None:
-        next_midnight = F.timestamp_seconds((F.unix_date(F.lit(last_closed)) + 1) * 86400)
-        rows = rows.filter(F.col("loaded_at") >= next_midnight)
-    rest = rows.withColumn("day", utc_day(F.col("loaded_at"))).join(closed.select("day"), "day", "left_anti")
-    return closed.unionByName(daily_arrivals_batch(rest.drop("day")))
+    rows = stream_table(spark, source, ENTRY_TABLE).select(utc_day(F.col("loaded_at")).alias("day"), "athlete_id")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("day", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
+
+    run_to_end(start(rows, f"{output}/_checkpoint", foreach_batch=add))
+    counts = spark.read.schema("day date, athlete_id bigint, n bigint").parquet(f"{output}/counts")
+    per_athlete = counts.groupBy("day", "athlete_id").agg(F.sum("n").alias("n"))
+    return per_athlete.groupBy("day").agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
 
 
 # Check SQL for input that arrives in one micro-batch, where no row can be later than the watermark:

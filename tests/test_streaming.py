@@ -140,3 +140,16 @@ def test_rows_later_than_the_threshold_are_dropped(spark, sf001, landing, scratc
     got = stream_entries.stream_late_entries_watermarked(spark, landing, out, lateness="30 days")
     want = {r.games: r["count"] for r in rows.filter(recent).groupBy("games").count().collect()}
     assert {r.games: r.entries for r in got.collect()} == want
+
+
+def test_daily_arrivals_count_rows_of_any_lateness(spark, sf001, tmp_path):
+    """The newer half lands first and is read; the older half lands after a stop."""
+    rows = spark.read.parquet(f"{sf001}/athlete_events.parquet")
+    middle = rows.selectExpr("percentile_approx(unix_seconds(loaded_at), 0.5)").first()[0]
+    halves = rows.selectExpr("*", f"unix_seconds(loaded_at) >= {middle} AS newer")
+    landed, out = f"{tmp_path}/athlete_events.parquet", f"{tmp_path}/out"
+    halves.filter("newer").drop("newer").write.parquet(landed)
+    stream_entries.stream_daily_arrivals(spark, str(tmp_path), out)
+    halves.filter("not newer").drop("newer").write.mode("append").parquet(landed)
+    got = stream_entries.stream_daily_arrivals(spark, str(tmp_path), out).selectExpr("count(*)", "sum(entries)").first()
+    assert tuple(got) == tuple(rows.selectExpr("count(DISTINCT to_date(loaded_at))", "count(*)").first())
