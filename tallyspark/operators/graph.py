@@ -134,7 +134,7 @@ def hops_from(membership: DataFrame, member: str, group: str, source) -> DataFra
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, checkpoint_every: int = 1
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, checkpoint_every: int = 1
 ) -> DataFrame:
     """PageRank on an undirected graph: (node, score), scores positive and summing to 1.
 
