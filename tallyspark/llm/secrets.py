@@ -91,25 +91,29 @@ def scan_unseen(docs: DataFrame, addressed: DataFrame, ledger: DataFrame | None
 def find_secrets(docs: DataFrame, ledger_path: str, resume: bool = False) -> DataFrame:
     """(doc_id, spans) for each row of ``docs`` (doc_id, text); spans are (start, rank, kind, end).
 
-    New findings are appended to the ledger at ``ledger_path``; with ``resume`` its entries are used and only
-    new contents are scanned. A null or empty text has no findings. Repeated rows each give their own row, other
+    The findings are kept in the ledger at ``ledger_path``. With ``resume`` the ledger exists already: only contents
+    new to it are scanned and added. Without, the folder must be new. A null or empty text has no findings. Repeated rows each give their own row, other
     columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     addressed = written(address_texts(docs), "text-addresses")
     known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if resume else None
-    scan_unseen(docs, addressed, known).write.mode("append").parquet(ledger_path)
+    scan_unseen(docs, addressed, known).write.mode("append" if resume else "error").parquet(ledger_path)
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     findings = ledger.filter((F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0)).select("blob", "spans")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     return addressed.join(findings, "blob", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, ledger_path: str, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every finding in its text replaced by ``mark``; overlapping findings get one mark."""
-    find_secrets(docs, ledger_path)
+def mask_secrets(docs: DataFrame, ledger_path: str, resume: bool = False, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every finding in its text replaced by ``mark``; overlapping findings get one mark.
+
+    The ledger is kept as in ``find_secrets``. Null texts stay null and every row stays.
+    """
+    find_secrets(docs, ledger_path, resume)
     ledger = docs.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    findings = ledger.filter(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    current = (F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0)
+    findings = ledger.filter(current).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
