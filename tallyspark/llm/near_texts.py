@@ -2,7 +2,7 @@
 
 1. Each text becomes its set of word shingles. Texts with equal sets form a class, and one text stands for it.
 2. Minima under 192 hash functions are computed per class. Bands of five minima are the keys of buckets in which
-   candidates meet; of every minimum only the lowest bit is kept, packed into three integers.
+   candidates meet; of every minimum only one bit of a hash is kept, packed into three integers.
 3. Two signatures agree in a bit if the minima are equal, or else by chance half the time. Counting differing bits
    therefore estimates the similarity; clearly dissimilar candidates end here.
 4. The others are confirmed on their full sets, and links become connected components.
@@ -13,8 +13,8 @@ rest by an exact prefix filter: two sets can only be similar enough if they shar
 that make up a fifth of each set. A text that differs from a large group in many words of its own shares none of them
 and is compared with nobody, and no candidate of a bucket is lost.
 
-At similarity 0.8 two texts share no bucket with probability (1 - 0.8^5)^36 = 6e-7, and true pairs fail the
-estimate about as rarely.
+At similarity 0.8 two texts share no bucket with probability (1 - 0.8^5)^36 = 6e-7, and fail the estimate with
+probability 4e-7, that of more than 42 successes in 192 trials at 0.1.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ SIMILAR_PERCENT = 80
 BANDS, ROWS = 36, 5
 SIGNATURE_WORDS = 3  # 64-bit integers of one bit per hash function
 HASHES = 64 * SIGNATURE_WORDS
-MAX_DIFFERING = 40  # 19 differ on average at similarity 0.8, with a deviation of 4.2
+MAX_DIFFERING = 42  # 19 differ on average at similarity 0.8, with a deviation of 4.2
 
 _random = np.random.default_rng(2024)
 _FACTORS = (_random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | 1)[:, None]
@@ -78,13 +78,24 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def _one_bit(minima: np.ndarray) -> np.ndarray:
+    """One bit of each minimum that depends on all of its bits.
+
+    The lowest bit itself would not do: the factors are odd, so it tells only which shingle won. In short texts few
+    shingles win, and their bits would differ under all hash functions or under none.
+    """
+    mixed = (minima ^ (minima >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    mixed = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return (mixed >> np.uint32(31)).astype(np.uint8)
+
+
 def _sketch(hashes: np.ndarray) -> tuple[list[int], list[int]]:
-    """(packed low bits of the minima, band keys) of a shingle set."""
+    """(packed bits of the minima, band keys) of a shingle set."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     minima = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(short), 4096):
         minima = np.minimum(minima, (short[at : at + 4096] * _FACTORS + _OFFSETS).min(axis=1))
-    bits = np.packbits((minima & 1).astype(np.uint8)).view(np.int64)
+    bits = np.packbits(_one_bit(minima)).view(np.int64)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in minima[: BANDS * ROWS].reshape(BANDS, ROWS).T.astype(np.uint64):
         keys = (keys ^ row) * _PRIME

@@ -75,6 +75,17 @@ def test_near_texts_equal_a_comparison_of_all_pairs(spark, width):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    """Made-up pairs of 5, 10 or 15 word pairs, of which the second text lacks a fifth: a similarity of exactly 0.8."""
+    rows = []
+    for i in range(1500):
+        n = (5, 10, 15)[i % 3]
+        words = [f"w{i}x{k}" for k in range(n + 1)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: n - n // 5 + 1]))]
+    got = group_near_texts(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert [r.doc_id for r in got.collect() if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def made_up_vectors():
     """Invented embeddings: chains of turned copies, one crowd, exact copies, and odd rows."""
     rng = np.random.default_rng(3)
