@@ -48,6 +48,8 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice notices pager pagination popup promo promoted promotion related remark respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words by which a class name tells a state or topic of an element (with-sidebar, comments-open) and not what it is.
+STATE_WORDS = frozenset("with without has no category tag open closed enabled disabled".split())
 # Which open elements a start tag closes, and the containers that it looks no further than.
 CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
@@ -82,11 +84,18 @@ def host_of(url: str | None) -> str | None:
     return found[1].lower().rstrip(".") if found else None
 
 
-def _marks(attributes: str) -> tuple[str, bool]:
-    """(class and id as written, whether a word in them or in the role marks furniture)."""
+def _marks(attributes: str) -> tuple[str, bool, bool]:
+    """(class and id as written, whether a name in them or the role may mark furniture, whether one surely does).
+
+    A name is sure if it is or begins with a word for furniture.
+    """
     found = [(name.lower(), a or b or c) for name, a, b, c in _MARKS.findall(attributes)]
-    words = {w for _, value in found for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
-    return " ".join(value for name, value in found if name != "role"), not words.isdisjoint(FURNITURE_WORDS)
+    maybe = sure = False
+    for name in " ".join(value for _, value in found).split():
+        words = [w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if w]
+        if not FURNITURE_WORDS.isdisjoint(words) and STATE_WORDS.isdisjoint(words):
+            maybe, sure = True, sure or words[0] in FURNITURE_WORDS
+    return " ".join(value for name, value in found if name != "role"), maybe, sure
 
 
 def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int, int]]]:
@@ -94,25 +103,31 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int,
 
     A block is its text and the branches it stands in, outermost first. A layout is a branch and a hash of the
     children that one of its elements has.
+
+    Forms and elements with the class of furniture can hold the article too. They are judged at the end: one with at
+    least half of the page's text stays, but if its class is sure, only with an article element inside.
     """
     blocks, layouts, text = [], [], []
-    # Open elements: tag, branch, hidden, inside an article, children.
-    stack = [("", 0, False, False, [])]
+    doubtful = []  # [characters, whether they are enough to stay] of each such element
+    # Open elements: tag, branch, hidden, inside an article, children, places in doubtful.
+    stack = [("", 0, False, False, [], ())]
 
     def flush() -> None:
         said = " ".join(html.unescape("".join(text)).split()) if text else ""
         text.clear()
         if said:
             branches = list(dict.fromkeys(e[1] for e in stack if e[1]))
-            blocks.append((said, branches, stack[-1][3]))
+            blocks.append((said, branches, stack[-1][3], stack[-1][5]))
+            for i in stack[-1][5]:
+                doubtful[i][0] += len(said)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            tag, branch, hidden, _, children = stack[-1]
+            tag, branch, hidden, _, children, within = stack[-1]
             if tag in BLOCKS:
                 flush()
             if branch and children and not hidden:
-                layouts.append((branch, _hash(*children)))
+                layouts.append((branch, _hash(*children), within))
             stack.pop()
 
     def innermost(tags, within=()) -> int | None:
@@ -144,20 +159,35 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int,
             depth = innermost(*CLOSED_BY.get(tag, PARAGRAPH))
             if depth is not None:
                 close(depth)
-        _, parent, hidden, in_article, children = stack[-1]
+        _, parent, hidden, in_article, children, within = stack[-1]
         children.append(tag)
         if tag in VOID:
             continue
-        names, marked = _marks(attributes) if "=" in attributes else ("", False)
+        names, maybe, sure = _marks(attributes) if "=" in attributes else ("", False, False)
         article = tag in ("article", "main")
-        furniture = tag in FURNITURE or tag == "header" and not in_article or marked and tag not in ("html", "body", "main")
+        if article and not maybe:
+            for i in within:
+                doubtful[i][1] = True
+        maybe = maybe and not article and tag not in ("html", "body")
+        furniture = tag in FURNITURE and tag != "form" or tag == "header" and not in_article or maybe and tag not in BLOCKS
+        if not furniture and (maybe or tag == "form"):
+            within = (*within, len(doubtful))
+            doubtful.append([0, not (maybe and sure)])
         branch = _hash(parent, tag, names) if tag in BLOCKS and tag not in ("html", "body") else parent
         if not attributes.endswith("/") or tag in BLOCKS:
-            stack.append((tag, branch, hidden or furniture, in_article or article, []))
+            stack.append((tag, branch, hidden or furniture, in_article or article, [], within))
     close(1)
     flush()
-    marked = any(inside for _, _, inside in blocks)
-    return [(said, branches) for said, branches, inside in blocks if inside or not marked], layouts
+    total = sum(len(said) for said, *_ in blocks)
+    stays = [enough and 2 * size >= total for size, enough in doubtful]
+    if not any(all(stays[i] for i in within) for *_, within in blocks):
+        stays = [True] * len(doubtful)  # nothing else would be left
+    blocks = [b for b in blocks if all(stays[i] for i in b[3])]
+    marked = any(inside for _, _, inside, _ in blocks)
+    return (
+        [(said, branches) for said, branches, inside, _ in blocks if inside or not marked],
+        [(branch, layout) for branch, layout, within in layouts if all(stays[i] for i in within)],
+    )
 
 
 _PAGE_SQL = (
