@@ -2,14 +2,15 @@
 
 The pages of one host are built from the same templates. Merging their element trees shows which branches carry
 content and which are furniture: what a branch says is important if it differs from page to page, and so is the way
-it is laid out. Branches of low importance are removed from every page of the host.
+it is laid out. In branches of low importance, the texts that many pages share are removed from every page of the host.
 
 1. Every page is read once into blocks of text, each with the branches that it stands in. Elements that are
    furniture by their meaning (navigation, forms, adverts, comments, ...) are left out here, however varied their
    text may be. If the page marks its article, only that counts.
 2. Per host and branch, the entropy of texts and layouts over the distinct pages gives the importance. These are
    sums over hashes with partial aggregation, so a host with very many pages is no burden to any one task.
-3. Blocks in unimportant branches are dropped and the others joined.
+3. In an unimportant branch each text is judged by the pages that share it: articles of their own stay on a host
+   where most pages are copies of each other. The blocks that are left are joined.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import map_batches, rows_to_batches, table, written
 
 MIN_PAGES = 8  # distinct pages that must share a branch before it is judged
 MIN_IMPORTANCE = 0.3
-MAX_BROADCAST = 500_000  # branches of eight bytes that are sent to all tasks; with more, pages are shuffled by host
+MAX_BROADCAST = 500_000  # texts in branches, as hashes of eight bytes, that are sent to all tasks; with more, pages are shuffled by host
 CONTENT_WEIGHT = 0.9  # of the texts in a branch, against its layouts
 
 # Elements without content, elements whose content is not text of the page, and furniture by meaning.
@@ -221,37 +222,50 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows_to_batches(rows(), _PAGE, 1000)
 
 
+def _shares(rows: DataFrame, value: str) -> DataFrame:
+    """(host, branch, value, n): the number of distinct pages with each value in a branch."""
+    return rows.distinct().groupBy("host", "branch", value).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _evenness(rows: DataFrame, value: str) -> DataFrame:
     """(host, branch, pages, shared): the number of distinct pages with the branch, and the mean of log(pages that share
     the value) / log(pages) over its values. 0: every page has its own; 1: all pages have the same."""
-    distinct = rows.distinct()
-    pages = distinct.select("host", "branch", "page").distinct().groupBy("host", "branch").agg(F.count(F.lit(1)).alias("pages"))
-    shares = distinct.groupBy("host", "branch", value).agg(F.count(F.lit(1)).alias("n"))
-    sums = shares.groupBy("host", "branch").agg((F.sum(F.col("n") * F.ln("n")) / F.sum("n")).alias("log_shared"))
+    pages = rows.distinct().select("host", "branch", "page").distinct().groupBy("host", "branch").agg(F.count(F.lit(1)).alias("pages"))
+    sums = _shares(rows, value).groupBy("host", "branch").agg((F.sum(F.col("n") * F.ln("n")) / F.sum("n")).alias("log_shared"))
     return (
         sums.join(pages.filter(F.col("pages") >= MIN_PAGES), ["host", "branch"])
-        .select("host", "branch", (F.col("log_shared") / F.ln("pages")).alias("shared"))
+        .select("host", "branch", "pages", (F.col("log_shared") / F.ln("pages")).alias("shared"))
     )
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(host, branches): what to remove from the pages of each host."""
+def _place(branch: Column, said: Column) -> Column:
+    """A text in a branch as one number."""
+    return F.xxhash64(branch, said)
+
+
+def repeated_texts(pages: DataFrame) -> DataFrame:
+    """(host, noise): what to remove from the pages of each host, as texts in branches."""
     known = pages.filter("host is not null")
     said = known.select("host", "page", F.explode(F.arrays_zip("branches", "said")).alias("b")).select(
         "host", "page", F.explode("b.branches").alias("branch"), F.col("b.said").alias("said")
     )
     laid = known.select("host", "page", F.explode("layouts").alias("l")).select("host", "page", "l.branch", "l.layout")
     texts = _evenness(said, "said")
-    layouts = _evenness(laid, "layout").withColumnRenamed("shared", "same_layout")
-    content = 1 - F.col("shared")
-    # A branch without elements of its own is judged by its texts alone.
-    layout = F.coalesce(1 - F.col("same_layout"), content)
-    importance = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * layout
+    layouts = _evenness(laid, "layout").select("host", "branch", F.col("shared").alias("same_layout"))
+
+    def importance(shared: Column) -> Column:
+        # A branch without elements of its own is judged by its texts alone.
+        layout = F.coalesce(1 - F.col("same_layout"), 1 - shared)
+        return CONTENT_WEIGHT * (1 - shared) + (1 - CONTENT_WEIGHT) * layout
+
+    branches = texts.join(layouts, ["host", "branch"], "left").filter(importance(F.col("shared")) < MIN_IMPORTANCE)
     return (
-        texts.join(layouts, ["host", "branch"], "left")
-        .filter(importance < MIN_IMPORTANCE)
+        _shares(said, "said")
+        .filter("n > 1")
+        .join(branches, ["host", "branch"])
+        .filter(importance(F.ln("n") / F.ln("pages")) < MIN_IMPORTANCE)
         .groupBy("host")
-        .agg(F.collect_list("branch").alias("noise"))
+        .agg(F.collect_list(_place(F.col("branch"), F.col("said"))).alias("noise"))
     )
 
 
@@ -265,12 +279,13 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     """
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     read = written(map_batches(source, _read_pages, _PAGE_SQL), "page-blocks")
-    noise = written(unimportant_branches(read), "site-noise")
+    noise = written(repeated_texts(read), "site-noise")
     listed = noise.agg(F.sum(F.size("noise"))).first()[0] or 0
     if listed <= MAX_BROADCAST:  # spares shuffling all texts by host
         noise = F.broadcast(noise)
-    joined = read.select("page_id", "url", "host", "texts", "branches").join(noise, "host", "left")
-    important = lambda _, i: ~F.arrays_overlap(F.get("branches", i), F.coalesce("noise", F.array().cast("array<long>")))
+    joined = read.select("page_id", "url", "host", "texts", "branches", "said").join(noise, "host", "left")
+    places = lambda i: F.transform(F.get("branches", i), lambda branch: _place(branch, F.get("said", i)))
+    important = lambda _, i: ~F.arrays_overlap(places(i), F.coalesce("noise", F.array().cast("array<long>")))
     left = F.filter("texts", important)
     text = F.array_join(F.when(F.size(left) > 0, left).otherwise(F.col("texts")), "\n")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
