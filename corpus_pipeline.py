@@ -24,18 +24,45 @@ def without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for each different text under one doc_id, and the given id as _given_id.
+
+    One of the texts keeps the id. The others get large numbers from a hash, so that reruns agree.
+    """
+    content = F.xxhash64("text")
+    shared = written(
+        docs.groupBy(F.col("doc_id").alias("_shared"))
+        .agg(F.min(content).alias("_first"), F.max(content).alias("_last"))
+        .filter("_first != _last and _shared is not null")
+        .drop("_last"),
+        "shared-ids",
+    )
+    docs = docs.withColumn("_given_id", F.col("doc_id"))
+    if shared.isEmpty():  # spares a shuffle of all texts
+        return docs
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    joined = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left")
+    return joined.withColumn("doc_id", F.when(content != F.col("_first"), own).otherwise(F.col("doc_id"))).drop("_shared", "_first")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop what the quality rules reject, with cutoffs from the labelled documents."""
-    return without(docs, rate_documents(docs, table(spark, source, "labels")))
+    apart, labels = told_apart(docs), table(spark, source, "labels")
+    others = apart.filter("doc_id != _given_id").select(F.col("doc_id").alias("_other"), "_given_id").distinct()
+    same = labels.join(others, F.col("doc_id") == F.col("_given_id")).withColumn("doc_id", F.col("_other")).select(*labels.columns)
+    kept = without(apart, rate_documents(apart, labels.unionByName(same)))
+    return kept.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one row of repeated ones."""
-    verdicts = written(group_near_texts(docs), "near-copy-verdicts")
-    kept = without(docs, verdicts)
+    apart = told_apart(docs)
+    verdicts = written(group_near_texts(apart), "near-copy-verdicts")
+    kept = without(apart, verdicts)
     repeated = verdicts.groupBy(F.col("doc_id").alias("_repeated")).count().filter("count > 1 and _repeated is not null").drop("count")
     same = F.col("doc_id") == F.col("_repeated")
-    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    kept = kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    return kept.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
