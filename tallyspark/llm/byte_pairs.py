@@ -2,8 +2,8 @@
 
 1. Every task splits its texts into pieces and numbers the distinct ones of a *block* of documents. A document
    becomes the sequence of its pieces' numbers, in which the index is the position in the text.
-2. The blocks' distinct pieces are shuffled by their hash, so that all blocks' copies of a word meet in one
-   place and the word is encoded once; the ids go back to the blocks that asked.
+2. The blocks' distinct pieces are shuffled by their hash, so that the copies of a word from up to 256 blocks (8 GB of
+   text) meet in one place and the word is encoded once; the ids go back to the blocks that asked.
 3. Each block puts its documents' ids together by position, and decoding looks every id up in the table of
    token bytes.
 
@@ -17,6 +17,7 @@ import base64
 import functools
 import hashlib
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import id_texts, keyed_texts, map_batches, rows_to_batches, table, tokenizer_file, written
-from tallyspark.llm.pieces import PieceMemo, split_pieces
+from tallyspark.llm.pieces import PieceMemo, kept_memo, split_pieces
 
 # Contractions, letters, numbers and other signs with at most one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 32 << 20  # a block is closed when its texts hold so many characters; a longer text has its own
 SLICES = 64  # hash slices that a block's distinct pieces are dealt into
+GROUP_BLOCKS = 256  # blocks whose pieces of one slice meet in one task; a larger corpus has several groups
 
 _BLOCK = pa.schema(
     [
@@ -56,7 +58,7 @@ def _encoding(ranks: str):
     )
 
 
-@functools.lru_cache(2)
+@kept_memo
 def _word_ids(ranks: str) -> PieceMemo:
     encoding = _encoding(ranks)
     return PieceMemo(lambda word: np.array(encoding.encode_ordinary(word), "<u4").tobytes())
@@ -123,7 +125,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         number, chars, total, doc_ids, ends, codes = 0, 0, 0, [], [], []
-        words = PieceMemo(lambda _: len(words), limit=1 << 62)
+        words: defaultdict[str, int] = defaultdict(lambda: len(words))
         for doc_id, text in id_texts(batches):
             # A text that only the library can split travels as one word and is split when it is encoded.
             pieces = split_pieces(text) if text else []
@@ -169,7 +171,8 @@ def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
     """
     blocks = written(map_batches(keyed_texts(docs), _blocks, _BLOCK_SQL), "text-blocks")
     asked = blocks.select("block", F.posexplode("words").alias("slice", "words"))
-    answered = map_batches(asked.repartition("slice"), _encode_slices(ranks), "block string, slice int, ids array<binary>")
+    group = F.pmod(F.xxhash64("block"), F.lit(-(-blocks.count() // GROUP_BLOCKS) or 1))
+    answered = map_batches(asked.repartition("slice", group), _encode_slices(ranks), "block string, slice int, ids array<binary>")
     of_block = answered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slice", "ids"))).alias("ids"))
     return blocks.drop("words").join(of_block.withColumn("ids", F.col("ids.ids")), "block").drop("block")
 

@@ -19,7 +19,6 @@ probability 4e-7, that of more than 42 successes in 192 trials at 0.1.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import id_texts, keyed_texts, map_batches, rows_to_batches, table, written
-from tallyspark.llm.pieces import PieceMemo
+from tallyspark.llm.pieces import PieceMemo, kept_memo
 from tallyspark.operators.graph import connected_components
 
 SIMILAR_PERCENT = 80
@@ -55,7 +54,7 @@ _SKETCH = pa.schema(
 )
 
 
-@functools.cache
+@kept_memo
 def _word_hashes() -> PieceMemo:
     return PieceMemo(xxhash.xxh3_64_intdigest)
 

@@ -14,6 +14,8 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterable
 
+ENTRY_BYTES = 100  # of a dictionary for each entry, besides the entry itself
+
 # White space as Unicode defines it (Python's own \s also holds the control characters 1C to 1F).
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -64,21 +66,48 @@ def split_pieces(text: str) -> list[str] | None:
 class PieceMemo(dict):
     """What ``compute`` gives for each piece, computed on first use.
 
-    At ``limit`` pieces it starts again from ``known``, so its memory is bounded whatever the texts hold.
+    Before the pieces and values in it take more than ``limit`` bytes, it starts again from ``known``. A piece that
+    would fill much of it alone is computed each time, so its memory is bounded whatever the texts hold.
     """
 
-    def __init__(self, compute: Callable[[str], object], known: Iterable[tuple[str, object]] = (), limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[str], object], known: Iterable[tuple[str, object]] = (), limit: int = 96 << 20):
         super().__init__(known)
-        self._known, self._compute, self._limit = dict(self), compute, limit + len(self)
+        self._known, self._compute, self._limit, self._held = dict(self), compute, limit, 0
 
     def __missing__(self, piece: str):
-        if len(self) >= self._limit:
+        value = self._compute(piece)
+        size = sys.getsizeof(piece) + sys.getsizeof(value) + ENTRY_BYTES
+        if 100 * size > self._limit:
+            return value
+        if self._held + size > self._limit:
             self.clear()
             self.update(self._known)
-        value = self[piece] = self._compute(piece)
+            self._held = 0
+        self._held += size
+        self[piece] = value
         return value
 
 
+_kept: dict[tuple, PieceMemo] = {}
+
+
+def kept_memo(build: Callable[..., PieceMemo]) -> Callable[..., PieceMemo]:
+    """``build`` with its memo kept by the Python process until any other memo is asked for.
+
+    Spark uses the same Python processes for one stage after another. Only the memo of the present one stays.
+    """
+
+    @functools.wraps(build)
+    def memo(*args) -> PieceMemo:
+        key = (build.__qualname__, build.__module__, *args)
+        if key not in _kept:
+            _kept.clear()
+            _kept[key] = build(*args)
+        return _kept[key]
+
+    return memo
+
+
 @functools.cache
 def _byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""

@@ -2,26 +2,25 @@
 
 Most pieces of a text are vocabulary strings that encode to one token by themselves. Which strings those are
 is proven once from the tokenizer file; a piece among them counts as one token without any merging. Only the
-other pieces are merged, each distinct one once per Python process.
+other pieces are merged, and what they gave is remembered.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.llm.common import id_texts, keyed_texts, map_batches, rows_to_batches, table, tokenizer_file
-from tallyspark.llm.pieces import PieceMemo, load_tokenizer
+from tallyspark.llm.pieces import PieceMemo, kept_memo, load_tokenizer
 
 MAX_TOKENS = 512  # the context length that over_limit compares with
 
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("over_limit", pa.bool_())])
 
 
-@functools.lru_cache(2)
+@kept_memo
 def _piece_counts(definition: str) -> PieceMemo:
     tokenizer = load_tokenizer(definition)
     return PieceMemo(lambda piece: len(tokenizer.merge(piece)), ((p, 1) for p in tokenizer.whole_tokens()))

@@ -17,7 +17,6 @@ chunks, more, ranks   per level: chunk bytes, continuation bitmap, rank director
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import id_texts, keyed_texts, map_batches, rows_to_batches, table, tokenizer_file
-from tallyspark.llm.pieces import PieceMemo, load_tokenizer
+from tallyspark.llm.pieces import PieceMemo, kept_memo, load_tokenizer
 from tallyspark.session import work_path
 
 RANK_EVERY = 512  # bits between two entries of a rank directory
@@ -94,11 +93,11 @@ def id_at(chunks: list[bytes], more: list[bytes], ranks: list[bytes], index: int
     return value
 
 
-@functools.lru_cache(2)
+@kept_memo
 def _piece_ids(definition: str) -> PieceMemo:
     """Each piece's ids as little-endian 32-bit integers."""
     tokenizer = load_tokenizer(definition)
-    return PieceMemo(lambda piece: b"".join(n.to_bytes(4, "little") for n in tokenizer.merge(piece)), limit=1_500_000)
+    return PieceMemo(lambda piece: b"".join(n.to_bytes(4, "little") for n in tokenizer.merge(piece)))
 
 
 def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int = 0) -> None:

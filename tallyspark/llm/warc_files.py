@@ -132,8 +132,8 @@ def parse_records(archive: bytes | memoryview) -> Iterator[tuple]:
 def build_dictionary(payloads: DataFrame) -> bytes | None:
     """A Zstandard dictionary built from records of ``payloads`` (page_id, url, payload); null if they are too few.
 
-    It only affects the size of the files. The records are the ``SAMPLES`` first ones by a hash of their id among
-    those of at most ``SAMPLE_BYTES`` (longer ones have context of their own), so what one task holds is bounded.
+    It only affects the size of the files. About ``SAMPLES`` records are picked by a hash of their id, and those above
+    ``SAMPLE_BYTES`` are left out (they have context of their own), so what one task holds is bounded.
     """
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +147,9 @@ def build_dictionary(payloads: DataFrame) -> bytes | None:
             found = []
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["dictionary"])
 
-    small = payloads.filter(F.octet_length("payload") <= SAMPLE_BYTES)
-    chosen = small.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLES)
+    one_in = max(1, payloads.count() // SAMPLES)
+    picked = payloads.filter(F.pmod(F.xxhash64("page_id"), F.lit(one_in)) == 0)
+    chosen = picked.filter(F.octet_length("payload") <= SAMPLE_BYTES).limit(2 * SAMPLES)
     row = map_batches(chosen.select("page_id", "url", "payload").coalesce(1), trained, "dictionary binary").first()
     return row and row["dictionary"]
 
