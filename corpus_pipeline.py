@@ -58,10 +58,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source: str) -
     """Keep the document with the smallest id of each group of near copies, and one row of repeated ones."""
     apart = told_apart(docs)
     verdicts = written(group_near_texts(apart), "near-copy-verdicts")
+    repeated = written(verdicts.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     kept = without(apart, verdicts)
-    repeated = verdicts.groupBy(F.col("doc_id").alias("_repeated")).count().filter("count > 1 and _repeated is not null").drop("count")
-    same = F.col("doc_id") == F.col("_repeated")
-    kept = kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    if not repeated.isEmpty():  # spares two shuffles of all texts
+        kept = written(kept, "kept-rows")
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return kept.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
 
 
@@ -73,7 +74,7 @@ def mask_found_secrets(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Take each source up to its target, some documents more than once, in mixed order."""
-    return mixed_stream(docs)
+    return mixed_stream(told_apart(docs)).withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
