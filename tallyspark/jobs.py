@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, catalog, entries, estimates, loading, medals, models, networks
+from tallyspark.plans import athletes, catalog, entries, estimates, history, loading, medals, models, networks, search
 from tallyspark.streaming import catalog as stream_catalog
 from tallyspark.streaming import entries as stream_entries
 
@@ -98,4 +98,8 @@ JOBS = {
     "athlete_identity_resolution": (loading.athlete_identity_resolution, None),
     "committee_medal_trend": (medals.committee_medal_trend, medals.COMMITTEE_MEDAL_TREND_SQL),
     "catalog_version_stats": (catalog.catalog_version_stats, catalog.CATALOG_VERSION_STATS_SQL),
+    "title_history": (history.title_history, history.TITLE_HISTORY_SQL),
+    "similar_titles_above": (catalog.similar_titles_above, catalog.SIMILAR_TITLES_ABOVE_SQL),
+    "catalog_search_index": (search.catalog_search_index, search.CATALOG_SEARCH_INDEX_SQL),
+    "stream_titles_per_genre": (stream_catalog.stream_titles_per_genre, stream_catalog.STREAM_TITLES_PER_GENRE_SQL),
 }

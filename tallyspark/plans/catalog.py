@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import added_on, split_date, split_list, trim_ws, whole_word_match
 from tallyspark.operators.aggregates import argmax_by, count_by
 from tallyspark.operators.ranking import top_k
+from tallyspark.operators.similarity import similar_sets
 from tallyspark.operators.versions import latest_per_key, with_previous_version
 from tallyspark.plans.sqlparts import CURRENT_TITLES, added_on_sql, split_date_sql, split_list_sql, trim_ws_sql
 from tallyspark.session import cut_lineage, ensure_checkpoint_dir
@@ -637,3 +638,26 @@ def catalog_version_stats(spark: SparkSession, source: str) -> DataFrame:
         F.min("updated_at").alias("first_at"),
         F.max("updated_at").alias("last_at"),
     )
+
+
+# --- titles alike ----------------------------------------------------------------------------------------
+
+SIMILAR_TITLES_ABOVE_SQL = f"""
+WITH f AS (SELECT show_id, list_distinct(list_concat(
+             list_transform(coalesce({split_list_sql('listed_in')}, []), lambda x: 'g:' || x),
+             list_transform(coalesce({split_list_sql('"cast"')}, []), lambda x: 'c:' || x))) AS s FROM {CURRENT_TITLES}),
+p AS (SELECT a.show_id, b.show_id AS other_id, len(list_intersect(a.s, b.s)) AS n, len(a.s) + len(b.s) AS total
+      FROM f a JOIN f b ON a.show_id <> b.show_id AND len(a.s) > 0 AND len(b.s) > 0)
+SELECT show_id, other_id, n / CAST(total - n AS DOUBLE) AS similarity FROM p WHERE 5 * n >= 4 * (total - n)
+"""
+
+
+def similar_titles_above(spark: SparkSession, source: str, t: float = 0.8) -> DataFrame:
+    """Pairs of current titles whose genres and cast together are alike to at least ``t``, in both directions.
+
+    Genres and cast members are elements of one set per title; see ``operators.similarity`` for how pairs are found.
+    """
+    named = lambda column, kind: F.transform(F.coalesce(split_list(column), F.array().cast("array<string>")), lambda x: F.concat(F.lit(kind), x))
+    features = F.concat(named("listed_in", "g:"), named("cast", "c:"))
+    cur = current_titles(spark, source, ["listed_in", "cast"]).select("show_id", features.alias("features"))
+    return similar_sets(cur, "show_id", "features", t).withColumnRenamed("other", "other_id")

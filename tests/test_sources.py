@@ -148,3 +148,22 @@ def test_empty_batches_write_no_snapshot(spark, scratch):
     merge_into(spark, spark.createDataFrame([("s1", 1, "a")], schema), path, "k", "t", snapshot=1)
     assert merge_into(spark, spark.createDataFrame([], schema), path, "k", "t", snapshot=2) == 1
     assert snapshots(spark, path) == [1]
+
+
+def test_a_small_merge_leaves_other_buckets_alone(spark, scratch):
+    path, schema = os.path.join(scratch, "keyed"), "k int, t int, v string"
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+    merge_into(spark, spark.createDataFrame([(k, 0, "old") for k in range(200)], schema), path, "k", "t", buckets=8)
+    first = files()
+    assert len(first) == 8
+    merge_into(spark, spark.createDataFrame([(7, 1, "new")], schema), path, "k", "t")
+    second = files() - first
+    assert len(second) == 1 and first < files()
+    rows = {r.k: r.v for r in read_snapshot(spark, path).collect()}
+    assert rows == {k: "new" if k == 7 else "old" for k in range(200)}
+    # The version before the last merge stays for its readers; the one before that goes.
+    before_last = read_snapshot(spark, path)
+    merge_into(spark, spark.createDataFrame([(7, 2, "newer")], schema), path, "k", "t")
+    assert before_last.filter("k = 7").first().v == "new"
+    assert len(files() & first) == 7 and second < files()
+    assert {r.v for r in read_snapshot(spark, path, before=2).filter("k = 7").collect()} == {"new"}

@@ -153,3 +153,19 @@ def test_daily_arrivals_count_rows_of_any_lateness(spark, sf001, tmp_path):
     halves.filter("not newer").drop("newer").write.mode("append").parquet(landed)
     got = stream_entries.stream_daily_arrivals(spark, str(tmp_path), out).selectExpr("count(*)", "sum(entries)").first()
     assert tuple(got) == tuple(rows.selectExpr("count(DISTINCT to_date(loaded_at))", "count(*)").first())
+
+
+def test_genre_counts_survive_reverse_order_replays_and_stops(spark, odd, landing, scratch):
+    titles = read_table(spark, odd, "titles")
+    turn = F.ntile(3).over(Window.orderBy(F.col("updated_at").desc()))
+    parts = titles.withColumn("_n", turn).persist()
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for n in (1, 2, 3):  # newest versions first
+        _land(parts.filter(f"_n = {n}").drop("_n"), landing, "titles")
+        stream_catalog.count_genres(spark, landing, out, ck)
+        if n == 2:
+            _forget_commit(ck, 1)
+            stream_catalog.count_genres(spark, landing, out, ck)
+    _land(titles.limit(50), landing, "titles")  # delivered again
+    stream_catalog.count_genres(spark, landing, out, ck)
+    assert_same_rows(read_snapshot(spark, f"{out}/genres").filter("count > 0"), odd, stream_catalog.STREAM_TITLES_PER_GENRE_SQL)
