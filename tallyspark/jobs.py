@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, catalog, entries, estimates, history, loading, medals, models, networks, search
+from tallyspark.plans import athletes, careers, catalog, entries, estimates, history, loading, medals, models, networks, search
 from tallyspark.streaming import catalog as stream_catalog
 from tallyspark.streaming import entries as stream_entries
 
@@ -102,4 +102,8 @@ JOBS = {
     "similar_titles_above": (catalog.similar_titles_above, catalog.SIMILAR_TITLES_ABOVE_SQL),
     "catalog_search_index": (search.catalog_search_index, search.CATALOG_SEARCH_INDEX_SQL),
     "stream_titles_per_genre": (stream_catalog.stream_titles_per_genre, stream_catalog.STREAM_TITLES_PER_GENRE_SQL),
+    "merge_landed_entries": (loading.merge_landed_entries, loading.MERGE_LANDED_ENTRIES_SQL),
+    "family_profile_titles": (catalog.family_profile_titles, catalog.FAMILY_PROFILE_TITLES_SQL),
+    "athlete_debuts": (careers.athlete_debuts, careers.ATHLETE_DEBUTS_SQL),
+    "medal_forecast": (careers.medal_forecast, careers.MEDAL_FORECAST_SQL),
 }

@@ -21,9 +21,10 @@ def filter_contains(df: DataFrame, column: str, value) -> DataFrame:
     return df.filter(F.array_contains(F.col(column), F.lit(value)))
 
 
-def filter_excludes(df: DataFrame, column: str, value="") -> DataFrame:
-    """Drop a whole row when any element of its array equals ``value``; null arrays pass."""
-    return df.filter(~F.coalesce(F.array_contains(F.col(column), F.lit(value)), F.lit(False)))
+def filter_excludes(df: DataFrame, column: str, *values) -> DataFrame:
+    """Drop a whole row when any element of its array equals one of ``values`` (the empty string, if none are given);
+    null arrays pass."""
+    return df.filter(~F.coalesce(F.arrays_overlap(F.col(column), F.array(*map(F.lit, values or ("",)))), F.lit(False)))
 
 
 def filter_nonempty(df: DataFrame, *columns: str) -> DataFrame:

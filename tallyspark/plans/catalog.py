@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import added_on, split_date, split_list, trim_ws, whole_word_match
 from tallyspark.operators.aggregates import argmax_by, count_by
+from tallyspark.operators.filters import filter_excludes
 from tallyspark.operators.ranking import top_k
+from tallyspark.operators.reshape import split_multivalue
 from tallyspark.operators.similarity import similar_sets
 from tallyspark.operators.versions import latest_per_key, with_previous_version
 from tallyspark.plans.sqlparts import CURRENT_TITLES, added_on_sql, split_date_sql, split_list_sql, trim_ws_sql
@@ -661,3 +663,21 @@ def similar_titles_above(spark: SparkSession, source: str, t: float = 0.8) -> Da
     features = F.concat(named("listed_in", "g:"), named("cast", "c:"))
     cur = current_titles(spark, source, ["listed_in", "cast"]).select("show_id", features.alias("features"))
     return similar_sets(cur, "show_id", "features", t).withColumnRenamed("other", "other_id")
+
+
+# --- family profile --------------------------------------------------------------------------------------
+
+# Genres that a family profile doesn't show, as the catalog spells them.
+BLOCKED_GENRES = ("Horror", "Horror Films", "Horror Series", "Crime", "Crime Films", "Crime Series")
+
+FAMILY_PROFILE_TITLES_SQL = f"""
+SELECT show_id, type, title FROM {CURRENT_TITLES}
+WHERE NOT coalesce(list_has_any({split_list_sql('listed_in')}, {list(BLOCKED_GENRES)}), false)
+"""
+
+
+def family_profile_titles(spark: SparkSession, source: str, blocked=BLOCKED_GENRES) -> DataFrame:
+    """Current titles with none of the ``blocked`` genres. One such genre hides the whole title; titles without any
+    genre stay."""
+    cur = split_multivalue(current_titles(spark, source, ["type", "title", "listed_in"]), ["listed_in"])
+    return filter_excludes(cur, "listed_in", *blocked).select("show_id", "type", "title")

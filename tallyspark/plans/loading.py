@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import collapse_singletons, integer_or_null, trim_ws, unquote
+from tallyspark.functions.medals import MEDALS
+from tallyspark.functions.text import collapse_singletons, decimal_or_null, digits_to_int, integer_or_null, trim_ws, unquote
+from tallyspark.operators.reshape import strip_chars
 from tallyspark.operators.versions import latest_per_key
 from tallyspark.plans.athletes import GOLD_MEDALS_PER_ATHLETE_AGE_SQL, gold_medals_per_athlete_age
 from tallyspark.plans.catalog import current_titles, normalize
-from tallyspark.plans.sqlparts import CURRENT_TITLES, decimal_sql, split_list_sql
+from tallyspark.plans.sqlparts import CURRENT_TITLES, decimal_sql, digits_int_sql, split_list_sql
 from tallyspark.session import work_path
 from tallyspark.sources.catalog_docs import (
     DOCUMENT_SCHEMA,
     document_fragment,
+    documents_in_files,
     invalid_documents,
     parse_documents,
+    parse_files,
     typed_documents,
+    unreadable_files,
 )
 from tallyspark.sources.entry_files import (
+    ENTRY_FIELDS,
     csv_fields,
     line_text,
     parse_entry_lines,
@@ -28,7 +34,7 @@ from tallyspark.sources.entry_files import (
 )
 from tallyspark.sources.keyed_table import merge_into, read_snapshot
 from tallyspark.sources.keyed_text import read_keyed_text, write_keyed_text
-from tallyspark.sources.tables import ENTRY_FILES_TABLE, TITLE_DOCS_TABLE, TITLES_TABLE, read_table
+from tallyspark.sources.tables import ENTRY_FILES_TABLE, ENTRY_TABLE, TITLE_DOCS_TABLE, TITLES_TABLE, read_table
 
 # --- landed entry files ----------------------------------------------------------------------------------
 
@@ -132,6 +138,19 @@ def load_catalog_documents(spark: SparkSession, source: str, output: str | None
     return result
 
 
+def load_catalog_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load JSON files that hold one catalog document or an array of them.
+
+    The typed documents, with their file and their position in it, go to ``<output>/documents`` and the names of files
+    that cannot be read to ``<output>/unreadable``, both replacing earlier output. One bad file doesn't stop the load.
+    Returns the stored documents.
+    """
+    parsed = parse_files(spark, path)
+    documents_in_files(parsed).write.mode("overwrite").parquet(f"{output}/documents")
+    unreadable_files(parsed).write.mode("overwrite").parquet(f"{output}/unreadable")
+    return spark.read.parquet(f"{output}/documents")
+
+
 EXPORT_CATALOG_DOCUMENTS_SQL = f"""
 WITH c AS (SELECT show_id, {split_list_sql('director')} AS director, {split_list_sql('"cast"')} AS "cast",
                   {split_list_sql('country')} AS country, {split_list_sql('listed_in')} AS listed_in FROM {CURRENT_TITLES})
@@ -250,6 +269,58 @@ def catalog_document_reconciliation(spark: SparkSession, source: str) -> DataFra
     return joined.select("show_id", status.alias("status"), F.coalesce(F.col("documents"), F.lit(0)).cast("bigint").alias("documents"))
 
 
+# --- landed entries and the entry table ------------------------------------------------------------------
+
+TEXT_FIELDS = [name for name, kind in ENTRY_FIELDS if kind == "string" and name not in ("name", "medal")]
+
+_CLEAN_TEXT_SQL = ", ".join(f"replace({c}, '\"', '') AS {c}" for c in TEXT_FIELDS)
+_CLEAN_SQL = f"""
+SELECT athlete_id, name, {digits_int_sql("CAST(age AS VARCHAR)")} AS age, {decimal_sql("CAST(height AS VARCHAR)")} AS height,
+       {decimal_sql("CAST(weight AS VARCHAR)")} AS weight, year, {_CLEAN_TEXT_SQL},
+       CASE WHEN replace(medal, '"', '') IN ('Gold', 'Silver', 'Bronze') THEN replace(medal, '"', '') END AS medal
+"""
+MERGE_LANDED_ENTRIES_SQL = f"""
+SELECT DISTINCT {", ".join(name for name, _ in ENTRY_FIELDS)}
+FROM ({_CLEAN_SQL} FROM athlete_events UNION ALL {_CLEAN_SQL} FROM ({LOAD_ATHLETE_EVENT_FILES_SQL}))
+"""
+
+
+def clean_entries(entries: DataFrame) -> DataFrame:
+    """Entries of any source in one typed form: the 15 fields of an entry line, without what its encoding left behind.
+
+    Text loses its double quotes, but names stay as they are. Numbers that are missing or no numbers are null, and so is
+    any medal but the three.
+    """
+    plain = strip_chars(entries, [*TEXT_FIELDS, "medal"])
+    number = lambda c, parse: parse(F.col(c).cast("string"))
+    return plain.select(
+        *(
+            (
+                F.when(F.col("medal").isin(*MEDALS), F.col("medal")) if name == "medal"
+                else number(name, digits_to_int) if name == "age"
+                else number(name, decimal_or_null) if kind == "double" and dict(plain.dtypes)[name] == "string"
+                else F.col(name).cast(kind)
+            ).alias(name)
+            for name, kind in ENTRY_FIELDS
+        )
+    )
+
+
+def merge_landed_entries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """One clean entry table from the entry table and the landed files, each distinct entry once.
+
+    With ``output`` the merged table goes to ``<output>/entries`` and the invalid lines, with file, line number and
+    reason, to ``<output>/quarantine``, both replacing earlier output. Merging the same files again adds nothing.
+    """
+    parsed = parse_entry_lines(entry_lines(spark, source))
+    merged = clean_entries(read_table(spark, source, ENTRY_TABLE)).unionByName(clean_entries(typed_entries(parsed))).distinct()
+    if output:
+        merged.write.mode("overwrite").parquet(f"{output}/entries")
+        quarantined_lines(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
+        return spark.read.parquet(f"{output}/entries")
+    return merged
+
+
 # --- load report -----------------------------------------------------------------------------------------
 
 ENTRY_LOAD_REPORT_SQL = f"""
@@ -321,7 +392,7 @@ def athlete_identity_resolution(spark: SparkSession, source: str, tolerance: int
     shared_committee).
     """
     landed = typed_entries(parse_entry_lines(entry_lines(spark, source)))
-    table = read_table(spark, source, "athlete_events")
+    table = read_table(spark, source, ENTRY_TABLE)
     left = athlete_profiles(landed).select(
         F.col("id").alias("file_athlete_id"), "name_key", "sex", "name", F.explode("birth_years").alias("by"), F.col("committees").alias("c_file")
     )

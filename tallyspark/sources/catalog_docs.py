@@ -70,14 +70,43 @@ def document_fragment(arr: Column) -> Column:
     return F.parse_json(text)
 
 
+def parse_files(spark, path: str) -> DataFrame:
+    """(file_name, documents) for JSON files that hold one document or an array of them, pretty-printed or not.
+
+    ``documents`` is an array of variants. It is null for a file that cannot be read: one that isn't valid JSON or holds
+    anything else. Each file is read by one task, so it should fit into memory; use JSON Lines for larger exports.
+    """
+    content = F.try_parse_json("value")
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), content.alias("_v"))
+    kind = F.schema_of_variant("_v")
+    documents = F.when(kind.startswith("OBJECT"), F.array("_v")).when(kind.startswith("ARRAY"), F.try_variant_get("_v", "$", "array<variant>"))
+    return files.select("file_name", documents.alias("documents"))
+
+
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The names of the files from ``parse_files`` that give no documents because they cannot be read."""
+    return parsed.filter(F.col("documents").isNull()).select("file_name")
+
+
+def documents_in_files(parsed: DataFrame) -> DataFrame:
+    """The typed documents of the files from ``parse_files``, with ``file_name`` and ``position`` (from 1) in the file.
+
+    Array elements that are not documents are left out and keep their position.
+    """
+    each = parsed.select("file_name", F.posexplode("documents").alias("_at", "_v"))
+    valid = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    placed = each.select("file_name", (F.col("_at") + 1).cast("bigint").alias("position"), "_v", valid.alias("valid"))
+    return typed_documents(placed, keep=("file_name", "position"))
+
+
 def read_catalog(spark, path: str, multi_line: bool = False) -> DataFrame:
     """Catalog documents from JSON files: JSON Lines by default (one document per line, split across
-    tasks), or one pretty-printed document per file with ``multi_line`` (each file read by one task).
+    tasks), or with ``multi_line`` files that each hold one document or an array of them.
 
-    Returns the typed documents with ``file_name``; invalid documents are left out (see
-    ``parse_documents`` and ``invalid_documents`` to keep them).
+    Returns the typed documents with ``file_name``; what is invalid is left out (see ``parse_documents`` and
+    ``invalid_documents``, or ``parse_files`` and ``unreadable_files``, to keep it).
     """
-    docs = spark.read.text(path, wholetext=multi_line).select(F.input_file_name().alias("file_name"), F.col("value").alias("doc"))
-    if not multi_line:
-        docs = docs.filter(F.trim(F.col("doc")) != "")
-    return typed_documents(parse_documents(docs), keep=("file_name",))
+    if multi_line:
+        return documents_in_files(parse_files(spark, path)).drop("position")
+    docs = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("doc"))
+    return typed_documents(parse_documents(docs.filter(F.trim(F.col("doc")) != "")), keep=("file_name",))

@@ -8,8 +8,8 @@ The table is the newest version of every bucket. Since merge n starts from versi
 folder, running it again (after a failure, or for a replayed micro-batch) gives the same result instead of applying the
 batch twice. A snapshot counts once its write has ended, so readers never see half of one.
 
-Versions that a merge supersedes are removed by the process that wrote them, except the ones right before the merge,
-which a reader may still be using. Those of earlier processes are left to the table's owner.
+Of every bucket the last three versions stay, for readers that still use them and for merges that run again. Older ones
+are removed by the process that wrote them; those of earlier processes are left to the table's owner.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from tallyspark.operators.versions import merge_latest
 
 BUCKETS = 16  # of a new table; a merge of few rows rewrites this part of it for each bucket touched
 
+KEPT_VERSIONS = 3
+
 _SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 _BUCKET = re.compile(r"^bucket=(\d+-of-(\d+))$")
 _written_here: set[str] = set()
@@ -100,11 +102,10 @@ def change_buckets(
         rows.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(f"{path}/snapshot={snapshot}")
     finally:
         batch.unpersist()
-    before = _newest(complete, snapshot)
-    for n, folders in complete.items():
-        for folder in folders:
-            if n < before.get(folder, 0) and folder.removeprefix("bucket=") in touched:
-                _remove_own(spark, f"{path}/snapshot={n}/{folder}")
+    for b in touched:
+        earlier = [n for n, folders in complete.items() if n < snapshot and f"bucket={b}" in folders]
+        for n in earlier[: 1 - KEPT_VERSIONS]:
+            _remove_own(spark, f"{path}/snapshot={n}/bucket={b}")
     _written_here.update(f"{path}/snapshot={snapshot}/bucket={b}" for b in touched)
     return snapshot
 

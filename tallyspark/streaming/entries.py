@@ -132,23 +132,46 @@ FROM athlete_events GROUP BY ALL
 """
 
 
-def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Entries and distinct athletes per UTC day of ``loaded_at``, as the rows arrive.
+def count_arrivals(
+    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> None:
+    """Publish entries and distinct athletes per UTC day in ``<output>/days`` while entries arrive.
+
+    A day is over once an entry of a later day has arrived. Its row is published then, and again whenever late entries
+    change it, however late they are. When the input ends (with ``available_now``), the day still open is published too.
 
-    Every micro-batch adds its counts per day and athlete in a folder of its own, which a replay of the batch
-    writes again. The result sums all of them, so rows that arrive late, however late, still count for their day.
+    Every micro-batch stores its counts per day and athlete in a folder of its own, from which only the days to publish
+    are read. A replayed batch writes the same folder and the same snapshot of the published days again.
     """
-    output = output or work_path(spark, "stream-daily-arrivals")
     rows = stream_table(spark, source, ENTRY_TABLE).select(utc_day(F.col("loaded_at")).alias("day"), "athlete_id")
+    counts = lambda: spark.read.schema("athlete_id bigint, n bigint, batch bigint, day date").parquet(f"{output}/counts")
+
+    def publish(days: list, batch_id: int, snapshot: int) -> None:
+        athletes = counts().filter((F.col("batch") <= batch_id) & F.col("day").isin(days)).groupBy("day", "athlete_id").agg(F.sum("n").alias("n"))
+        found = athletes.groupBy("day").agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
+        merge_into(spark, found.withColumn("_published", F.lit(snapshot)), f"{output}/days", "day", "_published", snapshot, buckets=1)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("day", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
+        per_athlete = batch.groupBy("day", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
+        per_athlete.repartition("day").write.partitionBy("day").mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
+        newest = lambda upto: counts().filter(F.col("batch") <= upto).agg(F.max("day")).first()[0]
+        open_before, open_now = newest(batch_id - 1), newest(batch_id)
+        arrived = {r.day for r in counts().filter(F.col("batch") == batch_id).select("day").distinct().collect()}  # a batch's calendar days
+        over = sorted(d for d in arrived | {open_before} if d and d < open_now)
+        if over:
+            publish(over, batch_id, 2 * batch_id)
 
-    run_to_end(start(rows, f"{output}/_checkpoint", foreach_batch=add))
-    counts = spark.read.schema("day date, athlete_id bigint, n bigint").parquet(f"{output}/counts")
-    per_athlete = counts.groupBy("day", "athlete_id").agg(F.sum("n").alias("n"))
-    return per_athlete.groupBy("day").agg(F.sum("n").alias("entries"), F.count(F.lit(1)).alias("athletes"))
+    run_to_end(start(rows, checkpoint, foreach_batch=add, available_now=available_now, processing_time=processing_time))
+    last = counts().agg(F.max("batch"), F.max("day")).first()
+    if last[1] is not None:
+        publish([last[1]], last[0], 2 * last[0] + 1)
+
+
+def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Entries and distinct athletes per UTC day of ``loaded_at``, published as the days end; see ``count_arrivals``."""
+    output = output or work_path(spark, "stream-daily-arrivals")
+    count_arrivals(spark, source, output, f"{output}/_checkpoint")
+    return read_snapshot(spark, f"{output}/days").drop("_published")
 
 
 # Check SQL for input that arrives in one micro-batch, where no row can be later than the watermark:

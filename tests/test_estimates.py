@@ -30,7 +30,8 @@ def test_distinct_cast_per_country_within_bounds(spark, source):
     sql = f"""
     WITH t AS (SELECT {split_list_sql('country')} AS co, {split_list_sql('"cast"')} AS ca FROM {CURRENT_TITLES}),
     p AS (SELECT unnest(co) AS country, ca FROM t)
-    SELECT country, count(DISTINCT a) FROM (SELECT country, unnest(ca) AS a FROM p) GROUP BY country
+    SELECT country, count(DISTINCT a)
+    FROM (SELECT country, unnest(CASE WHEN len(ca) > 0 THEN ca ELSE [NULL] END) AS a FROM p) GROUP BY country
     """
     _, exact = duckdb_rows(source, sql)
     exact = dict(exact)

@@ -9,6 +9,9 @@ from fixtures import write_tables
 from pyspark.errors import AnalysisException
 
 from tallyspark.plans import loading
+from pyspark.sql import functions as F
+
+from tallyspark.plans.loading import load_catalog_files, merge_landed_entries
 from tallyspark.sources.catalog_docs import read_catalog
 from tallyspark.sources.entry_files import parse_entry_lines, quarantined_lines, read_participations, typed_entries
 from tallyspark.sources.keyed_table import merge_into, read_snapshot, snapshots
@@ -161,9 +164,41 @@ def test_a_small_merge_leaves_other_buckets_alone(spark, scratch):
     assert len(second) == 1 and first < files()
     rows = {r.k: r.v for r in read_snapshot(spark, path).collect()}
     assert rows == {k: "new" if k == 7 else "old" for k in range(200)}
-    # The version before the last merge stays for its readers; the one before that goes.
-    before_last = read_snapshot(spark, path)
-    merge_into(spark, spark.createDataFrame([(7, 2, "newer")], schema), path, "k", "t")
-    assert before_last.filter("k = 7").first().v == "new"
+    # The last versions stay for their readers; older ones go.
+    still_read = read_snapshot(spark, path)
+    for n in (2, 3):
+        merge_into(spark, spark.createDataFrame([(7, n, f"new {n}")], schema), path, "k", "t")
+    assert still_read.filter("k = 7").first().v == "new"
     assert len(files() & first) == 7 and second < files()
-    assert {r.v for r in read_snapshot(spark, path, before=2).filter("k = 7").collect()} == {"new"}
+    assert {r.v for r in read_snapshot(spark, path, before=3).filter("k = 7").collect()} == {"new 2"}
+
+
+def test_json_files_with_one_document_or_many(spark, scratch):
+    folder, out = os.path.join(scratch, "exports"), os.path.join(scratch, "out")
+    os.makedirs(folder)
+    files = {
+        "many.json": '[\n {"show_id": "s1", "cast": ["A", "B"]},\n 7,\n {"show_id": "s1", "cast": "[A]", "title": "Again"}\n]\n',
+        "one.json": '{\n  "show_id": "s2",\n  "cast": ""\n}\n',
+        "none.json": "[]",
+        "cut.json": '[{"show_id": "s3"}, {"show_id":',
+        "text.json": '"not a document"',
+        "empty.json": "",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = load_catalog_files(spark, folder, out).collect()
+    seen = sorted((os.path.basename(r.file_name), r.position, r.show_id, r.cast, r.title) for r in rows)
+    assert seen == [("many.json", 1, "s1", ["A", "B"], None), ("many.json", 3, "s1", ["[A]"], "Again"), ("one.json", 1, "s2", [], None)]
+    unreadable = {os.path.basename(r.file_name) for r in spark.read.parquet(f"{out}/unreadable").collect()}
+    assert unreadable - {"empty.json"} == {"cut.json", "text.json"}
+    assert read_catalog(spark, folder, multi_line=True).count() == 3
+
+
+def test_merging_landed_entries_again_adds_nothing(spark, sf0001, scratch):
+    first = merge_landed_entries(spark, sf0001, os.path.join(scratch, "first"))
+    again = os.path.join(scratch, "again")
+    first.withColumn("loaded_at", F.lit(None).cast("timestamp")).write.parquet(f"{again}/athlete_events.parquet")
+    spark.read.parquet(f"{sf0001}/entry_files.parquet").write.parquet(f"{again}/entry_files.parquet")
+    assert merge_landed_entries(spark, again).count() == first.count() == first.distinct().count()
+    assert spark.read.parquet(os.path.join(scratch, "first", "quarantine")).columns == ["file_name", "line_no", "reason", "line"]

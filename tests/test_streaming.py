@@ -169,3 +169,25 @@ def test_genre_counts_survive_reverse_order_replays_and_stops(spark, odd, landin
     _land(titles.limit(50), landing, "titles")  # delivered again
     stream_catalog.count_genres(spark, landing, out, ck)
     assert_same_rows(read_snapshot(spark, f"{out}/genres").filter("count > 0"), odd, stream_catalog.STREAM_TITLES_PER_GENRE_SQL)
+
+
+def test_a_day_is_published_when_it_ends_and_again_when_late_entries_change_it(spark, landing, scratch):
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def arrive(*rows):
+        at = [(athlete, f"2024-05-0{day} 12:00:00") for athlete, day in rows]
+        _land(spark.createDataFrame(at, "athlete_id long, at string").selectExpr("athlete_id", "timestamp(at) AS loaded_at"), landing, "athlete_events")
+        stream_entries.count_arrivals(spark, landing, out, ck)
+
+    def published(before=None):
+        return sorted((r.day.day, r.entries, r.athletes) for r in read_snapshot(spark, f"{out}/days", before).collect())
+
+    arrive((1, 1), (1, 1), (2, 2), (3, 3))
+    assert published(before=1) == [(1, 2, 1), (2, 1, 1)]  # while the input was being read
+    assert published() == [(1, 2, 1), (2, 1, 1), (3, 1, 1)]  # and after its end
+    arrive((4, 1), (3, 3), (5, 4))
+    assert published(before=3) == [(1, 3, 2), (2, 1, 1), (3, 2, 1)]
+    assert published() == [(1, 3, 2), (2, 1, 1), (3, 2, 1), (4, 1, 1)]
+    _forget_commit(ck, 1)
+    stream_entries.count_arrivals(spark, landing, out, ck)
+    assert published() == [(1, 3, 2), (2, 1, 1), (3, 2, 1), (4, 1, 1)]
