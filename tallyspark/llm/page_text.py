@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -63,14 +64,13 @@ CLOSED_BY = {
 }
 PARAGRAPH = ({"p"}, {"button", "table", "td", "th", "li", "div", "article", "section"})
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|xmp|noembed|noframes)\b.*?(?:</\1\s*[^>]*>|\Z)"
-    r"|<[!?][^>]*>?"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)>"""
-    r"|([^<]+|<)",
-    re.DOTALL | re.IGNORECASE,
-)
+MAX_DEPTH = 512  # as in browsers, what is nested deeper belongs to the element at this depth
+MAX_QUOTED = 2000  # characters of a start tag in which a quoted ">" doesn't end it
+
+# Elements whose content is no markup and no text of the page.
+RAW = {tag: re.compile(rf"</{tag}(?![^\s/>])", re.IGNORECASE) for tag in ("script", "style", "xmp", "noembed", "noframes")}
+_TAG_NAME = re.compile(r"<(/?)([a-z][^\s/>]*)", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+""")
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HOST = re.compile(r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", re.IGNORECASE)
 
@@ -99,6 +99,37 @@ def _marks(attributes: str) -> tuple[str, bool, bool]:
     return " ".join(value for name, value in found if name != "role"), maybe, sure
 
 
+def tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """(text, whether it is an end tag, tag, attributes) of a page in order; either the text or the tag is empty.
+
+    No place is looked at more than a few times, however broken the page is. A "<" that begins no tag is text.
+    """
+    at, size, last = 0, len(page), page.rfind(">")
+    after = lambda found, length: size if found < 0 else found + length
+    while at < size:
+        if page[at] != "<":
+            stop = after(page.find("<", at), 0)
+            yield page[at:stop], False, "", ""
+            at = stop
+        elif page.startswith("<!--", at):
+            at = after(page.find("-->", at + 4), 3)
+        elif page.startswith(("<!", "<?"), at):
+            at = after(page.find(">", at), 1)
+        elif at > last or not (name := _TAG_NAME.match(page, at)):
+            yield "<", False, "", ""
+            at += 1
+        else:
+            stop = _ATTRIBUTES.match(page, name.end(), name.end() + MAX_QUOTED).end()
+            if page[stop : stop + 1] != ">":
+                stop = page.find(">", name.end())
+            at, tag = stop + 1, name[2].lower()
+            if tag in RAW and not name[1]:
+                closing = RAW[tag].search(page, at)
+                at = after(page.find(">", closing.end()), 1) if closing else size
+            else:
+                yield "", bool(name[1]), tag, page[name.end() : stop]
+
+
 def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int, int]]]:
     """(blocks, layouts) of a page outside its furniture.
 
@@ -110,46 +141,45 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int,
     """
     blocks, layouts, text = [], [], []
     doubtful = []  # [characters, whether they are enough to stay] of each such element
-    # Open elements: tag, branch, hidden, inside an article, children, places in doubtful.
-    stack = [("", 0, False, False, [], ())]
+    # Open elements: tag, branches from the outermost on, hidden, inside an article, children, places in doubtful.
+    stack = [("", (), False, False, [], ())]
+    depths = defaultdict(list)  # of the open elements by tag
+    skipped = Counter()  # open elements beyond the greatest depth by tag
 
     def flush() -> None:
         said = " ".join(html.unescape("".join(text)).split()) if text else ""
         text.clear()
         if said:
-            branches = list(dict.fromkeys(e[1] for e in stack if e[1]))
-            blocks.append((said, branches, stack[-1][3], stack[-1][5]))
+            blocks.append((said, list(stack[-1][1]), stack[-1][3], stack[-1][5]))
             for i in stack[-1][5]:
                 doubtful[i][0] += len(said)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            tag, branch, hidden, _, children, within = stack[-1]
+            tag, branches, hidden, _, children, within = stack[-1]
             if tag in BLOCKS:
                 flush()
-            if branch and children and not hidden:
-                layouts.append((branch, _hash(*children), within))
+            if branches and children and not hidden:
+                layouts.append((branches[-1], _hash(*children), within))
             stack.pop()
+            depths[tag].pop()
 
     def innermost(tags, within=()) -> int | None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in tags:
-                return depth
-            if stack[depth][0] in within:
-                return None
-        return None
-
-    for raw, end, tag, attributes, said in _TOKEN.findall(page):
+        deepest = lambda names: max((depths[t][-1] for t in names if depths[t]), default=0)
+        found = deepest(tags)
+        return found if found > deepest(within) else None
+
+    for said, end, tag, attributes in tokens(page):
         if said:
             if not stack[-1][2]:
                 text.append(said)
             continue
-        if not tag:
-            continue
-        tag = tag.lower()
         if tag == "br":
             text.append(" ")
             continue
+        if end and skipped[tag]:
+            skipped[tag] -= 1
+            continue
         if end:
             depth = innermost({tag})
             if depth is not None:
@@ -160,10 +190,13 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int,
             depth = innermost(*CLOSED_BY.get(tag, PARAGRAPH))
             if depth is not None:
                 close(depth)
-        _, parent, hidden, in_article, children, within = stack[-1]
+        _, branches, hidden, in_article, children, within = stack[-1]
         children.append(tag)
         if tag in VOID:
             continue
+        if len(stack) > MAX_DEPTH:
+            skipped[tag] += not attributes.endswith("/") or tag in BLOCKS
+            continue
         names, maybe, sure = _marks(attributes) if "=" in attributes else ("", False, False)
         article = tag in ("article", "main")
         if article and not maybe:
@@ -174,9 +207,11 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[tuple[int,
         if not furniture and (maybe or tag == "form"):
             within = (*within, len(doubtful))
             doubtful.append([0, not (maybe and sure)])
-        branch = _hash(parent, tag, names) if tag in BLOCKS and tag not in ("html", "body") else parent
+        if tag in BLOCKS and tag not in ("html", "body"):
+            branches = (*branches, _hash(branches[-1] if branches else 0, tag, names))
         if not attributes.endswith("/") or tag in BLOCKS:
-            stack.append((tag, branch, hidden or furniture, in_article or article, [], within))
+            depths[tag].append(len(stack))
+            stack.append((tag, branches, hidden or furniture, in_article or article, [], within))
     close(1)
     flush()
     total = sum(len(said) for said, *_ in blocks)
