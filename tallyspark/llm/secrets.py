@@ -15,6 +15,7 @@ from tallyspark.llm.expressions import once
 from tallyspark.session import work_path
 
 RULE_VERSION = 1
+BLOCK = 128  # matches gathered at a time
 
 # Kinds in the order in which findings at one start are listed: pattern, group whose length counts, least length.
 RULES = {
@@ -49,7 +50,14 @@ def _spans(text: Column, rank: int, kind: str) -> Column:
         found = F.when(part["counted"] >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+    def block_step(state: Column, block: Column) -> Column:
+        inside = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("found")), step)
+        return once(inside, lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], F.array(x["found"])).alias("found")))
+
+    # Each step copies the array that it adds to, so findings are gathered in blocks.
+    blocks = once(parts, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, BLOCK)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,rank:int,kind:string,end:int>>>").alias("found"))
+    return F.aggregate(blocks, start, block_step, lambda s: F.flatten(s["found"]))
 
 
 def secret_spans(text: Column) -> Column:
