@@ -6,8 +6,12 @@
     python -m tallyspark stream load_entry_files --source /data/landing --output /data/entries \
         --checkpoint /shared/checkpoints/load_entry_files --every "1 minute"
 
-``--output`` writes the result as Parquet (replacing earlier output); without it the first ``--show``
-rows are printed. Spark settings come from the usual places (spark-submit, spark-defaults.conf);
+    python -m tallyspark run gold_medals_per_athlete --source /data/games --output /data/results/gold \
+        --format text --keys athlete_id,name,sex
+
+``--output`` writes the result to a folder, or to a table if it has no slash. Parquet, CSV and JSON replace earlier
+output. Keyed text (a key, a tab, then the other columns) fails if the folder exists, so no stored stage is lost. Without
+``--output`` the first ``--show`` rows are printed. Spark settings come from the usual places (spark-submit, spark-defaults.conf);
 iterative and streaming jobs need ``spark.checkpoint.dir`` on shared storage.
 """
 
@@ -17,30 +21,35 @@ import argparse
 import sys
 
 
-def _load_entry_files(spark, source, output, checkpoint, every):
-    from tallyspark.streaming.entries import load_entry_files
-
-    load_entry_files(spark, source, output, checkpoint, available_now=False, processing_time=every)
-
-
-def _load_documents(spark, source, output, checkpoint, every):
-    from tallyspark.streaming.catalog import load_documents
-
-    load_documents(spark, source, output, checkpoint, available_now=False, processing_time=every)
-
-
-def _apply_title_versions(spark, source, output, checkpoint, every):
-    from tallyspark.streaming.catalog import apply_title_versions
-
-    apply_title_versions(spark, source, f"{output}/table", checkpoint, available_now=False, processing_time=every)
-
-
-# Streaming jobs that run until stopped: (spark, source, output, checkpoint, trigger interval).
-STREAMS = {
-    "load_entry_files": _load_entry_files,
-    "load_documents": _load_documents,
-    "apply_title_versions": _apply_title_versions,
-}
+def _streams() -> dict:
+    """Streaming jobs that run until stopped, as functions of (spark, source, output, checkpoint)."""
+    from tallyspark.streaming import catalog, entries
+
+    return {
+        "load_entry_files": entries.load_entry_files,
+        "load_documents": catalog.load_documents,
+        "apply_title_versions": lambda spark, source, output, *a, **b: catalog.apply_title_versions(spark, source, f"{output}/table", *a, **b),
+        "count_genres": catalog.count_genres,
+        "tally_committees": entries.tally_committees,
+        "tally_games": entries.tally_games,
+        "keep_distinct": entries.keep_distinct,
+        "count_arrivals": entries.count_arrivals,
+        "count_in_time": entries.count_in_time,
+    }
+
+
+def _write(result, args) -> None:
+    from tallyspark.sources import keyed_text, sinks
+
+    if args.format == "text":
+        keys = args.keys.split(",") if args.keys else result.columns[:1]
+        keyed_text.write_keyed_text(result, args.output, keys, [c for c in result.columns if c not in keys])
+    elif args.format == "csv":
+        sinks.export_csv(result, args.output)
+    elif args.format == "json":
+        sinks.write_json(result, args.output)
+    else:
+        sinks.replace_table(result, args.output)
 
 
 def main(argv=None) -> int:
@@ -50,10 +59,12 @@ def main(argv=None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder holding <table>.parquet datasets")
-    run.add_argument("--output", help="write the result here as Parquet")
+    run.add_argument("--output", help="write the result to this folder or table")
+    run.add_argument("--format", choices=["parquet", "csv", "json", "text"], default="parquet", help="format of the written result")
+    run.add_argument("--keys", help="columns of the key in keyed text, joined by commas (default: the first one)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     stream = sub.add_parser("stream", help="run a streaming job continuously")
-    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("job", choices=sorted(_streams()))
     stream.add_argument("--source", required=True, help="folder whose <table>.parquet datasets receive new files")
     stream.add_argument("--output", required=True, help="folder of the job's result tables")
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
@@ -64,7 +75,7 @@ def main(argv=None) -> int:
         from tallyspark.session import build_session
 
         spark = build_session(f"tallyspark-{args.job}")
-        STREAMS[args.job](spark, args.source, args.output, args.checkpoint, args.every)
+        _streams()[args.job](spark, args.source, args.output, args.checkpoint, available_now=False, processing_time=args.every)
         return 0
 
     from tallyspark.jobs import JOBS
@@ -83,7 +94,7 @@ def main(argv=None) -> int:
     spark = build_session(f"tallyspark-{args.job}")
     result = JOBS[args.job][0](spark, args.source)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        _write(result, args)
     else:
         result.show(args.show, truncate=False)
     return 0

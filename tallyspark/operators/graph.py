@@ -128,8 +128,10 @@ def hops_from(membership: DataFrame, member: str, group: str, source) -> DataFra
         frontier = reached.join(visited.select("m"), "m", "left_anti").withColumn("hops", F.lit(hop)).transform(cut_lineage)
         if frontier.isEmpty():
             break
-        visited = visited.unionByName(frontier).transform(cut_lineage)
-        expanded = expanded.unionByName(groups).transform(cut_lineage)
+        # Stored rounds are only listed here; what was visited before is not written again, but for long searches now and then.
+        visited, expanded = visited.unionByName(frontier), expanded.unionByName(groups)
+        if hop % 20 == 0:
+            visited, expanded = visited.transform(cut_lineage), expanded.transform(cut_lineage)
     return visited.select(F.col("m").alias(member), F.col("hops").cast("int").alias("hops"))
 
 
@@ -165,6 +167,8 @@ def pagerank(
         .transform(cut_lineage)
     )
     n = flagged.count()
+    if n == 0:
+        return flagged.select("node", F.lit(0.0).alias("score"))
     ranks = flagged.withColumn("score", F.lit(1.0 / n)).transform(cut_lineage)
     dangling = ranks.filter(~F.col("linked")).agg(F.sum("score")).first()[0] or 0.0
     for i in itertools.count(1):

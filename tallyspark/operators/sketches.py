@@ -1,9 +1,4 @@
-"""Bounded-memory summaries: frequent items (Misra-Gries), and wrappers over Spark's own sketches.
-
-Spark provides HyperLogLog++ (``approx_count_distinct``) and a quantile summary (``percentile_approx``)
-as built-in aggregates. Frequent items are not built in, so ``frequent_items`` keeps a Misra-Gries summary
-per partition (a pandas function over Arrow batches) and merges the summaries with one small aggregation.
-"""
+"""Bounded-memory summaries, as thin names over Spark's own sketches."""
 
 from __future__ import annotations
 
@@ -12,56 +7,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import cut_lineage
-
-
-def _misra_gries(column: str, counters: int):
-    """Per-partition summary: at most ``counters`` (item, count) pairs plus one row with the partition size.
-
-    Each Arrow batch is counted with ``value_counts`` and merged into the running summary; whenever the
-    summary exceeds ``counters`` entries, the (counters+1)-th largest count is subtracted from all and
-    non-positive entries are dropped. Every kept count undercounts by at most size/(counters+1).
-    """
-    import pandas as pd
-
-    def summarize(batches):
-        kept = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            seen += len(values)
-            kept = kept.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({"item": kept.index.astype(object), "count": kept.values.astype("int64")})
-        out["size"] = 0
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "size": [seen]})], ignore_index=True)
-
-    return summarize
-
 
 def frequent_items(df: DataFrame, column: str, epsilon: float) -> DataFrame:
-    """Items whose frequency may reach ``epsilon`` of all non-null values, with estimated counts.
+    """(item, count_estimate) for the items that may reach ``epsilon`` of all non-null values.
 
     Guarantees for M values in total: every item with at least 2*epsilon*M occurrences is returned, none
-    with fewer than epsilon*M, and each estimate is at most epsilon*M below the true count. The input is
-    read once; each partition keeps ceil(1/epsilon) counters, so the merged summary holds at most that many
-    rows per partition whatever the input size.
+    with fewer than epsilon*M, and each estimate is within epsilon*M of the true count. The input is read once, and
+    a summary tracks at most 16/epsilon items whatever the input size.
     """
-    counters = math.ceil(1.0 / epsilon)
-    values = df.select(F.col(column).cast("string").alias(column))
-    # The summaries are small (at most ``counters`` rows per partition); writing them once means the data
-    # is read once however often the summaries are used below.
-    summaries = values.mapInPandas(_misra_gries(column, counters), "item string, count bigint, size bigint").transform(cut_lineage)
-    total = summaries.agg(F.sum("size")).first()[0] or 0
-    estimates = (
-        summaries.filter(F.col("item").isNotNull())
-        .groupBy("item")
-        .agg(F.sum("count").alias("count_estimate"))
-        .filter(F.col("count_estimate") >= F.lit(epsilon * total))
-    )
-    return estimates
+    # The sketch errs by at most 3.5 / tracked (rounded down to three quarters of a power of two) of all values.
+    most, tracked = math.ceil(1 / epsilon), math.ceil(16 / epsilon)
+    found = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"), F.count(column).alias("total"))
+    items = found.select(F.explode("top").alias("i"), "total").select("i.item", F.col("i.count").alias("count_estimate"), "total")
+    return items.filter(F.col("count_estimate") >= 1.5 * epsilon * F.col("total")).drop("total")
 
 
 def approx_distinct(c: Column | str, rsd: float = 0.01) -> Column:

@@ -7,6 +7,7 @@ unique without a further tie-break.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +56,10 @@ def with_previous_version(df: DataFrame, key: str, order: str, partitions: int |
 
     cols = df.columns
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)  # read twice: for the limits of the ranges and for the rows
     # Materialised once, so that both uses below see the same partition of every row.
     ranged = df.repartitionByRange(n, key, order).select(*cols, F.spark_partition_id().alias("_pid")).transform(cut_lineage)
+    df.unpersist()
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
     in_slice = Window.partitionBy("_pid", key).orderBy(order)
     local = ranged.withColumn("_prev", F.lag(row).over(in_slice))

@@ -345,7 +345,7 @@ def genre_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .transform(cut_lineage)
     )
-    n_titles = counts.filter(F.col("a").isNull()).first()["n"]
+    n_titles = counts.filter(F.col("a").isNull()).agg(F.sum("n")).first()[0] or 0
     singles = counts.filter(F.col("a").isNotNull() & F.col("b").isNull())
     pairs = counts.filter(F.col("b").isNotNull()).select(F.col("a").alias("genre_a"), F.col("b").alias("genre_b"), F.col("n").alias("titles"))
     a = singles.select(F.col("a").alias("genre_a"), F.col("n").alias("n_a"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import decimal_or_null, digits_to_int, trim_ws, unquote
 from tallyspark.plans.sqlparts import AGE, SEX, decimal_sql, trim_ws_sql
+from tallyspark.session import cut_lineage
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
 
 # Columns of the entry table that must never be null.
@@ -229,6 +230,7 @@ def column_profile(df: DataFrame, required=()) -> DataFrame:
         F.count_if(v.isNotNull()).alias("distinct_values"),
     )
     if required:
+        report = report.transform(cut_lineage)  # one row per column, for the check and the result
         failing = report.filter(F.col("column").isin(*required) & (F.col("nulls") > 0)).select("column").collect()
         if failing:
             raise ValueError("required column holds nulls: " + ", ".join(sorted(r["column"] for r in failing)))

@@ -46,7 +46,7 @@ def approx_age_quantiles_per_sport(spark: SparkSession, source: str, accuracy: i
 
 
 def approx_top_actors(spark: SparkSession, source: str, epsilon: float = 0.001) -> DataFrame:
-    """Most credited cast members from one pass with a bounded summary (Misra-Gries).
+    """Most credited cast members from one pass with a bounded summary.
 
     With M credits in total: every actor with at least 2*epsilon*M credits appears, none with fewer than
     epsilon*M, and each count_estimate is within epsilon*M of the true count.

@@ -202,7 +202,7 @@ def read_keyed_result_files(spark: SparkSession, source: str, folder: str | None
     """
     folder = folder or work_path(spark, "keyed-gold-per-age")
     per_age = gold_medals_per_athlete_age(spark, source)
-    write_keyed_text(per_age.orderBy("athlete_id"), folder, [n for n, _ in KEYED_GOLD_KEY], [n for n, _ in KEYED_GOLD_VALUE])
+    write_keyed_text(per_age, folder, [n for n, _ in KEYED_GOLD_KEY], [n for n, _ in KEYED_GOLD_VALUE])
     return read_keyed_text(spark, folder, KEYED_GOLD_KEY, KEYED_GOLD_VALUE)
 
 

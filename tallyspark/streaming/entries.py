@@ -61,7 +61,9 @@ def stream_load_entry_files(spark: SparkSession, source: str, output: str | None
 # --- running medal tallies -------------------------------------------------------------------------------
 
 
-def _tally_stream(spark: SparkSession, source: str, keys, table: str, checkpoint: str, available_now: bool) -> None:
+def _tally_stream(
+    spark: SparkSession, source: str, keys, table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> None:
     """Running gold/silver/bronze/total per key, kept in the stream's state and upserted into a keyed
     snapshot table after each micro-batch (only the keys that changed in the batch are emitted)."""
     rows = stream_table(spark, source, ENTRY_TABLE).select(*keys, medal_of("medal").alias("m"))
@@ -72,7 +74,19 @@ def _tally_stream(spark: SparkSession, source: str, keys, table: str, checkpoint
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), table, list(keys), "_batch", snapshot=batch_id)
 
-    run_to_end(start(tallies, checkpoint, foreach_batch=upsert, output_mode="update", available_now=available_now))
+    run_to_end(
+        start(tallies, checkpoint, foreach_batch=upsert, output_mode="update", available_now=available_now, processing_time=processing_time)
+    )
+
+
+def tally_committees(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> None:
+    """Keep the medals of each committee up to date in the keyed table ``<output>/table``."""
+    _tally_stream(spark, source, ["noc"], f"{output}/table", checkpoint, available_now, processing_time)
+
+
+def tally_games(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> None:
+    """Keep the medals of each committee at each Games up to date in the keyed table ``<output>/table``."""
+    _tally_stream(spark, source, ["games", "noc"], f"{output}/table", checkpoint, available_now, processing_time)
 
 
 STREAM_MEDAL_TALLY_PER_COMMITTEE_SQL = f"""
@@ -91,14 +105,14 @@ FROM athlete_events GROUP BY games, noc
 def stream_medal_tally_per_committee(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Medal table per committee kept up to date while entries arrive; equals the batch tally at the end."""
     output = output or work_path(spark, "stream-tally-committee")
-    _tally_stream(spark, source, ["noc"], f"{output}/table", f"{output}/_checkpoint", True)
+    tally_committees(spark, source, output, f"{output}/_checkpoint")
     return read_snapshot(spark, f"{output}/table").drop("_batch")
 
 
 def stream_medal_tally_per_games(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Per-Games medal tables per committee kept up to date; late entries for old Games still count."""
     output = output or work_path(spark, "stream-tally-games")
-    _tally_stream(spark, source, ["games", "noc"], f"{output}/table", f"{output}/_checkpoint", True)
+    tally_games(spark, source, output, f"{output}/_checkpoint")
     return read_snapshot(spark, f"{output}/table").drop("_batch")
 
 
@@ -108,13 +122,18 @@ def stream_medal_tally_per_games(spark: SparkSession, source: str, output: str |
 STREAM_DISTINCT_ENTRIES_SQL = "SELECT DISTINCT * FROM athlete_events"
 
 
+def keep_distinct(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> None:
+    """Write each distinct entry row once to ``<output>/rows``: repeats are dropped against every row seen before, across
+    batches and restarts (the seen rows live in the stream's state store, new rows go to an exactly-once file sink)."""
+    rows = stream_table(spark, source, ENTRY_TABLE).dropDuplicates()
+    run_to_end(start(rows, checkpoint, sink_path=f"{output}/rows", available_now=available_now, processing_time=processing_time))
+
+
 def stream_distinct_entries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Each distinct entry row once: repeats are dropped against every row seen before, across batches and
-    restarts (the seen rows live in the stream's state store, new rows go to an exactly-once file sink)."""
+    """Each distinct entry row once, from the arriving stream; see ``keep_distinct``."""
     output = output or work_path(spark, "stream-distinct-entries")
-    rows = stream_table(spark, source, ENTRY_TABLE)
-    run_to_end(start(rows.dropDuplicates(), f"{output}/_checkpoint", sink_path=f"{output}/rows"))
-    return spark.read.schema(rows.schema).parquet(f"{output}/rows")
+    keep_distinct(spark, source, output, f"{output}/_checkpoint")
+    return spark.read.schema(read_table(spark, source, ENTRY_TABLE).schema).parquet(f"{output}/rows")
 
 
 # --- arrival windows -------------------------------------------------------------------------------------
@@ -179,17 +198,17 @@ def stream_daily_arrivals(spark: SparkSession, source: str, output: str | None =
 STREAM_LATE_ENTRIES_WATERMARKED_SQL = "SELECT games, CAST(count(*) AS BIGINT) AS entries FROM athlete_events GROUP BY games"
 
 
-def stream_late_entries_watermarked(
-    spark: SparkSession, source: str, output: str | None = None, lateness: str = "30 days"
-) -> DataFrame:
-    """Entries per Games counted over the stream, dropping rows that arrive more than ``lateness`` behind
-    the newest arrival time seen so far.
-
-    Counts are kept per (games, arrival day) so that the watermark can retire old days from the state;
-    the per-day counts are upserted after each batch and summed per Games on read. Returns
-    (games, entries).
-    """
-    output = output or work_path(spark, "stream-late-entries")
+def count_in_time(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    lateness: str = "30 days",
+) -> None:
+    """Count entries per Games and arrival day in the keyed table ``<output>/table``, dropping rows that arrive more than
+    ``lateness`` behind the newest arrival time seen so far. The watermark retires old days from the stream's state."""
     rows = stream_table(spark, source, ENTRY_TABLE).select("games", "loaded_at")
     per_day = (
         rows.withWatermark("loaded_at", lateness)
@@ -197,11 +216,20 @@ def stream_late_entries_watermarked(
         .agg(F.count(F.lit(1)).alias("entries"))
         .select("games", F.col("w.start").alias("day"), "entries")
     )
-    table = f"{output}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), table, ["games", "day"], "_batch", snapshot=batch_id)
+        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), f"{output}/table", ["games", "day"], "_batch", snapshot=batch_id)
 
-    run_to_end(start(per_day, f"{output}/_checkpoint", foreach_batch=upsert, output_mode="update"))
-    counts = read_snapshot(spark, table)
+    run_to_end(
+        start(per_day, checkpoint, foreach_batch=upsert, output_mode="update", available_now=available_now, processing_time=processing_time)
+    )
+
+
+def stream_late_entries_watermarked(
+    spark: SparkSession, source: str, output: str | None = None, lateness: str = "30 days"
+) -> DataFrame:
+    """(games, entries) over the stream without rows that arrive too late; see ``count_in_time``."""
+    output = output or work_path(spark, "stream-late-entries")
+    count_in_time(spark, source, output, f"{output}/_checkpoint", lateness=lateness)
+    counts = read_snapshot(spark, f"{output}/table")
     return counts.groupBy("games").agg(F.sum("entries").alias("entries"))
