@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.joins import join_spread
+
 
 def url_host(url: Column) -> Column:
     """The host of an absolute URL in lower case, without user, port and closing dot; null if it has none."""
@@ -49,17 +51,18 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     domains = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     hosts = rows.select("host").filter("host is not null").distinct()
     held = (
-        hosts.select(F.col("host").alias("_host"), F.explode(domains).alias("domain"))
+        hosts.select("host", F.explode(domains).alias("domain"))
         .join(list_intervals(entries), "domain")
-        .groupBy("_host")
+        .groupBy("host")
         .agg(F.collect_list(F.struct("list", "since", "until")).alias("_intervals"))
     )
     at = F.col("fetched_at")
     holds = lambda x: F.when(at.isNull(), x["until"].isNull()).otherwise((x["since"] <= at) & (x["until"].isNull() | (at < x["until"])))
     lists = F.array_sort(F.array_distinct(F.transform(F.filter("_intervals", holds), lambda x: x["list"])))
     return (
-        rows.join(held, F.col("host") == F.col("_host"), "left")
+        join_spread(rows, held, "host", "url", how="left")
         .withColumn("lists", F.coalesce(lists, F.array().cast("array<string>")))
         .withColumn("allowed", F.size("lists") == 0)
-        .drop("_host", "_intervals")
+        .drop("_intervals")
+        .select(*captures.drop("host", "lists", "allowed").columns, "host", "lists", "allowed")
     )
