@@ -26,6 +26,16 @@ def trim_ws(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITESPACE))
 
 
+def single_spaces(c: Column | str) -> Column:
+    """Text without white space at its ends and with one space for each inner run of it."""
+    return F.regexp_replace(trim_ws(c), "[ \\t\\n\\r\\f\\x0b]+", " ")
+
+
+def fold(c: Column | str) -> Column:
+    """Text for comparing without regard to case and white space."""
+    return F.lower(single_spaces(c))
+
+
 def unquote(c: Column | str) -> Column:
     """Remove one pair of surrounding double quotes, as left by a CSV export (``"F"`` becomes ``F``)."""
     c = _col(c)

@@ -5,7 +5,7 @@ Used by the command line (``python -m tallyspark``) and by the test suite.
 
 from __future__ import annotations
 
-from tallyspark.plans import athletes, careers, catalog, entries, estimates, history, loading, medals, models, networks, search
+from tallyspark.plans import athletes, careers, catalog, entries, estimates, history, loading, medals, models, networks, relational, search
 from tallyspark.streaming import catalog as stream_catalog
 from tallyspark.streaming import entries as stream_entries
 
@@ -106,4 +106,10 @@ JOBS = {
     "family_profile_titles": (catalog.family_profile_titles, catalog.FAMILY_PROFILE_TITLES_SQL),
     "athlete_debuts": (careers.athlete_debuts, careers.ATHLETE_DEBUTS_SQL),
     "medal_forecast": (careers.medal_forecast, careers.MEDAL_FORECAST_SQL),
+    "duplicate_title_candidates": (catalog.duplicate_title_candidates, catalog.DUPLICATE_TITLE_CANDIDATES_SQL),
+    "credited_name_misspellings": (catalog.credited_name_misspellings, None),
+    "athlete_register": (careers.athlete_register, careers.ATHLETE_REGISTER_SQL),
+    "athlete_return_rates": (careers.athlete_return_rates, careers.ATHLETE_RETURN_RATES_SQL),
+    "merge_archive_entries": (loading.merge_archive_entries, loading.MERGE_ARCHIVE_ENTRIES_SQL),
+    "catalog_relational_tables": (relational.catalog_relational_tables, None),
 }

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.medals import MEDALS, is_medal, medal_of
-from tallyspark.functions.text import digits_to_int
+from tallyspark.functions.text import decimal_or_null, digits_to_int, single_spaces
 from tallyspark.operators.aggregates import keep_first, keep_last
 from tallyspark.plans.entries import entries
-from tallyspark.plans.sqlparts import AGE, MEDAL
+from tallyspark.plans.sqlparts import AGE, MEDAL, decimal_sql, single_spaces_sql
+from tallyspark.sources.sinks import replace_table
 
 ATHLETE_DEBUTS_SQL = f"""
 WITH d AS (SELECT *, {MEDAL} AS m, {AGE} AS a FROM athlete_events
@@ -75,3 +76,78 @@ def medal_forecast(spark: SparkSession, source: str, first_year: int = FIRST_FOR
     weights = (1 - weight(F.col("n") - 1)) / (1 - memory)
     forecast = F.when(F.col("n") == 1, 0.0).otherwise(gathered / weights)
     return counts.join(numbered, ["season", "year"]).withColumn("forecast", forecast).filter(F.col("year") >= first_year).select("games", "noc", "forecast")
+
+
+ATHLETE_REGISTER_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM athlete_events),
+c AS (SELECT athlete_id, nullif({single_spaces_sql('name')}, '') AS name, nullif(replace(sex, '"', ''), '') AS sex,
+             year - {AGE} AS born, {decimal_sql('height')} AS height FROM d),
+m AS (SELECT athlete_id, column_name, v FROM (
+        SELECT athlete_id, 'name' AS column_name, name AS v FROM c UNION ALL SELECT athlete_id, 'sex', sex FROM c
+        UNION ALL SELECT athlete_id, 'born', CAST(born AS VARCHAR) FROM c UNION ALL SELECT athlete_id, 'height', CAST(height AS VARCHAR) FROM c)
+      WHERE v IS NOT NULL GROUP BY athlete_id, column_name, v
+      QUALIFY row_number() OVER (PARTITION BY athlete_id, column_name
+              ORDER BY count(*) DESC, CASE WHEN column_name IN ('born', 'height') THEN TRY_CAST(v AS DOUBLE) END, v) = 1)
+SELECT c.athlete_id, any_value(n.v) AS name, any_value(s.v) AS sex, CAST(any_value(b.v) AS INTEGER) AS birth_year, CAST(any_value(h.v) AS DOUBLE) AS height,
+       count(DISTINCT c.sex) > 1 AS sex_conflict, coalesce(max(born) - min(born) > 1, false) AS birth_conflict
+FROM c LEFT JOIN m n ON n.athlete_id = c.athlete_id AND n.column_name = 'name' LEFT JOIN m s ON s.athlete_id = c.athlete_id AND s.column_name = 'sex'
+       LEFT JOIN m b ON b.athlete_id = c.athlete_id AND b.column_name = 'born' LEFT JOIN m h ON h.athlete_id = c.athlete_id AND h.column_name = 'height'
+GROUP BY c.athlete_id
+"""
+
+
+def athlete_register(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """One master record per athlete: the most frequent name, sex, birth year and height of its distinct entries.
+
+    Each column is decided by itself, ties go to the smallest value and missing values don't count. Athletes whose entries
+    hold both sexes, or birth years more than one apart, are flagged. With ``output`` the register is written there,
+    replacing an earlier one.
+    """
+    text = lambda c: F.nullif(c, F.lit(""))
+    known = entries(spark, source).distinct().select(
+        "athlete_id",
+        text(single_spaces("name")).alias("name"),
+        text(F.translate("sex", '"', "")).alias("sex"),
+        (F.col("year") - digits_to_int("age")).alias("birth_year"),
+        decimal_or_null("height").alias("height"),
+    )
+    result = known.groupBy("athlete_id").agg(
+        *(F.mode(c, True).alias(c) for c in ("name", "sex", "birth_year", "height")),
+        F.coalesce(F.min("sex") != F.max("sex"), F.lit(False)).alias("sex_conflict"),
+        F.coalesce(F.max("birth_year") - F.min("birth_year") > 1, F.lit(False)).alias("birth_conflict"),
+    )
+    if output:
+        replace_table(result, output)
+    return result
+
+
+ATHLETE_RETURN_RATES_SQL = """
+WITH p AS (SELECT DISTINCT season, athlete_id, year FROM athlete_events),
+d AS (SELECT *, min(year) OVER (PARTITION BY season, athlete_id) AS debut FROM p),
+g AS (SELECT season, year, row_number() OVER (PARTITION BY season ORDER BY year) AS n FROM (SELECT DISTINCT season, year FROM p)),
+s AS (SELECT season, debut, count(DISTINCT athlete_id) AS debutants FROM d GROUP BY season, debut),
+c AS (SELECT season, debut, year, count(*) AS athletes FROM d GROUP BY season, debut, year)
+SELECT s.season, s.debut AS debut_year, g.year, CAST(g.n - f.n AS INTEGER) AS later, CAST(s.debutants AS BIGINT) AS debutants,
+       CAST(coalesce(c.athletes, 0) AS BIGINT) AS athletes, coalesce(c.athletes, 0) / CAST(s.debutants AS DOUBLE) AS share
+FROM s JOIN g f ON f.season = s.season AND f.year = s.debut JOIN g ON g.season = s.season AND g.year >= s.debut
+LEFT JOIN c ON c.season = s.season AND c.debut = s.debut AND c.year = g.year
+"""
+
+
+def athlete_return_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Of the athletes who first competed at a Games, how many competed at each later Games of that season.
+
+    The athletes are reduced to counts per debut and year; the rest, with zeros where nobody came back, is arranged within
+    one row per debut.
+    """
+    attended = entries(spark, source).select("season", "athlete_id", "year").distinct()
+    debut = F.min("year").over(Window.partitionBy("season", "athlete_id"))
+    counts = attended.withColumn("debut_year", debut).groupBy("season", "debut_year", "year").agg(F.count(F.lit(1)).alias("n"))
+    by_debut = counts.groupBy("season", "debut_year").agg(F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("seen"))
+    all_years = F.collect_list(F.map_keys("seen")).over(Window.partitionBy("season"))  # years that anyone competed in
+    later = F.filter(F.array_sort(F.array_distinct(F.flatten("all_years"))), lambda y: y >= F.col("debut_year"))
+    back = F.coalesce(F.col("seen")[F.col("year")], F.lit(0).cast("bigint"))
+    debutants = F.col("seen")[F.col("debut_year")]
+    return by_debut.withColumn("all_years", all_years).select("season", "debut_year", "seen", F.posexplode(later).alias("later", "year")).select(
+        "season", "debut_year", "year", "later", debutants.alias("debutants"), back.alias("athletes"), (back / debutants).alias("share")
+    )

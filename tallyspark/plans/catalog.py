@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import added_on, split_date, split_list, trim_ws, whole_word_match
+from tallyspark.functions.text import added_on, fold, split_date, split_list, trim_ws, whole_word_match
 from tallyspark.operators.aggregates import argmax_by, count_by
 from tallyspark.operators.filters import filter_excludes
 from tallyspark.operators.ranking import top_k
 from tallyspark.operators.reshape import split_multivalue
 from tallyspark.operators.similarity import similar_sets
 from tallyspark.operators.versions import latest_per_key, with_previous_version
-from tallyspark.plans.sqlparts import CURRENT_TITLES, added_on_sql, split_date_sql, split_list_sql, trim_ws_sql
+from tallyspark.plans.sqlparts import CURRENT_TITLES, added_on_sql, folded_sql, split_date_sql, split_list_sql, trim_ws_sql
 from tallyspark.session import cut_lineage, ensure_checkpoint_dir
 from tallyspark.sources.sinks import export_csv, replace_table
 from tallyspark.sources.tables import TITLES_TABLE, read_table
@@ -681,3 +681,38 @@ def family_profile_titles(spark: SparkSession, source: str, blocked=BLOCKED_GENR
     genre stay."""
     cur = split_multivalue(current_titles(spark, source, ["type", "title", "listed_in"]), ["listed_in"])
     return filter_excludes(cur, "listed_in", *blocked).select("show_id", "type", "title")
+
+
+# --- works and people listed twice -----------------------------------------------------------------------
+
+DUPLICATE_TITLE_CANDIDATES_SQL = f"""
+WITH c AS (SELECT show_id, {folded_sql('title')} AS name, {folded_sql('type')} AS type, release_year FROM {CURRENT_TITLES})
+SELECT name, type, release_year, list_sort(list(show_id)) AS show_ids FROM c GROUP BY name, type, release_year HAVING count(*) > 1
+"""
+
+
+def duplicate_title_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of current titles that agree in name, type and release year, case and white space aside: probably one work
+    under several ids."""
+    cur = current_titles(spark, source, ["title", "type", "release_year"])
+    folded = cur.select("show_id", fold("title").alias("name"), fold("type").alias("type"), "release_year")
+    groups = folded.groupBy("name", "type", "release_year").agg(F.array_sort(F.collect_set("show_id")).alias("show_ids"))
+    return groups.filter(F.size("show_ids") > 1)
+
+
+def credited_name_misspellings(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of credited names that differ by one character at most, case aside, with the current titles of each.
+
+    If one name turns into another by inserting, deleting or replacing one character, then the two are equal after one
+    character is taken out of one or both. Names meet under each form that they have then, so no name is compared with
+    all others.
+    """
+    cur = current_titles(spark, source, ["director", "cast"])
+    people = F.array_union(*(F.coalesce(split_list(c), F.array().cast("array<string>")) for c in ("director", "cast")))
+    names = count_by(cur.select(F.explode(people).alias("name")), ["name"], "titles").withColumn("folded", F.lower("name")).transform(cut_lineage)
+    text = F.col("folded")
+    without = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    keyed = names.select("*", F.explode(F.array_distinct(F.concat(F.array(text), without))).alias("form"))
+    side = lambda x: keyed.select("form", *(F.col(c).alias(f"{c}_{x}") for c in ("name", "titles", "folded")))
+    pairs = side("a").join(side("b"), "form").filter((F.col("name_a") < F.col("name_b")) & (F.levenshtein("folded_a", "folded_b") <= 1))
+    return pairs.select("name_a", "name_b", "titles_a", "titles_b").distinct()

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.medals import MEDALS
+from tallyspark.functions.medals import MEDALS, medal_of
 from tallyspark.functions.text import collapse_singletons, decimal_or_null, digits_to_int, integer_or_null, trim_ws, unquote
 from tallyspark.operators.reshape import strip_chars
 from tallyspark.operators.versions import latest_per_key
 from tallyspark.plans.athletes import GOLD_MEDALS_PER_ATHLETE_AGE_SQL, gold_medals_per_athlete_age
 from tallyspark.plans.catalog import current_titles, normalize
-from tallyspark.plans.sqlparts import CURRENT_TITLES, decimal_sql, digits_int_sql, split_list_sql
+from tallyspark.plans.sqlparts import CURRENT_TITLES, MEDAL, decimal_sql, digits_int_sql, split_list_sql
 from tallyspark.session import work_path
 from tallyspark.sources.catalog_docs import (
     DOCUMENT_SCHEMA,
@@ -34,7 +34,7 @@ from tallyspark.sources.entry_files import (
 )
 from tallyspark.sources.keyed_table import merge_into, read_snapshot
 from tallyspark.sources.keyed_text import read_keyed_text, write_keyed_text
-from tallyspark.sources.tables import ENTRY_FILES_TABLE, ENTRY_TABLE, TITLE_DOCS_TABLE, TITLES_TABLE, read_table
+from tallyspark.sources.tables import ARCHIVE_FILES_TABLE, ENTRY_FILES_TABLE, ENTRY_TABLE, TITLE_DOCS_TABLE, TITLES_TABLE, read_table
 
 # --- landed entry files ----------------------------------------------------------------------------------
 
@@ -321,6 +321,63 @@ def merge_landed_entries(spark: SparkSession, source: str, output: str | None =
     return merged
 
 
+# --- entries of an older archive -------------------------------------------------------------------------
+
+_NAME_WORDS_SQL = "list_sort(list_filter(regexp_split_to_array(lower(name), '[ \\t\\n\\r\\f\\v,]+'), lambda w: w <> ''))"
+MERGE_ARCHIVE_ENTRIES_SQL = f"""
+WITH a AS (SELECT athlete_id AS archive_id, games, event, noc, {_NAME_WORDS_SQL} AS words, medal
+           FROM ({LOAD_ATHLETE_EVENT_FILES_SQL.replace("entry_files", "archive_entry_files")})),
+t AS (SELECT athlete_id, games, event, noc, {_NAME_WORDS_SQL} AS words, medal FROM athlete_events),
+l AS (SELECT archive_id, athlete_id FROM a JOIN t USING (games, event, noc, words) GROUP BY archive_id, athlete_id
+      QUALIFY row_number() OVER (PARTITION BY archive_id ORDER BY count(DISTINCT (games, event, noc)) DESC, athlete_id) = 1),
+u AS (SELECT athlete_id, games, event, medal, true AS in_table FROM t
+      UNION ALL SELECT coalesce(l.athlete_id, archive_id), games, event, medal, false FROM a LEFT JOIN l USING (archive_id))
+SELECT athlete_id, games, event, list_sort(coalesce(list(DISTINCT {MEDAL}) FILTER (WHERE {MEDAL} IN {MEDALS}), [])) AS medals,
+       bool_or(in_table) AS in_table, bool_or(NOT in_table) AS in_archive
+FROM u GROUP BY athlete_id, games, event
+"""
+
+
+def link_archive_athletes(archive: DataFrame, table: DataFrame) -> DataFrame:
+    """(archive_id, athlete_id) for the archive athletes that the entry table knows under another id.
+
+    Two athletes meet at an event if both entered it for the same committee under names of the same words, in any order.
+    An archive athlete is the table athlete whom it meets at most events, ties to the smallest id.
+    """
+    words = F.array_sort(F.filter(F.split(F.lower("name"), "[ \\t\\n\\r\\f\\x0b,]+"), lambda w: w != ""))
+    entered = lambda df, key: df.select(F.col("athlete_id").alias(key), "games", "event", "noc", words.alias("words")).distinct()
+    where = ["games", "event", "noc"]
+    met = entered(archive, "archive_id").join(entered(table, "athlete_id"), [*where, "words"]).select("archive_id", "athlete_id", *where).distinct()
+    times = met.groupBy("archive_id", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
+    return times.groupBy("archive_id").agg(F.min_by("athlete_id", F.struct(-F.col("n"), "athlete_id")).alias("athlete_id"))
+
+
+def merge_archive_entries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The entry table and the archive's files as one list of athletes' events, each career whole and held once.
+
+    Archive athletes whom the table lists under another id take that id, the others keep theirs. With ``output`` the
+    merged table goes to ``<output>/entries``, the ids to ``<output>/links`` and the invalid lines, with file, line number
+    and reason, to ``<output>/quarantine``, all replacing earlier output.
+    """
+    parsed = parse_entry_lines(read_table(spark, source, ARCHIVE_FILES_TABLE))
+    archive, table = typed_entries(parsed), read_table(spark, source, ENTRY_TABLE)
+    links = link_archive_athletes(archive, table)
+    known = archive.withColumnRenamed("athlete_id", "archive_id").join(links, "archive_id", "left")
+    columns = lambda df, athlete, in_table: df.select(athlete.alias("athlete_id"), "games", "event", medal_of("medal").alias("medal"), F.lit(in_table).alias("in_table"))
+    both = columns(table, F.col("athlete_id"), True).unionByName(columns(known, F.coalesce("athlete_id", "archive_id"), False))
+    merged = both.groupBy("athlete_id", "games", "event").agg(
+        F.array_sort(F.collect_set(F.when(F.col("medal").isin(*MEDALS), F.col("medal")))).alias("medals"),
+        F.max("in_table").alias("in_table"),
+        (~F.min("in_table")).alias("in_archive"),
+    )
+    if output:
+        merged.write.mode("overwrite").parquet(f"{output}/entries")
+        links.write.mode("overwrite").parquet(f"{output}/links")
+        quarantined_lines(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
+        return spark.read.parquet(f"{output}/entries")
+    return merged
+
+
 # --- load report -----------------------------------------------------------------------------------------
 
 ENTRY_LOAD_REPORT_SQL = f"""

@@ -27,6 +27,15 @@ def trim_ws_sql(x: str) -> str:
     return f"trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
+def single_spaces_sql(x: str) -> str:
+    return f"regexp_replace({trim_ws_sql(x)}, '[ \\t\\n\\r\\f\\v]+', ' ', 'g')"
+
+
+def folded_sql(x: str) -> str:
+    """Text without regard to case and white space."""
+    return f"lower({single_spaces_sql(x)})"
+
+
 def split_list_sql(x: str) -> str:
     """Comma-joined text to a trimmed array without empty pieces; null stays null."""
     return f"list_filter(list_transform(string_split({x}, ','), lambda p: {trim_ws_sql('p')}), lambda p: p <> '')"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables of the two domains.
 ENTRY_TABLE = "athlete_events"
 ENTRY_FILES_TABLE = "entry_files"
+ARCHIVE_FILES_TABLE = "archive_entry_files"
 TITLES_TABLE = "titles"
 TITLE_DOCS_TABLE = "title_docs"
 

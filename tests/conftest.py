@@ -20,7 +20,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("athlete_events", "entry_files", "titles", "title_docs")
+TABLES = ("athlete_events", "entry_files", "archive_entry_files", "titles", "title_docs")
 
 
 def data_root() -> str:

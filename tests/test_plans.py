@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyspark.jobs import JOBS
+from tallyspark.plans import catalog
 
 
 def _plan(df) -> str:
@@ -56,3 +57,23 @@ def test_current_catalog_aggregates_before_the_shuffle(spark, sf001):
 def test_decoded_predicates_reach_the_parquet_scan(spark, sf001, name, column):
     plan = _plan(JOBS[name][0](spark, sf001))
     assert f"PushedFilters: [In({column}," in plan
+
+
+def test_misspelled_names_equal_a_comparison_of_all_names(spark, odd):
+    """All names of the odd tables against each other, in plain Python."""
+    credits = catalog.current_titles(spark, odd, ["director", "cast"]).collect()
+    titles = {}
+    for row in credits:
+        for name in {n.strip(" \t\n\r\f\v") for people in (row.director, row.cast) for n in (people or "").split(",")} - {""}:
+            titles[name] = titles.get(name, 0) + 1
+
+    def near(a, b):
+        a, b = sorted((a.lower(), b.lower()), key=len)
+        at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return a == b or len(b) - len(a) <= 1 and (a[at + 1 :] == b[at + 1 :] if len(a) == len(b) else a[at:] == b[at + 1 :])
+
+    names = sorted(titles)[::3]
+    chosen = set(names)
+    want = {(a, b, titles[a], titles[b]) for i, a in enumerate(names) for b in names[i + 1 :] if abs(len(a) - len(b)) < 2 and near(a, b)}
+    found = [tuple(r) for r in catalog.credited_name_misspellings(spark, odd).collect()]
+    assert len(found) == len(set(found)) and {r for r in found if chosen >= set(r[:2])} == want != set()
