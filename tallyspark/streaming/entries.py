@@ -159,11 +159,11 @@ def count_arrivals(
     A day is over once an entry of a later day has arrived. Its row is published then, and again whenever late entries
     change it, however late they are. When the input ends (with ``available_now``), the day still open is published too.
 
-    Every micro-batch stores its counts per day and athlete in a folder of its own, from which only the days to publish
-    are read. A replayed batch writes the same folder and the same snapshot of the published days again.
+    Every micro-batch stores its counts per day and athlete in a folder of its own, and only the days to publish are summed
+    again. A replayed batch writes the same folder and the same snapshot of the published days again.
     """
     rows = stream_table(spark, source, ENTRY_TABLE).select(utc_day(F.col("loaded_at")).alias("day"), "athlete_id")
-    counts = lambda: spark.read.schema("athlete_id bigint, n bigint, batch bigint, day date").parquet(f"{output}/counts")
+    counts = lambda: spark.read.schema("day date, athlete_id bigint, n bigint, batch bigint").parquet(f"{output}/counts")
 
     def publish(days: list, batch_id: int, snapshot: int) -> None:
         athletes = counts().filter((F.col("batch") <= batch_id) & F.col("day").isin(days)).groupBy("day", "athlete_id").agg(F.sum("n").alias("n"))
@@ -172,7 +172,8 @@ def count_arrivals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         per_athlete = batch.groupBy("day", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
-        per_athlete.repartition("day").write.partitionBy("day").mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
+        # Sorted, so that later reads of a few days skip the other parts of the files.
+        per_athlete.sortWithinPartitions("day").write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
         newest = lambda upto: counts().filter(F.col("batch") <= upto).agg(F.max("day")).first()[0]
         open_before, open_now = newest(batch_id - 1), newest(batch_id)
         arrived = {r.day for r in counts().filter(F.col("batch") == batch_id).select("day").distinct().collect()}  # a batch's calendar days
