@@ -2,8 +2,11 @@
 
 Each source queues its documents in a shuffled order, up to three times over. The word that brings a source to c
 words of its target t leaves the queue at virtual time c / t, so at any moment all sources have delivered the
-same part of their targets. Sorted by that finish time, the documents form the mixed stream. As the targets add
-up to the total budget, the stream reaches the budget when virtual time reaches 1, and is cut there.
+same part of their targets. Sorted by that finish time over all partitions, the documents form the mixed stream,
+which is cut where its running number of words reaches the total budget.
+
+The targets add up to the budget, so the cut falls at virtual time 1. The document that a source has in service then
+is queued in two parts, one on each side; otherwise a source would miss its target by up to its longest document.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import table
+from tallyspark.llm.common import table, written
 from tallyspark.llm.expressions import WORD
 
 MAX_PASSES = 3  # times that a source's documents may be repeated
@@ -52,7 +55,7 @@ def source_targets(sizes: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
 
 
 def queue_documents(docs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """(doc_id, size, source_size, target, before) for each row of ``docs`` (doc_id, text, source).
+    """(doc_id, source, size, source_size, target, before) for each row of ``docs`` (doc_id, text, source).
 
     ``size`` is the number of words and ``before`` the number of words in front of the document in its
     source's shuffled order. The order comes from a hash of the id, so reruns agree. Sizes are summed per slice
@@ -77,8 +80,43 @@ def queue_documents(docs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     return (
         sized.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(known, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("in")))
-        .select("doc_id", "size", "source_size", "target", (F.col("earlier") + F.col("inside")).alias("before"))
+        .select("doc_id", "source", "size", "source_size", "target", (F.col("earlier") + F.col("inside")).alias("before"))
+    )
+
+
+def sorted_stream(queue: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """The rows of ``queue`` once per pass as a stored stream, with (words, finish, part).
+
+    ``part`` numbers the partitions of a global sort by finish time. Rows hold no texts.
+    """
+    begin = F.col("pass") * F.col("source_size") + F.col("before")
+    # Words that leave by virtual time 1: all, none, or the first part of the document in service.
+    served = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - begin))
+    packet = lambda words, end: F.struct(words.alias("words"), (end / F.col("target")).alias("finish"))
+    packets = F.array(packet(served, begin + served), packet(F.col("size") - served, begin + F.col("size")))
+    stream = (
+        queue.filter("size > 0")
+        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
+        .select(*queue.columns, F.inline(packets))
+        .filter("words > 0")
     )
+    return written(stream.repartitionByRange("finish").withColumn("part", F.spark_partition_id()), "mixed-stream")
+
+
+def cut_stream(stream: DataFrame, budget: int) -> DataFrame:
+    """``stream`` with the number of words ``taken`` of each row until their running sum reaches ``budget``.
+
+    Sums per partition find the one that holds the cut; only its rows are summed one by one.
+    """
+    parts = stream.groupBy("part").agg(F.sum("words").alias("words"))
+    earlier = F.sum("words").over(Window.orderBy("part")) - F.col("words")
+    last = parts.select("part", earlier.alias("earlier")).filter(F.col("earlier") < budget).orderBy(F.desc("part")).first()
+    part, left = (last.part, budget - last.earlier) if last else (-1, 0)
+    order = Window.partitionBy("part").orderBy("finish", "source", "before").rowsBetween(Window.unboundedPreceding, -1)
+    fits = F.lit(left) - F.coalesce(F.sum("words").over(order), F.lit(0))
+    at_cut = stream.filter(F.col("part") == part).withColumn("taken", F.greatest(F.lit(0), F.least(F.col("words"), fits)))
+    others = stream.filter(F.col("part") != part)
+    return others.withColumn("taken", F.when(F.col("part") < part, F.col("words")).otherwise(0)).unionByName(at_cut)
 
 
 def mix_documents(docs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -91,19 +129,16 @@ def mix_documents(docs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     A null or empty text has size 0 and is never taken. Rows with a null source form a source of their own,
     repeated rows stand next to each other, other columns are ignored, and an empty table gives an empty result.
     """
-    passes = F.sequence(F.lit(0), F.lit(max_passes - 1))
-    fits = lambda i: F.greatest(
-        F.lit(0), F.least(F.col("size"), F.floor("target") - i * F.col("source_size") - F.col("before"))
-    )
-    finish = lambda i: F.try_divide(i * F.col("source_size") + F.col("before") + F.col("size"), F.col("target"))
-    return queue_documents(docs, max_passes).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        F.aggregate(passes, F.lit(0).cast("long"), lambda sum_, i: sum_ + fits(i)).alias("taken"),
-        F.transform(F.filter(passes, lambda i: 2 * fits(i) > F.col("size")), finish).alias("finish_times"),
+    queue = written(queue_documents(docs, max_passes), "mix-queue")
+    budget = queue.groupBy("source").agg(F.floor(F.first("target")).alias("words")).agg(F.sum("words")).first()[0] or 0
+    cut = cut_stream(sorted_stream(queue, max_passes), budget)
+    # Rows with words differ in their place in the queue; those without never enter the stream.
+    mixed = cut.groupBy(*queue.columns).agg(
+        F.sum("taken").alias("taken"),
+        F.array_sort(F.collect_list(F.when(2 * F.col("taken") > F.col("size"), F.col("finish")))).alias("finish_times"),
     )
+    unused = queue.filter("size = 0").select("*", F.lit(0).cast("long").alias("taken"), F.array().cast("array<double>").alias("finish_times"))
+    return mixed.unionByName(unused).select("doc_id", "size", "source_size", "target", "taken", "finish_times")
 
 
 def mixed_stream(docs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
