@@ -10,7 +10,9 @@ it is laid out. In branches of low importance, the texts that many pages share a
 2. Per host and branch, the entropy of texts and layouts over the distinct pages gives the importance. These are
    sums over hashes with partial aggregation, so a host with very many pages is no burden to any one task.
 3. In an unimportant branch each text is judged by the pages that share it: articles of their own stay on a host
-   where most pages are copies of each other. The blocks that are left are joined.
+   where most pages are copies of each other.
+4. A page that would lose at least half of its text is itself such a copy. What it shares stays where it stands beside
+   text of its own. The blocks that are left are joined.
 """
 
 from __future__ import annotations
@@ -308,8 +310,9 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for each row of ``pages`` (page_id, url, html).
 
     White space inside a block becomes one space and blocks are joined by line feeds. A null or empty page, or one
-    without an article, has an empty text. Pages without a host in their url are judged by themselves. A page of
-    which nothing would be left keeps its blocks. Repeated rows each give their own row but count once for their
+    without an article, has an empty text. Pages without a host in their url are judged by themselves. A page that shares
+    at least half of its text with others keeps the shared blocks in elements that also hold a block of its own, or all
+    of them if there is no such element. Repeated rows each give their own row but count once for their
     host; other columns are ignored and an empty table gives an empty result.
     """
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
@@ -320,9 +323,30 @@ def extract_texts(pages: DataFrame) -> DataFrame:
         noise = F.broadcast(noise)
     joined = read.select("page_id", "url", "host", "texts", "branches", "said").join(noise, "host", "left")
     places = lambda i: F.transform(F.get("branches", i), lambda branch: _place(branch, F.get("said", i)))
-    important = lambda _, i: ~F.arrays_overlap(places(i), F.coalesce("noise", F.array().cast("array<long>")))
-    left = F.filter("texts", important)
-    text = F.array_join(F.when(F.size(left) > 0, left).otherwise(F.col("texts")), "\n")
+    shared = lambda i: F.arrays_overlap(places(i), F.coalesce("noise", F.array().cast("array<long>")))
+    blocks = F.transform(
+        "texts",
+        lambda said, i: F.struct(
+            said.alias("said"),
+            shared(i).alias("shared"),
+            # The element around the block's own one; 0 is the page.
+            F.coalesce(F.get(F.get("branches", i), F.size(F.get("branches", i)) - 2), F.lit(0)).alias("around"),
+        ),
+    )
+    size = lambda of: F.aggregate(of, F.lit(0), lambda sum_, b: sum_ + F.length(b["said"]))
+    own = F.filter("blocks", lambda b: ~b["shared"])
+    beside = F.filter("blocks", lambda b: ~b["shared"] | F.array_contains(F.col("around_own"), b["around"]))
+    left = (
+        F.when(2 * size(F.col("own")) > size(F.col("blocks")), F.col("own"))
+        .when(F.size(beside) > F.size("own"), beside)
+        .otherwise(F.col("blocks"))
+    )
+    joined = (
+        joined.select("page_id", "url", blocks.alias("blocks"))
+        .withColumn("own", own)
+        .withColumn("around_own", F.transform("own", lambda b: b["around"]))
+    )
+    text = F.array_join(F.transform(left, lambda b: b["said"]), "\n")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
