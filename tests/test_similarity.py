@@ -7,8 +7,9 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyspark.operators.similarity import similar_sets
+from tallyspark.operators.similarity import meeting_points, similar_sets
 from tallyspark.plans.search import search, word_index
 
 
@@ -36,6 +37,26 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
     assert len(found) == len(want) and {(r.k, r.other): r.similarity for r in found} == want
 
 
+def test_sets_meet_only_if_they_can_be_alike():
+    def meet(x, y):
+        here, there = ({tuple(p) for p in meeting_points(list(s), 0.8)} for s in (x, y))
+        return any((m, n, *some) in there for n, m, *some in here)
+
+    common = [90, 91, 92, 93]  # frequent elements that all of these sets have
+    assert meet([1, *common], common)  # 4 of 5
+    assert not meet([1, *common], [2, *common])  # 4 of 6
+    assert not meet([1, 2, *common], [3, *common])  # 4 of 7
+    assert meet(range(80), range(100)) and meet(range(20, 100), range(100))
+
+
+def test_a_set_that_many_keys_have_is_taken_apart_in_many_tasks(spark):
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("k"), F.array(F.lit("x")).alias("s"))
+    found = similar_sets(rows, "k", "s", 0.8)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999
+    assert len(per_task) > 1 and max(per_task) < 3000 * 2999 / 2
+
+
 def test_no_sets_have_no_pairs(spark):
     assert similar_sets(spark.createDataFrame([], "k string, s array<string>"), "k", "s", 0.8).count() == 0
 
