@@ -6,6 +6,7 @@ the rows is reduced to one row per input partition before it reaches a single ta
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,25 @@ def count_by(df: DataFrame, keys, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+    """Each distinct row of ``df`` once, nulls equal to nulls, with its number of copies.
+
+    Whole rows hardly repeat, so a map-side combine would hold nearly all rows that a task reads. Here copies are counted
+    within one batch of rows at a time instead: a task needs no more memory for a larger part of the input, and a row with
+    very many copies still reaches the shuffle as one row per batch.
+    """
+    columns = df.columns
+
+    def count_in_batches(batches):
+        for batch in batches:
+            counted = pa.Table.from_batches([batch]).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*columns, "count_all"]).rename_columns([*columns, name]).to_batches()
+
+    schema = df.limit(0).withColumn(name, F.lit(0).cast("bigint")).schema
+    counted = df.mapInArrow(count_in_batches, schema)
+    return counted.repartition(*columns).groupBy(*columns).agg(F.sum(name).alias(name))
+
+
 def conditional_count(df: DataFrame, keys, condition: Column, name: str) -> DataFrame:
     """Rows matching ``condition`` per key; groups without a match keep a count of 0."""
     return df.groupBy(*keys).agg(F.count_if(condition).alias(name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import decimal_or_null, digits_to_int, trim_ws, unquote
+from tallyspark.operators.aggregates import count_copies
 from tallyspark.plans.sqlparts import AGE, SEX, decimal_sql, trim_ws_sql
 from tallyspark.session import cut_lineage
 from tallyspark.sources.tables import ENTRY_TABLE, read_table
@@ -254,9 +255,7 @@ HAVING count(*) >= 2
 
 def repeated_entries(spark: SparkSession, source: str) -> DataFrame:
     """Entry rows that occur more than once (all columns equal, nulls equal), with their copy count."""
-    rows = entries(spark, source)
-    counts = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.filter(F.col("copies") >= 2).select("athlete_id", "games", "event", "loaded_at", "copies")
+    return count_copies(entries(spark, source)).filter(F.col("copies") >= 2).select("athlete_id", "games", "event", "loaded_at", "copies")
 
 
 ATHLETE_NAME_VARIANTS_SQL = f"""
