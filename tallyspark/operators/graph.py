@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import cut_lineage, ensure_checkpoint_dir
 
+NEIGHBOURS = 1000  # of one node in one row
+
 
 def star_edges(membership: DataFrame, member: str, group) -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's smallest member.
@@ -135,65 +137,61 @@ def hops_from(membership: DataFrame, member: str, group: str, source) -> DataFra
     return visited.select(F.col("m").alias(member), F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, checkpoint_every: int = 1
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank on an undirected graph: (node, score), scores positive and summing to 1.
 
-    ``edges`` (src, dst) lists each linked pair once; ``nodes`` (node) lists every node, linked or not.
+    ``edges`` (src, dst) lists the linked pairs; ``nodes`` (node) lists every node, linked or not.
     Nodes without links spread their score evenly over all nodes. Iterates until no score changes by more
     than ``tol`` relative to its previous value.
 
-    Each round joins the current scores with the weighted adjacency once and aggregates per node; the new
-    scores are cached, and one small aggregate compares them with the previous round (the change, and the
-    mass of unlinked nodes for the next round). The new scores refer to the previous ones only once, so the
-    plan grows by one step per round; it is cut with a checkpoint every ``checkpoint_every`` rounds (every
-    round by default, which measured faster than planning a longer lineage).
+    Nodes are numbered first, and the neighbours of each are kept as lists of up to ``NEIGHBOURS`` numbers, so a
+    round shuffles a few bytes per link. It joins the lists with the scores, adds up what each node receives (first
+    within each task) and keeps the previous score beside the new one, from which one small aggregate tells the change
+    and the mass of unlinked nodes. The lineage is cut in every round.
     """
-    from pyspark import StorageLevel
-
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct()
-    degree = adj.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = adj.join(degree, "a").select("a", "b", (F.lit(1.0) / F.col("deg")).alias("w")).transform(cut_lineage)
-    flagged = (
-        nodes.select("node")
-        .distinct()
-        .join(degree.select(F.col("a").alias("node"), F.lit(True).alias("linked")), "node", "left")
-        .select("node", F.coalesce(F.col("linked"), F.lit(False)).alias("linked"))
+    ensure_checkpoint_dir(nodes.sparkSession)
+    pairs = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().transform(cut_lineage)
+    both = pairs.unionByName(pairs.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degree = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
+    numbered = (
+        nodes.select("node").distinct().join(degree, "node", "left")
+        .select(F.monotonically_increasing_id().alias("id"), "node", F.coalesce("links", F.lit(0)).alias("links"))
         .transform(cut_lineage)
     )
-    n = flagged.count()
+    n = numbered.count()
     if n == 0:
-        return flagged.select("node", F.lit(0.0).alias("score"))
-    ranks = flagged.withColumn("score", F.lit(1.0 / n)).transform(cut_lineage)
-    dangling = ranks.filter(~F.col("linked")).agg(F.sum("score")).first()[0] or 0.0
-    for i in itertools.count(1):
-        contrib = (
-            weighted.join(ranks.select(F.col("node").alias("a"), "score"), "a")
-            .groupBy("b")
-            .agg(F.sum(F.col("score") * F.col("w")).alias("c"))
-            .withColumnRenamed("b", "node")
+        return numbered.select("node", F.lit(0.0).alias("score"))
+    number = lambda end: numbered.select(F.col("node").alias(end), F.col("id").alias(f"id_{end}"), F.col("links").alias(f"links_{end}"))
+    ends = pairs.join(number("a"), "a").join(number("b"), "b")
+    towards = lambda x, y: F.struct(F.col(f"id_{x}").alias("id"), F.col(f"links_{x}").alias("links"), F.col(f"id_{y}").alias("to"))
+    ways = F.when(F.col("a") == F.col("b"), F.array(towards("a", "b"))).otherwise(F.array(towards("a", "b"), towards("b", "a")))
+    part = F.pmod(F.xxhash64("to"), F.ceil(F.col("links") / NEIGHBOURS))
+    neighbours = (
+        ends.select(F.explode(ways).alias("way")).select("way.*")
+        .groupBy("id", part.alias("part")).agg(F.collect_list("to").alias("to"))
+        .select("id", "to")
+        .transform(cut_lineage)
+    )
+    ranks = numbered.select("id", "links", F.lit(1.0 / n).alias("score"))
+    dangling = numbered.filter("links = 0").count() / n
+    while True:
+        received = (
+            neighbours.join(ranks.filter("links > 0").select("id", (F.col("score") / F.col("links")).alias("share")), "id")
+            .select(F.explode("to").alias("id"), "share")
+            .groupBy("id")
+            .agg(F.sum("share").alias("received"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = flagged.join(contrib, "node", "left").select(
-            "node", "linked", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score")
+        score = F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+        ranks = (
+            ranks.select("id", "links", F.col("score").alias("previous")).join(received, "id", "left")
+            .select("id", "links", "previous", score.alias("score"))
+            .transform(cut_lineage)
         )
-        new = new.transform(cut_lineage) if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = (
-            new.join(ranks.select("node", F.col("score").alias("prev")), "node")
-            .agg(
-                F.max(F.abs(F.col("score") - F.col("prev")) / F.col("prev")).alias("change"),
-                F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0)).alias("dangling"),
-            )
-            .first()
-        )
-        ranks.unpersist()
-        ranks = new
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select("node", "score")
+        stats = ranks.agg(
+            F.max(F.abs(F.col("score") - F.col("previous")) / F.col("previous")).alias("change"),
+            F.sum(F.when(F.col("links") == 0, F.col("score")).otherwise(0.0)).alias("dangling"),
+        ).first()
+        dangling = stats["dangling"]
+        if stats["change"] < tol:
+            return numbered.join(ranks, "id").select("node", "score")

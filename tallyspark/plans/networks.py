@@ -134,7 +134,7 @@ def actor_pagerank(spark: SparkSession, source: str, damping: float = 0.85) -> D
     nodes = casts.select(F.explode("c").alias("node")).distinct()
     pairs = casts.select(F.explode(ordered_pairs(F.col("c"))).alias("p")).select(
         F.col("p.a").alias("src"), F.col("p.b").alias("dst")
-    ).distinct()
+    )
     return pagerank(nodes, pairs, damping).select(F.col("node").alias("actor"), "score")
 
 

@@ -6,8 +6,10 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from conftest import duckdb_rows
 
+from tallyspark.operators import graph
 from tallyspark.operators.graph import connected_components, hops_from, pagerank
 from tallyspark.plans import networks
 from tallyspark.plans.sqlparts import CURRENT_TITLES, split_list_sql
@@ -137,3 +139,10 @@ def test_pagerank_scores_sum_to_one_with_isolated_node(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     assert got["b"] > got["a"] == pytest.approx(got["c"])
     assert got["z"] < got["a"]
+
+
+def test_pagerank_adds_up_neighbours_kept_in_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(graph, "NEIGHBOURS", 2)
+    nodes = spark.range(5).select(F.col("id").alias("node"))
+    edges = nodes.select(F.col("node").alias("src")).crossJoin(nodes.select(F.col("node").alias("dst"))).filter("src < dst")
+    assert {r.node: r.score for r in graph.pagerank(nodes, edges).collect()} == pytest.approx({i: 0.2 for i in range(5)})
