@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.medals import MEDALS, is_medal, medal_of
 from tallyspark.functions.text import decimal_or_null, digits_to_int, single_spaces
-from tallyspark.operators.aggregates import keep_first, keep_last
+from tallyspark.operators.aggregates import count_copies, keep_first, keep_last
 from tallyspark.plans.entries import entries
 from tallyspark.plans.sqlparts import AGE, MEDAL, decimal_sql, single_spaces_sql
 from tallyspark.sources.sinks import replace_table
@@ -104,7 +104,7 @@ def athlete_register(spark: SparkSession, source: str, output: str | None = None
     replacing an earlier one.
     """
     text = lambda c: F.nullif(c, F.lit(""))
-    known = entries(spark, source).distinct().select(
+    known = count_copies(entries(spark, source)).select(
         "athlete_id",
         text(single_spaces("name")).alias("name"),
         text(F.translate("sex", '"', "")).alias("sex"),
