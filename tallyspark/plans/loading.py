@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.medals import MEDALS, medal_of
 from tallyspark.functions.text import collapse_singletons, decimal_or_null, digits_to_int, integer_or_null, trim_ws, unquote
+from tallyspark.operators.aggregates import count_copies
 from tallyspark.operators.reshape import strip_chars
 from tallyspark.operators.versions import latest_per_key
 from tallyspark.plans.athletes import GOLD_MEDALS_PER_ATHLETE_AGE_SQL, gold_medals_per_athlete_age
@@ -313,7 +314,8 @@ def merge_landed_entries(spark: SparkSession, source: str, output: str | None =
     reason, to ``<output>/quarantine``, both replacing earlier output. Merging the same files again adds nothing.
     """
     parsed = parse_entry_lines(entry_lines(spark, source))
-    merged = clean_entries(read_table(spark, source, ENTRY_TABLE)).unionByName(clean_entries(typed_entries(parsed))).distinct()
+    both = clean_entries(read_table(spark, source, ENTRY_TABLE)).unionByName(clean_entries(typed_entries(parsed)))
+    merged = count_copies(both).drop("copies")
     if output:
         merged.write.mode("overwrite").parquet(f"{output}/entries")
         quarantined_lines(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")

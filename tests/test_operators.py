@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import coerce_to_array, split_date, split_list, unquote
-from tallyspark.operators.aggregates import keep_first, keep_last, reaggregate, tally
+from tallyspark.operators.aggregates import count_copies, keep_first, keep_last, reaggregate, tally
 from tallyspark.operators.filters import drop_incomplete, filter_contains, filter_equals, filter_excludes, filter_nonempty
 from tallyspark.operators.ranking import ranked_top_k, running_leaders, sort_multi, top_n_per_group
 from tallyspark.operators.reshape import indicators, row_total, unwind, unwind_pairs
 from tallyspark.operators.versions import latest_per_key, merge_latest
+from tallyspark.plans.careers import athlete_register
+from tallyspark.plans.entries import repeated_entries
+from tallyspark.plans.loading import merge_landed_entries
 
 
 def test_filter_excludes_drops_whole_row_and_keeps_null(spark):
@@ -165,3 +169,17 @@ def test_previous_version_across_range_partitions(spark):
         for r in df.select("k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv")).collect()
     }
     assert got == want
+
+
+def test_copies_are_counted_over_batches(spark):
+    rows = spark.range(30000).select(
+        F.when(F.col("id") >= 100, F.lit("often")).alias("a"), (F.col("id") % 2).alias("b"), F.lit(None).cast("timestamp").alias("c")
+    )
+    counted = {(r.a, r.b, r.c): r.copies for r in count_copies(rows).collect()}
+    assert counted == {(None, 0, None): 50, (None, 1, None): 50, ("often", 0, None): 14950, ("often", 1, None): 14950}
+
+
+@pytest.mark.parametrize("query", [repeated_entries, athlete_register, merge_landed_entries])
+def test_entries_are_compared_after_the_shuffle(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange")[-1]
