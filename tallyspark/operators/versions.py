title_history: find previous versions in one pass over whole rows

Symptom: title_history moved every title version through about eleven shuffles and compared all versions twice.
Evidence: on 360,000 versions it shuffled 961 MB, used 0.93 GB of disk and 1347 to 1382 CPU seconds a GB. Previous versions were found through a range shuffle and a stored copy of whole rows, and through a table of the last row of nearly every title.
Fix: with_previous_version picks the places where long titles are cut from ids and times alone, then shuffles whole rows once. The compared versions are stored once and read for both the periods and their ends.
Effect: at 1 GB of input CPU 1053 -> 678 s, shuffle 9.77 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 247 -> 210 MB; at 6 GB of input CPU 3780 -> 2056 s, shuffle 58.62 -> 25.03 GB, spill 4.17 -> 4.11 GB, read 22.03 -> 17.34 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1025 -> 571 s, shuffle 9.73 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.87 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 247 -> 210 MB.

@@ -7,8 +7,7 @@ unique without a further tie-break.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,30 +44,22 @@ def with_previous_version(df: DataFrame, key: str, order: str, partitions: int |
     """Add ``_prev``: the whole previous row (by ``order``) of the same ``key``, null for the first.
 
     ``df`` must hold one row per (key, order). A plain window would send every version of a key to one
-    task; here the rows are range-partitioned on (key, order), so a key with very many versions is spread
-    over several partitions. Each slice (partition, key) finds previous rows with a window of its own,
-    and the first row of a slice takes the last row of the same key from the nearest earlier slice, looked
-    up in a table with one row per slice.
+    task. Here all versions are divided into equal ranges by (key, order), looking at these two columns only, and
+    one version of each range is a cut. A key with very many versions has several cuts, and the slices between them go
+    to different tasks. The version at a cut is dealt to both slices, so that the next one finds it there.
     """
-    from pyspark.sql import Window
-
-    from tallyspark.session import cut_lineage
-
     cols = df.columns
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)  # read twice: for the limits of the ranges and for the rows
-    # Materialised once, so that both uses below see the same partition of every row.
-    ranged = df.repartitionByRange(n, key, order).select(*cols, F.spark_partition_id().alias("_pid")).transform(cut_lineage)
-    df.unpersist()
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    in_slice = Window.partitionBy("_pid", key).orderBy(order)
-    local = ranged.withColumn("_prev", F.lag(row).over(in_slice))
-    slice_last = ranged.groupBy("_pid", key).agg(F.max_by(row, F.col(order)).alias("_last"))
-    carried = slice_last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_pid"))).select(
-        "_pid", key, "_carry"
-    )
-    return (
-        local.join(carried, ["_pid", key], "left")
-        .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry")))
-        .drop("_carry", "_pid")
+    position = F.monotonically_increasing_id() % (1 << 33)  # of a row within its partition
+    ranged = df.select(F.col(key).alias("_key"), F.col(order).alias("_cut")).repartitionByRange(n, "_key", "_cut")
+    cuts = ranged.filter(position == 0).groupBy("_key").agg(F.collect_set("_cut").alias("_cuts"))
+
+    passed = lambda test: F.coalesce(F.array_size(F.filter("_cuts", test)), F.lit(0))
+    own, last = passed(lambda cut: cut < F.col(order)), passed(lambda cut: cut <= F.col(order))
+    # There are at most as many cuts as partitions.
+    dealt = df.join(F.broadcast(cuts), F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        *(F.col(f"`{c}`") for c in cols), own.alias("_own"), F.explode(F.sequence(own, last)).alias("_slice")
     )
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    previous = F.lag(row).over(Window.partitionBy(key, "_slice").orderBy(order))
+    return dealt.withColumn("_prev", previous).filter(F.col("_slice") == F.col("_own")).drop("_own", "_slice")

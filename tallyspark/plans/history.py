@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.versions import with_previous_version
 from tallyspark.plans.catalog import titles
-from tallyspark.session import work_path
+from tallyspark.session import cut_lineage, work_path
 from tallyspark.sources.keyed_table import change_buckets, read_snapshot
 
 KEY, TIME = "show_id", "updated_at"
@@ -36,9 +36,10 @@ def mark_changes(versions: DataFrame) -> DataFrame:
     content = lambda row: F.struct(*(F.col(f"{row}`{c}`") for c in rest))
     compared = with_previous_version(single, KEY, TIME)
     marked = compared.withColumn("changed", F.col("_prev").isNull() | ~content("").eqNullSafe(content("_prev."))).drop("_prev")
+    marked = cut_lineage(marked)  # read for the ends of the periods and for the rows
 
     backwards = marked.filter("changed").select(KEY, TIME, (-F.unix_micros(TIME)).alias("_back"))
-    ends = with_previous_version(backwards, KEY, "_back").select(KEY, TIME, F.col(f"_prev.{TIME}").alias("valid_to"))
+    ends = with_previous_version(backwards, KEY, "_back").select(KEY, TIME, F.col(f"_prev.{TIME}").alias("valid_to")).filter("valid_to IS NOT NULL")
     return marked.join(ends, [KEY, TIME], "left").select(*columns, "changed", "valid_to")
 
 

@@ -63,6 +63,14 @@ def test_a_late_version_splits_a_period_and_another_joins_two(spark, scratch):
     assert (at(0), at(2), at(3), at(5), at(99), at(-1)) == (["B"], ["A"], ["B"], ["A"], ["A"], [])
 
 
+def test_a_version_without_a_time_comes_first_and_has_no_end(spark, scratch):
+    path = os.path.join(scratch, "history")
+    rows = [("s1", "Film", title, None, at) for title, at in (("A", None), ("B", day(1)), ("B", day(1)), ("B", day(2)), ("C", day(3)))]
+    merge_title_versions(spark, spark.createDataFrame(rows, SCHEMA), path)
+    found = {(r.title, r.valid_from, r.valid_to) for r in read_history(spark, path).collect()}
+    assert found == {("A", None, None), ("B", day(1), day(3)), ("C", day(3), None)}
+
+
 def test_merging_the_catalog_in_two_halves(spark, odd, scratch):
     versions = read_table(spark, odd, "titles")
     path = os.path.join(scratch, "history")

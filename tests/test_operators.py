@@ -171,6 +171,24 @@ def test_previous_version_across_range_partitions(spark):
     assert got == want
 
 
+def test_previous_version_with_missing_keys_and_orders(spark):
+    from tallyspark.operators.versions import with_previous_version
+
+    rows = [(None, 1, "a"), (None, 2, "b"), ("k", None, "c"), ("k", 5, None), ("k", 7, "d")]
+    found = with_previous_version(spark.createDataFrame(rows, "k string, t int, v string"), "k", "t", 1).collect()
+    assert {(r.k, r.t): r._prev and (r._prev.t, r._prev.v) for r in found} == {
+        (None, 1): None, (None, 2): (1, "a"), ("k", None): None, ("k", 5): (None, "c"), ("k", 7): (5, None)
+    }
+
+
+def test_previous_versions_take_one_pass_over_whole_rows(spark):
+    from tallyspark.operators.versions import with_previous_version
+
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y")], "k string, t int, v string")
+    plan = with_previous_version(df, "k", "t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 1 and "SortMergeJoin" not in plan
+
+
 def test_copies_are_counted_over_batches(spark):
     rows = spark.range(30000).select(
         F.when(F.col("id") >= 100, F.lit("often")).alias("a"), (F.col("id") % 2).alias("b"), F.lit(None).cast("timestamp").alias("c")
