athlete_register: keep an athlete's entries together when repeats are dropped

Symptom: athlete_register shuffled 384 MB for 2.3 million entries, a third of it after repeated entries were already gone.
Evidence: distinct entries were dealt to tasks by all their columns, so an athlete's few entries lay in different tasks. Combining them before the second shuffle left 1.83 million partial records for 575,000 athletes, 135 MB.
Fix: count_copies can deal rows by some of their columns. The register deals entries by athlete, name, committee and sport, which hardly ever differ for one athlete. An id that many entries share is still spread: with a fifth of all entries under one id and one name, the largest group that stays together has 5,668 of 2.3 million.
Effect: at 1 GB of input CPU 667 -> 570 s, shuffle 4.02 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3220 -> 2356 s, shuffle 24.58 -> 16.44 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 626 -> 566 s, shuffle 3.84 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,12 +20,15 @@ def count_by(df: DataFrame, keys, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+def count_copies(df: DataFrame, name: str = "copies", deal_by: list[str] | None = None) -> DataFrame:
     """Each distinct row of ``df`` once, nulls equal to nulls, with its number of copies.
 
     Whole rows hardly repeat, so a map-side combine would hold nearly all rows that a task reads. Here copies are counted
     within one batch of rows at a time instead: a task needs no more memory for a larger part of the input, and a row with
     very many copies still reaches the shuffle as one row per batch.
+
+    Rows are dealt to tasks by all their columns. ``deal_by`` names some of them instead: rows that agree there stay in one
+    task, so that a later grouping by one of these columns combines them before its own shuffle.
     """
     columns = df.columns
 
@@ -36,7 +39,7 @@ def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
 
     schema = df.limit(0).withColumn(name, F.lit(0).cast("bigint")).schema
     counted = df.mapInArrow(count_in_batches, schema)
-    return counted.repartition(*columns).groupBy(*columns).agg(F.sum(name).alias(name))
+    return counted.repartition(*(deal_by or columns)).groupBy(*columns).agg(F.sum(name).alias(name))
 
 
 def conditional_count(df: DataFrame, keys, condition: Column, name: str) -> DataFrame:

@@ -104,7 +104,9 @@ def athlete_register(spark: SparkSession, source: str, output: str | None = None
     replacing an earlier one.
     """
     text = lambda c: F.nullif(c, F.lit(""))
-    known = count_copies(entries(spark, source)).select(
+    # Nearly all entries of an athlete agree in these columns, those under an id that many people share do not.
+    distinct = count_copies(entries(spark, source), deal_by=["athlete_id", "name", "noc", "sport"])
+    known = distinct.select(
         "athlete_id",
         text(single_spaces("name")).alias("name"),
         text(F.translate("sex", '"', "")).alias("sex"),

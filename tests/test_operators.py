@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +200,19 @@ def test_copies_are_counted_over_batches(spark):
     assert counted == {(None, 0, None): 50, (None, 1, None): 50, ("often", 0, None): 14950, ("often", 1, None): 14950}
 
 
+def test_counted_rows_stay_with_those_they_are_dealt_with(spark):
+    rows = [("x", 1, "a"), ("x", 1, "a"), ("x", 2, None), (None, 3, "b"), (None, 3, "b"), (None, 4, "c")] + [(f"k{i % 50}", i, "d") for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, n int, v string").repartition(5)
+    found = count_copies(df, deal_by=["k"]).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter({(r.k, r.n, r.v): r.copies for r in found}) == Counter(rows)
+    assert len({(r.k, r.task) for r in found}) == 52
+
+
+def test_an_athletes_entries_are_combined_before_the_last_shuffle(spark, sf0001):
+    plan = athlete_register(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(athlete_id#\d+L, name#\d+, noc#\d+, sport#\d+, \d+\)", plan)
+
+
 @pytest.mark.parametrize("query", [repeated_entries, athlete_register, merge_landed_entries])
 def test_entries_are_compared_after_the_shuffle(spark, sf0001, query):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
