merge_archive_entries: shuffle the entry table once to find archive athletes

Symptom: merge_archive_entries shuffled 308 MB for 2.3 million table entries and 0.2 million archive lines.
Evidence: the entry table was shuffled by all columns to drop repeated entries (113 MB) and then again by games, event, committee and name for the join with the archive. Few of its entries meet an archive athlete.
Fix: table entries go straight to the join, and repeats are dropped among the meetings found. The words of a name travel as one text instead of a list. The join reads through the table and holds only the archive's distinct entries of one key, so many repeats of an entry take no memory.
Effect: at 1 GB of input CPU 632 -> 687 s, shuffle 3.13 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 403 -> 340 MB; at 6 GB of input CPU 3193 -> 3009 s, shuffle 18.85 -> 10.96 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 604 -> 340 MB; with hot keys, at 1 GB of input CPU 710 -> 762 s, shuffle 3.14 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 403 -> 340 MB.

@@ -346,10 +346,12 @@ def link_archive_athletes(archive: DataFrame, table: DataFrame) -> DataFrame:
     Two athletes meet at an event if both entered it for the same committee under names of the same words, in any order.
     An archive athlete is the table athlete whom it meets at most events, ties to the smallest id.
     """
-    words = F.array_sort(F.filter(F.split(F.lower("name"), "[ \\t\\n\\r\\f\\x0b,]+"), lambda w: w != ""))
-    entered = lambda df, key: df.select(F.col("athlete_id").alias(key), "games", "event", "noc", words.alias("words")).distinct()
+    words = F.array_join(F.array_sort(F.filter(F.split(F.lower("name"), "[ \\t\\n\\r\\f\\x0b,]+"), lambda w: w != "")), " ")
     where = ["games", "event", "noc"]
-    met = entered(archive, "archive_id").join(entered(table, "athlete_id"), [*where, "words"]).select("archive_id", "athlete_id", *where).distinct()
+    entered = lambda df, key: df.select(F.col("athlete_id").alias(key), *where, words.alias("words"))
+    # Repeated entries of the table, the larger side, are dropped with those of the few meetings after the join.
+    pairs = entered(table, "athlete_id").join(entered(archive, "archive_id").distinct(), [*where, "words"])
+    met = pairs.select("archive_id", "athlete_id", *where).distinct()
     times = met.groupBy("archive_id", "athlete_id").agg(F.count(F.lit(1)).alias("n"))
     return times.groupBy("archive_id").agg(F.min_by("athlete_id", F.struct(-F.col("n"), "athlete_id")).alias("athlete_id"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from fixtures import write_tables
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from tallyspark.plans import loading
 from pyspark.sql import functions as F
 
-from tallyspark.plans.loading import load_catalog_files, merge_landed_entries
+from tallyspark.plans.loading import link_archive_athletes, load_catalog_files, merge_landed_entries
 from tallyspark.sources.catalog_docs import read_catalog
 from tallyspark.sources.entry_files import parse_entry_lines, quarantined_lines, read_participations, typed_entries
 from tallyspark.sources.keyed_table import merge_into, read_snapshot, snapshots
@@ -202,3 +203,16 @@ def test_merging_landed_entries_again_adds_nothing(spark, sf0001, scratch):
     spark.read.parquet(f"{sf0001}/entry_files.parquet").write.parquet(f"{again}/entry_files.parquet")
     assert merge_landed_entries(spark, again).count() == first.count() == first.distinct().count()
     assert spark.read.parquet(os.path.join(scratch, "first", "quarantine")).columns == ["file_name", "line_no", "reason", "line"]
+
+
+def test_archive_athletes_are_linked_by_distinct_meetings(spark):
+    entered = lambda *rows: spark.createDataFrame([(i, name, games, event, "GRE") for i, name, games, event in rows], "athlete_id bigint, name string, games string, event string, noc string")
+    table = entered(
+        (1, "Ann  Lee", "G1", "run"), (1, "Ann Lee", "G1", "run"), (1, "Ann Lee", "G1", "run"), (2, "Lee, Ann", "G1", "run"), (2, "Lee Ann", "G2", "run"),
+        (3, None, "G1", "run"), (4, " ", "G3", "run"), (5, "Bo Bo", "G3", "run"), (6, "AnnLee", "G2", "run"),
+    )
+    archive = entered((11, "LEE ANN", "G1", "run"), (11, "LEE ANN", "G2", "run"), (12, "ann lee", "G1", "run"), (13, None, "G1", "run"), (14, ",", "G3", "run"), (15, "Bo", "G3", "run"))
+    links = link_archive_athletes(archive, table)
+    assert {(r.archive_id, r.athlete_id) for r in links.collect()} == {(11, 2), (12, 1), (14, 4)}
+    dealt = re.findall(r"hashpartitioning\((.*?)\)", links._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not any("words" in keys and "athlete_id" in keys for keys in dealt)  # the table is shuffled for the join alone
